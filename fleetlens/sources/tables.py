@@ -9,6 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Relations collected from the fleet and the wiki, by dataset name.
+COLLECTED_TABLES = [
+    "login_events", "log_counters", "database_states", "server_probes", "server_logins",
+    "db_principals", "role_members", "db_permissions", "db_objects", "copy_source",
+    "page_listings", "export_manifest",
+]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -9,14 +9,9 @@ from collections import Counter
 
 import duckdb
 
+from fleetlens.sources.tables import COLLECTED_TABLES as TABLES
 from fleetlens.sources.tables import table_path
 
-TABLES = [
-    "login_events", "log_counters", "database_states", "server_probes", "server_logins",
-    "db_principals", "role_members", "db_permissions", "db_objects", "copy_source",
-    "page_listings", "export_manifest",
-]
-
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with one view per collected table."""
