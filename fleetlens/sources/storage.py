@@ -36,3 +36,8 @@ def has_parquet_files(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return False
     return any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(p))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
