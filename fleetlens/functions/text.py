@@ -45,19 +45,26 @@ def clean_file_name(c: Column) -> Column:
     return F.when(s.isNull() | (F.length(s) == 0), F.lit("untitled")).otherwise(s)
 
 
-def compact_name(c: Column, limit: int) -> Column:
-    """A file-name-safe name of at most about ``limit`` characters.
+def shorten_clean_name(s: Column, limit: int, digest: Column | None = None) -> Column:
+    """Shorten an already cleaned name to about ``limit`` characters.
 
     Longer names keep their first ``max(16, limit - 9)`` characters, trailing
     white space removed, then '-' and the first 8 hex digits of the MD5 of the
-    whole cleaned name, so that different long names stay distinct.
+    whole cleaned name, so that different long names stay distinct.  ``s``
+    should be a plain column or lambda variable: it is referenced several
+    times.  ``digest`` may supply the precomputed MD5 hex of ``s``.
     """
-    s = clean_file_name(c)
     head = F.regexp_replace(F.substring(s, 1, max(16, limit - 9)), r"(?U)\s+$", "")
-    shortened = F.concat(head, F.lit("-"), F.substring(F.md5(s), 1, 8))
+    md5 = digest if digest is not None else F.md5(s)
+    shortened = F.concat(head, F.lit("-"), F.substring(md5, 1, 8))
     return F.when(F.length(s) > limit, shortened).otherwise(s)
 
 
+def compact_name(c: Column, limit: int) -> Column:
+    """Clean a name for use as a file name and shorten it to ``limit``."""
+    return shorten_clean_name(clean_file_name(c), limit)
+
+
 def wildcard_regex(pattern: str) -> str:
     """Anchored, case-insensitive Java regex for a '*' / '?' file wildcard."""
     parts = []

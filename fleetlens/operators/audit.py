@@ -58,10 +58,25 @@ def events_in_window(raw: DataFrame, start=None, end=None) -> DataFrame:
     return raw.filter(cond)
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread rows over every core before the CPU-heavy parse when the scan
+    yields fewer partitions than cores (a few large row groups).  Large
+    inputs already arrive in many splits and are left as they are."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def with_parsed(raw: DataFrame) -> DataFrame:
-    """Adds ``_ev`` (the parsed payload) and ``_ok`` (well-formed)."""
-    ev = parse_event(F.col("event_data"))
-    return (raw.withColumn("_ev", ev)
+    """Adds ``_ev`` (the parsed payload) and ``_ok`` (well-formed).
+
+    The parse is produced by a one-element ``explode`` so that it is
+    evaluated exactly once per row: a plain projection would be copied into
+    every later filter that the optimizer pushes below it.
+    """
+    ev = F.explode(F.array(parse_event(F.col("event_data"))))
+    return (spread_for_parsing(raw).select("*", ev.alias("_ev"))
             .withColumn("_ok", is_well_formed(F.col("event_data"), F.col("_ev"))))
 
 
@@ -121,6 +136,9 @@ def audit_timeline(raw: DataFrame, start=None, end=None) -> DataFrame:
         "database_name", "server_principal_name", "client_app_name", "client_hostname",
         "client_ip_address", "session_id", "is_success",
         F.col("file_name").alias("xe_file_name"))
+        # Materialize the parsed rows in a shuffle first: the range sort
+        # samples its input, which would otherwise parse every payload twice.
+        .repartition(F.col("event_time_utc"))
         .orderBy(F.col("event_time_utc").desc_nulls_last()))
 
 

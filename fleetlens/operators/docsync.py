@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import compact_name, has_text
+from fleetlens.functions.frames import with_columns_once
+from fleetlens.functions.text import clean_file_name, has_text, shorten_clean_name
 
 HOME_RANK = 4
 TITLE_LIMITS = [60, 40, 20, 8]
@@ -69,21 +70,29 @@ def page_folders(pages: DataFrame, homes: DataFrame, root: str = "export") -> Da
     p = pages.join(homes, "space_key", "left")
     hid = F.coalesce(F.col("home_ids"), F.array().cast("array<string>"))
     kept = F.filter("ancestors", lambda a: has_text(a["id"]) & ~F.array_contains(hid, a["id"]))
-    names = F.transform(kept, lambda a: compact_name(a["title"], FOLDER_TITLE_LIMIT))
+    # Clean each title once, then shorten the cleaned lambda variable.
+    cleaned = F.transform(kept, lambda a: clean_file_name(a["title"]))
+    names = F.transform(cleaned, lambda s: shorten_clean_name(s, FOLDER_TITLE_LIMIT))
     base = F.concat(F.lit(root.rstrip("/") + "/"), F.col("space_key"))
-    folder = F.when(F.size(names) > 0, F.concat(base, F.lit("/"), F.array_join(names, "/"))).otherwise(base)
-    return p.withColumn("folder", folder).drop("home_ids")
+    folder = F.concat(base, F.concat_ws("", F.transform(names, lambda n: F.concat(F.lit("/"), n))))
+    return with_columns_once(p, {"folder": folder}).drop("home_ids")
 
 
 def destination_paths(pages: DataFrame, max_path: int = MAX_PATH) -> DataFrame:
     """Adds ``output_path``: folder/<title>-<id>.doc with the first title
     limit of 60, 40, 20, 8 that fits ``max_path`` characters, else
     folder/<id>.doc (not checked)."""
-    cands = [F.concat(F.col("folder"), F.lit("/"), compact_name(F.col("title"), lim),
-                      F.lit("-"), F.col("id"), F.lit(".doc")) for lim in TITLE_LIMITS]
-    fits = [F.when(F.length(c) <= max_path, c) for c in cands]
+    clean = with_columns_once(pages, {"_clean": clean_file_name(F.col("title"))})
+    clean = with_columns_once(clean, {"_md5": F.md5(F.col("_clean"))})
+    cand_cols = {f"_c{lim}": F.concat(F.col("folder"), F.lit("/"),
+                                      shorten_clean_name(F.col("_clean"), lim, F.col("_md5")),
+                                      F.lit("-"), F.col("id"), F.lit(".doc"))
+                 for lim in TITLE_LIMITS}
+    cands = with_columns_once(clean, cand_cols)
+    fits = [F.when(F.length(F.col(c)) <= max_path, F.col(c)) for c in cand_cols]
     fallback = F.concat(F.col("folder"), F.lit("/"), F.col("id"), F.lit(".doc"))
-    return pages.withColumn("output_path", F.coalesce(*fits, fallback))
+    return (cands.withColumn("output_path", F.coalesce(*fits, fallback))
+            .drop("_clean", "_md5", *cand_cols))
 
 
 def read_manifest(manifest: DataFrame) -> DataFrame:
