@@ -62,6 +62,8 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     """Spread rows over every core before the CPU-heavy parse when the scan
     yields fewer partitions than cores (a few large row groups).  Large
     inputs already arrive in many splits and are left as they are."""
+    if raw.isStreaming:
+        return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
         return raw.repartition(cores)
