@@ -24,27 +24,63 @@ def _by_db():
     return Window.partitionBy(*DB).orderBy("sample_ts")
 
 
-def pivot_log_counters(counters: DataFrame) -> DataFrame:
+BUCKET_SECONDS = 3600
+
+
+def _bucket(ts_col: str = "sample_ts", seconds: int = BUCKET_SECONDS):
+    return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(seconds)).cast("long")
+
+
+def _per_sample(counters: DataFrame) -> DataFrame:
+    """One row per (database, sample_ts) with the raw size and used KB."""
+    name = F.rtrim(F.col("counter_name"))
+    value = F.col("cntr_value")
+    return (counters
+            .filter(name.isin(SIZE_COUNTER, USED_COUNTER))
+            .select("source_server", F.rtrim("instance_name").alias("database_name"),
+                    "sample_ts", name.alias("_counter"), value)
+            .groupBy(*DB, "sample_ts")
+            .agg(F.max(F.when(F.col("_counter") == SIZE_COUNTER, value)).alias("_size_kb"),
+                 F.max(F.when(F.col("_counter") == USED_COUNTER, value)).alias("_used_kb")))
+
+
+def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per database sample with log size and used MB.
 
     Counter and instance names are compared without trailing blanks;
     repeated rows count once; a counter missing from a sample keeps the
     database's previous value.
+
+    The carry-forward is a two-pass scan so that no database has to fit in
+    one task: samples are windowed per (database, hour bucket), and the
+    values carried into each bucket come from a small per-bucket summary
+    scanned per database.  ``_prev_used_kb``, ``_has_prev`` and
+    ``_prev_ts`` give the growth step what precedes each bucket.
     """
-    name = F.rtrim(F.col("counter_name"))
-    value = F.col("cntr_value")
-    per_sample = (counters
-                  .filter(name.isin(SIZE_COUNTER, USED_COUNTER))
-                  .select("source_server", F.rtrim("instance_name").alias("database_name"),
-                          "sample_ts", name.alias("_counter"), value)
-                  .groupBy(*DB, "sample_ts")
-                  .agg(F.max(F.when(F.col("_counter") == SIZE_COUNTER, value)).alias("_size_kb"),
-                       F.max(F.when(F.col("_counter") == USED_COUNTER, value)).alias("_used_kb")))
-    carry = _by_db().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_sample.select(
-        *DB, "sample_ts",
-        scaled(F.last("_size_kb", ignorenulls=True).over(carry), 1024).alias("size_mb"),
-        scaled(F.last("_used_kb", ignorenulls=True).over(carry), 1024).alias("used_mb"))
+    per = _per_sample(counters).withColumn("_bucket", _bucket(seconds=bucket_seconds))
+    wb = (Window.partitionBy(*DB, "_bucket").orderBy("sample_ts")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = (per.withColumn("_size_in", F.last("_size_kb", ignorenulls=True).over(wb))
+              .withColumn("_used_in", F.last("_used_kb", ignorenulls=True).over(wb)))
+    summary = per.groupBy(*DB, "_bucket").agg(
+        F.max_by("_size_kb", F.when(F.col("_size_kb").isNotNull(), F.col("sample_ts"))).alias("_last_size"),
+        F.max_by("_used_kb", F.when(F.col("_used_kb").isNotNull(), F.col("sample_ts"))).alias("_last_used"),
+        F.max("sample_ts").alias("_last_ts"),
+        F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*DB).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = summary.select(
+        *DB, "_bucket",
+        F.last("_last_size", ignorenulls=True).over(before).alias("_prev_size_kb"),
+        F.last("_last_used", ignorenulls=True).over(before).alias("_prev_used_kb"),
+        F.max("_last_ts").over(before).alias("_prev_ts"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prev_count"))
+    j = inside.join(carried, [*DB, "_bucket"])
+    return j.select(
+        *DB, "sample_ts", "_bucket", "_prev_used_kb", "_prev_ts", "_prev_count",
+        F.col("_prev_ts").isNotNull().alias("_has_prev"),
+        scaled(F.coalesce("_size_in", "_prev_size_kb"), 1024).alias("size_mb"),
+        scaled(F.coalesce("_used_in", "_prev_used_kb"), 1024).alias("used_mb"))
 
 
 def log_utilization(samples: DataFrame) -> DataFrame:
@@ -59,41 +95,53 @@ def log_growth(samples: DataFrame, interval_sec: float | None = 30) -> DataFrame
     """Adds ``delta_mb`` (used MB since the previous sample, the first from
     0) and ``rate_mb_min`` (delta per minute).  With ``interval_sec=None``
     the elapsed time since the previous sample is used instead of the
-    nominal interval."""
-    w = _by_db()
-    prev = F.lag("used_mb", 1, 0).over(w)
-    out = samples.withColumn("delta_mb", decimal_half_up(F.col("used_mb") - prev, 18, 2))
-    out = out.withColumn("_first", F.row_number().over(w) == 1)
+    nominal interval.  The previous sample of a bucket's first row comes
+    from the bucket summary carried by ``pivot_log_counters``."""
+    wb = Window.partitionBy(*DB, "_bucket").orderBy("sample_ts")
+    first_in_bucket = F.lag("sample_ts").over(wb).isNull()
+    carried_used = F.when(F.col("_has_prev"), scaled(F.col("_prev_used_kb"), 1024)).otherwise(
+        F.lit(0).cast("decimal(18,2)"))
+    prev = F.when(first_in_bucket, carried_used).otherwise(F.lag("used_mb").over(wb))
+    out = (samples.withColumn("delta_mb", decimal_half_up(F.col("used_mb") - prev, 18, 2))
+           .withColumn("_first", first_in_bucket & ~F.col("_has_prev")))
     if interval_sec is None:
-        elapsed = (F.unix_micros("sample_ts") - F.lag(F.unix_micros("sample_ts")).over(w))
+        prev_ts = F.when(first_in_bucket, F.col("_prev_ts")).otherwise(F.lag("sample_ts").over(wb))
+        elapsed = F.unix_micros("sample_ts") - F.unix_micros(prev_ts)
         rate = F.col("delta_mb") * F.lit(60_000_000) / elapsed.cast("decimal(20,0)")
     else:
         rate = F.col("delta_mb") * F.lit(60) / F.lit(interval_sec).cast("decimal(20,6)")
     return out.withColumn("rate_mb_min", decimal_half_up(rate, 18, 2))
 
 
-def attach_reuse_wait(samples: DataFrame, states: DataFrame) -> DataFrame:
+def attach_reuse_wait(samples: DataFrame, states: DataFrame,
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds the database's ``log_reuse_wait_desc`` as of each sample.
 
-    An as-of join without a range join: state rows and samples of a
-    database are merged into one ordered stream (states first on equal
-    times) and each sample takes the latest state row seen so far.
+    Each snapshot holds from its ``observed_at`` until the database's next
+    snapshot.  Those validity intervals (few per database) are cut into
+    hour buckets, so the as-of lookup is an equi-join on (database, hour)
+    plus a range check, which spreads even a database with a huge share of
+    the samples over many tasks.
     """
-    st = states.select(
-        "source_server", F.col("name").alias("database_name"),
-        F.col("observed_at").alias("sample_ts"),
-        F.struct(F.col("log_reuse_wait_desc").alias("reason")).alias("_state"),
-        F.lit(0).alias("_kind"))
-    s = samples.withColumn("_kind", F.lit(1))
-    merged = s.unionByName(st, allowMissingColumns=True)
-    w = (Window.partitionBy(*DB)
-         .orderBy("sample_ts", "_kind", F.col("_state.reason").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (merged
-            .withColumn("log_reuse_wait_desc",
-                        F.last("_state", ignorenulls=True).over(w)["reason"])
-            .filter(F.col("_kind") == 1)
-            .drop("_kind", "_state"))
+    st = (states.groupBy("source_server", F.col("name").alias("database_name"), "observed_at")
+          .agg(F.max("log_reuse_wait_desc").alias("_reason")))
+    nxt = Window.partitionBy(*DB).orderBy("observed_at")
+    last_sample = samples.groupBy(*DB).agg(F.max("sample_ts").alias("_last_sample"))
+    intervals = (st.withColumn("_until", F.lead("observed_at").over(nxt))
+                 .join(last_sample, DB, "left")
+                 .withColumn("_end", F.coalesce(
+                     "_until", F.greatest(F.col("_last_sample"), F.col("observed_at")) + F.expr("INTERVAL 1 SECOND"))))
+    cut = intervals.select(
+        *DB, "observed_at", "_until", "_reason",
+        F.explode(F.sequence(_bucket("observed_at", bucket_seconds),
+                             _bucket("_end", bucket_seconds))).alias("_wbucket"))
+    s = samples.withColumn("_wbucket", _bucket(seconds=bucket_seconds))
+    cond = [s[c] == cut[c] for c in DB] + [
+        s["_wbucket"] == cut["_wbucket"], cut["observed_at"] <= s["sample_ts"],
+        cut["_until"].isNull() | (s["sample_ts"] < cut["_until"])]
+    return (s.join(cut, cond, "left")
+            .select(s["*"], cut["_reason"].alias("log_reuse_wait_desc"))
+            .drop("_wbucket"))
 
 
 def log_alerts(samples: DataFrame, threshold: float = 85.0) -> DataFrame:
@@ -105,7 +153,11 @@ def log_pressure(samples: DataFrame, pause_pct: float = 50.0, check_every: int =
     """Numbers samples per database as ``batch_no`` and flags those at which
     a bulk load must pause: checked batches whose usage, rounded to one
     decimal, is at or above ``pause_pct``."""
-    batch = F.row_number().over(_by_db())
+    if "_bucket" in samples.columns:
+        wb = Window.partitionBy(*DB, "_bucket").orderBy("sample_ts")
+        batch = (F.col("_prev_count") + F.row_number().over(wb)).cast("int")
+    else:
+        batch = F.row_number().over(_by_db())
     out = samples.withColumn("batch_no", batch)
     return out.withColumn(
         "must_pause",

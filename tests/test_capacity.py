@@ -81,3 +81,18 @@ def test_reuse_wait_as_of(spark):
     ], STATES)
     got = [r.log_reuse_wait_desc for r in ops.attach_reuse_wait(samples, states).orderBy("sample_ts").collect()]
     assert got == ["LOG_BACKUP", "LOG_BACKUP", None]
+
+
+def test_carry_and_deltas_cross_hour_buckets(spark):
+    mb = 1024
+    t = dt.datetime(2026, 10, 1, 0, 59, 30)
+    rows = [("s", t, "o", ops.SIZE_COUNTER, "db", 1000 * mb), ("s", t, "o", ops.USED_COUNTER, "db", 100 * mb),
+            ("s", t + dt.timedelta(seconds=30), "o", ops.SIZE_COUNTER, "db", 1000 * mb),
+            ("s", t + dt.timedelta(hours=2), "o", ops.USED_COUNTER, "db", 300 * mb)]
+    c = spark.createDataFrame(rows, COUNTERS)
+    g = ops.log_pressure(ops.log_growth(ops.log_utilization(ops.pivot_log_counters(c)), None)).orderBy("sample_ts").collect()
+    assert [r.used_mb for r in g] == [Decimal("100.00")] * 2 + [Decimal("300.00")]
+    assert [r.size_mb for r in g] == [Decimal("1000.00")] * 3
+    assert [r.delta_mb for r in g] == [Decimal("100.00"), Decimal("0.00"), Decimal("200.00")]
+    assert g[0].rate_mb_min is None and g[2].rate_mb_min == Decimal("1.67")
+    assert [r.batch_no for r in g] == [1, 2, 3]
