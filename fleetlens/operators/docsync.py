@@ -181,3 +181,90 @@ def export_summary(plan: DataFrame, stale: DataFrame, run_at, mode: str = "Incre
             .select(F.lit(run_at).cast("timestamp").alias("run_at_utc"), F.lit(mode).alias("export_mode"),
                     "space_key", "total_pages", "exported_count", "unchanged_count",
                     F.coalesce("retired_paths", F.lit(0)).alias("retired_paths")))
+
+
+ANCESTORS_TYPE = "array<struct<id:string,title:string>>"
+
+
+def resolve_ancestors(pages: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Replace each page's inline ancestor list by the separately fetched
+    one when that fetch succeeded; the fetched JSON may be a bare array or a
+    ``{"results": [...]}`` envelope."""
+    text = F.trim(F.col("ancestors_json"))
+    bare = F.from_json(F.col("ancestors_json"), ANCESTORS_TYPE)
+    env = F.from_json(F.col("ancestors_json"), f"struct<results:{ANCESTORS_TYPE}>")["results"]
+    parsed = F.when(text.startswith("["), bare).otherwise(env)
+    f = fetched.select("space_key", "id", parsed.alias("_fetched"), F.col("ok").alias("_ok"))
+    return (pages.join(f, ["space_key", "id"], "left")
+            .withColumn("ancestors", F.when(F.coalesce(F.col("_ok"), F.lit(False)) & F.col("_fetched").isNotNull(),
+                                            F.col("_fetched")).otherwise(F.col("ancestors")))
+            .drop("_fetched", "_ok"))
+
+
+def render_fallback(pages: DataFrame, bodies: DataFrame, base_url: str) -> DataFrame:
+    """A simple HTML document per page: escaped title, a source link and the
+    stored body as is; a blank body gets a placeholder paragraph."""
+    from fleetlens.functions.text import html_encode
+    url = F.concat(F.lit(base_url.rstrip("/") + "/pages/viewpage.action?pageId="), F.col("id"))
+    title = html_encode(F.col("title"))
+    body = F.when(has_text(F.col("body_html")), F.col("body_html")).otherwise(
+        F.lit("<p>(This page has no content.)</p>"))
+    doc = F.concat(F.lit('<html><head><meta charset="utf-8"><title>'), title,
+                   F.lit("</title></head><body><h1>"), title, F.lit('</h1><p>Source: <a href="'),
+                   url, F.lit('">'), url, F.lit("</a></p>"), body, F.lit("</body></html>"))
+    return (pages.join(bodies.select("space_key", "id", "body_html", F.col("error").alias("body_error")),
+                       ["space_key", "id"], "left")
+            .select("space_key", "id", doc.alias("document"), "body_error"))
+
+
+def choose_payloads(pages: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
+    """The primary export when it has at least 100 bytes ('doc'), else the
+    fallback document ('html'), else a failure with its reason."""
+    p = primary.select("space_key", "id", F.col("content").alias("_primary"), F.col("error").alias("_perr"))
+    f = fallback.select("space_key", "id", F.col("document").alias("_fallback"),
+                        F.col("body_error").alias("_ferr"))
+    j = pages.join(p, ["space_key", "id"], "left").join(f, ["space_key", "id"], "left")
+    big = F.coalesce(F.octet_length("_primary") >= MIN_PAYLOAD_BYTES, F.lit(False))
+    has_fb = F.col("_fallback").isNotNull()
+    return j.select(
+        "space_key", "id", "output_path",
+        F.when(big, F.lit("doc")).when(has_fb, F.lit("html")).alias("format"),
+        F.when(big, F.col("_primary")).when(has_fb, F.encode("_fallback", "UTF-8")).alias("content"),
+        F.when(~big & ~has_fb, F.coalesce("_ferr", "_perr", F.lit("no payload"))).alias("failure"))
+
+
+ATTACHMENT_NAME_LIMIT = 80
+
+
+def attachment_rollup(exported: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Per exported page: its attachment folder, and count and bytes of the
+    attachments saved.  Items without a link are skipped; the first item
+    with a given compacted name wins; no saved item gives a null folder."""
+    from fleetlens.functions.text import compact_name
+    a = (attachments.filter(has_text(F.col("download_link")))
+         .withColumn("_name", compact_name(F.col("title"), ATTACHMENT_NAME_LIMIT))
+         .groupBy("space_key", F.col("page_id").alias("id"), "_name")
+         .agg(F.min_by("content", "position").alias("_content")))
+    per_page = a.groupBy("space_key", "id").agg(
+        F.count_if(F.col("_content").isNotNull()).alias("attachment_count"),
+        F.coalesce(F.sum(F.octet_length("_content")), F.lit(0)).cast("bigint").alias("attachment_bytes"))
+    base = F.regexp_replace(F.col("output_path"), r"\.doc$", "")
+    return (exported.select("space_key", "id", "output_path").join(per_page, ["space_key", "id"], "left")
+            .select("space_key", "id",
+                    F.when(F.col("attachment_count") > 0, F.concat(base, F.lit("-attachments"))).alias("attachments_path"),
+                    F.coalesce("attachment_count", F.lit(0)).alias("attachment_count"),
+                    F.coalesce("attachment_bytes", F.lit(0)).alias("attachment_bytes")))
+
+
+LISTING_RESPONSE_SCHEMA = (
+    "space_key string, source_rank int, start long, "
+    "results array<struct<id:string,title:string,version:struct<number:string>,"
+    f"ancestors:{ANCESTORS_TYPE}>>")
+
+
+def scan_page_listings(responses: DataFrame) -> DataFrame:
+    """Flatten paged listing responses into one row per page sighting;
+    ``position`` is the response's start offset plus the index within it."""
+    return (responses.select("space_key", "source_rank", "start", F.posexplode("results").alias("_i", "r"))
+            .select("space_key", "source_rank", (F.col("start") + F.col("_i")).alias("position"),
+                    "r.id", "r.title", "r.version", "r.ancestors"))

@@ -75,3 +75,58 @@ def test_first_sighting_wins_and_untitled_numbering(spark):
     merged = ops.merge_page_listings(listings)
     norm = {r.id: (r.title, r.version) for r in ops.normalize_pages(merged).collect()}
     assert norm == {"1": ("from content", 2), "3": ("Untitled-2", 0), "4": ("Untitled-1", 0)}
+
+
+def test_payload_choice_threshold(spark):
+    pages = spark.createDataFrame([("S", "1", "p1"), ("S", "2", "p2"), ("S", "3", "p3")],
+                                  "space_key string, id string, output_path string")
+    primary = spark.createDataFrame([("S", "1", b"x" * 99, None), ("S", "2", b"x" * 100, None), ("S", "3", None, "timeout")],
+                                    "space_key string, id string, content binary, error string")
+    fallback = spark.createDataFrame([("S", "1", "<html/>", None), ("S", "2", "<html/>", None)],
+                                     "space_key string, id string, document string, body_error string")
+    got = {r.id: (r.format, r.failure) for r in ops.choose_payloads(pages, primary, fallback).collect()}
+    assert got == {"1": ("html", None), "2": ("doc", None), "3": (None, "timeout")}
+
+
+def test_attachments_need_a_success(spark):
+    exported = spark.createDataFrame([("S", "1", "export/S/A-1.doc"), ("S", "2", "export/S/B-2.doc")],
+                                     "space_key string, id string, output_path string")
+    # Attachment rows made up for the test.
+    att = spark.createDataFrame([
+        ("S", "1", 0, "a.png", "/d/1", b"abc"), ("S", "1", 1, "a.png", "/d/2", b"zzzzz"),
+        ("S", "1", 2, "b.png", None, b"q"), ("S", "2", 0, "c.png", "/d/3", None)],
+        "space_key string, page_id string, position int, title string, download_link string, content binary")
+    got = {r.id: (r.attachments_path, r.attachment_count, r.attachment_bytes)
+           for r in ops.attachment_rollup(exported, att).collect()}
+    assert got == {"1": ("export/S/A-1-attachments", 1, 3), "2": (None, 0, 0)}
+
+
+def test_documents_never_leave_the_root(spark, scratch_dir):
+    import pytest
+    from fleetlens.sources import sinks
+    docs = spark.createDataFrame([("S", "export/S/../../etc/x.doc", "doc", b"x")],
+                                 "space_key string, path string, format string, content binary")
+    with pytest.raises(Exception, match="leaves the export root"):
+        sinks.write_documents(docs, f"{scratch_dir}/docs", "r1")
+    ok = spark.createDataFrame([("S", "export/S/a.doc", "doc", b"1")], docs.schema)
+    sinks.write_documents(ok, f"{scratch_dir}/docs", "r1")
+    sinks.write_documents(ok.withColumn("content", F.lit(b"2")), f"{scratch_dir}/docs", "r2")
+    cur = sinks.read_documents(spark, f"{scratch_dir}/docs").collect()
+    assert [(r.path, bytes(r.content)) for r in cur] == [("export/S/a.doc", b"2")]
+
+
+def test_listing_responses_round_trip(spark):
+    resp = spark.createDataFrame([("S", 1, 100, [("7", "T", ("3",), [])])], ops.LISTING_RESPONSE_SCHEMA)
+    r = ops.scan_page_listings(resp).first()
+    assert (r.position, r.id, r.version.number) == (100, "7", "3")
+
+
+def test_fetched_ancestors_shapes(spark):
+    pages = spark.createDataFrame([("S", "1", [("9", "old")]), ("S", "2", [("9", "old")]), ("S", "3", [("9", "old")])],
+                                  "space_key string, id string, ancestors array<struct<id:string,title:string>>")
+    fetched = spark.createDataFrame([("S", "1", '[{"id":"9","title":"new"}]', True),
+                                     ("S", "2", '{"results":[{"id":"9","title":"env"}]}', True),
+                                     ("S", "3", '[{"id":"9","title":"bad"}]', False)],
+                                    "space_key string, id string, ancestors_json string, ok boolean")
+    got = {r.id: r.ancestors[0].title for r in ops.resolve_ancestors(pages, fetched).collect()}
+    assert got == {"1": "new", "2": "env", "3": "old"}
