@@ -215,3 +215,22 @@ def scan_event_files(raw: DataFrame, paths) -> DataFrame:
         listed = raw.sparkSession.createDataFrame([(p,) for p in paths], "file_name string")
         listed = F.broadcast(listed)
     return raw.join(listed, "file_name").select(*RAW_COLUMNS)
+
+
+def active_event_files(sessions: DataFrame, targets: DataFrame, session_name: str) -> DataFrame:
+    """(source_server, file_name) of each server's current file of the named
+    session, read from the first ``EventFileTarget/File/@name`` of its
+    ``event_file`` target definition."""
+    s = sessions.filter(F.col("name") == session_name).select("source_server", "address")
+    t = (targets.filter(F.col("name") == "event_file")
+         .select("source_server", F.col("event_session_address").alias("address"),
+                 F.from_xml("target_data", "File array<struct<_name:string>>")["File"][0]["_name"].alias("file_name")))
+    return s.join(t, ["source_server", "address"]).select("source_server", "file_name").distinct()
+
+
+def scan_active_events(raw: DataFrame, sessions: DataFrame, targets: DataFrame,
+                       session_name: str = "login_audit") -> DataFrame:
+    """Rows of the current file of the named session only (one file per
+    server, so the list is broadcast)."""
+    files = F.broadcast(active_event_files(sessions, targets, session_name))
+    return raw.join(files, ["source_server", "file_name"], "left_semi")

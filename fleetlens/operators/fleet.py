@@ -312,3 +312,95 @@ def flagged_databases(latest_states: DataFrame, flags=("is_published", "is_cdc_e
 def scan_flagged_databases(relation: DataFrame, databases: DataFrame) -> DataFrame:
     """Rows of a per-database relation over the flagged databases only."""
     return relation.join(databases.distinct(), ["source_server", "database_name"], "left_semi")
+
+
+# Availability groups and change capture --------------------------------------
+
+CDC_JOB_TYPES = {"capture": "Capture", "cleanup": "Cleanup"}
+
+
+def hadr_servers(probes: DataFrame) -> DataFrame:
+    """(source_server) of servers whose latest answering probe has HADR on."""
+    latest = (probes.filter(answered(probes))
+              .groupBy(trim_ws(F.col("roster_name")).alias("source_server"))
+              .agg(F.max_by("is_hadr_enabled", "snapshot_at").alias("_hadr")))
+    return latest.filter(F.col("_hadr") == 1).select(server_key(F.col("source_server")).alias("server_key"))
+
+
+def _on_hadr(df: DataFrame, hadr: DataFrame) -> DataFrame:
+    return (df.withColumn("server_key", server_key(F.col("source_server")))
+            .join(hadr, "server_key", "left_semi").drop("server_key"))
+
+
+def ag_replicas(groups: DataFrame, group_states: DataFrame, replicas: DataFrame,
+                replica_states: DataFrame, hadr: DataFrame) -> DataFrame:
+    """Availability-group replicas with mode, role and health, as every
+    HADR-enabled server reports them; replicas without state are kept."""
+    g = groups.select("source_server", "group_id", F.col("name").alias("ag_name"))
+    gs = group_states.select("source_server", "group_id", "primary_replica",
+                             F.col("synchronization_health_desc").alias("ag_health"))
+    rs = replica_states.select("source_server", "replica_id", "role_desc", "connected_state_desc",
+                               F.col("synchronization_health_desc").alias("replica_health"),
+                               "operational_state_desc", "last_connect_error_description")
+    j = (_on_hadr(g, hadr).join(gs, ["source_server", "group_id"])
+         .join(replicas, ["source_server", "group_id"])
+         .join(rs, ["source_server", "replica_id"], "left"))
+    return j.select("source_server", "ag_name", "primary_replica", "ag_health", "replica_server_name",
+                    "availability_mode_desc", "failover_mode_desc", "endpoint_url",
+                    "secondary_role_allow_connections_desc", "seeding_mode_desc", "role_desc",
+                    "connected_state_desc", "replica_health", "operational_state_desc",
+                    "last_connect_error_description")
+
+
+def ag_databases(groups: DataFrame, replicas: DataFrame, db_states: DataFrame, databases: DataFrame,
+                 hadr: DataFrame) -> DataFrame:
+    """Synchronization state, suspension and queues per replica and
+    database; the database name is null when the id is unknown locally."""
+    g = groups.select("source_server", "group_id", F.col("name").alias("ag_name"))
+    r = replicas.select("source_server", "replica_id", "group_id", "replica_server_name")
+    d = databases.select("source_server", "database_id", F.col("name").alias("database_name")).distinct()
+    j = (_on_hadr(db_states, hadr).join(r, ["source_server", "replica_id"])
+         .join(g, ["source_server", "group_id"]).join(d, ["source_server", "database_id"], "left"))
+    return j.select("source_server", "ag_name", "replica_server_name", "database_name",
+                    "synchronization_state_desc", "synchronization_health_desc", "is_suspended",
+                    "suspend_reason_desc", "log_send_queue_size", "redo_queue_size",
+                    "last_redone_time", "last_sent_time")
+
+
+def ag_listeners(groups: DataFrame, listeners: DataFrame, addresses: DataFrame, hadr: DataFrame) -> DataFrame:
+    """One row per listener address; listeners without addresses kept."""
+    g = groups.select("source_server", "group_id", F.col("name").alias("ag_name"))
+    j = (_on_hadr(g, hadr).join(listeners, ["source_server", "group_id"])
+         .join(addresses, ["source_server", "listener_id"], "left"))
+    return j.select("source_server", "ag_name", "dns_name", "port", "ip_address", "ip_subnet_mask",
+                    F.col("state_desc").alias("address_state"))
+
+
+def cdc_tables(change_tables: DataFrame, tables: DataFrame, captured_columns: DataFrame) -> DataFrame:
+    """Capture instances with schema-qualified source table and the number
+    of captured columns (0 when none)."""
+    scope = ["source_server", "database_name"]
+    t = tables.select(*scope, F.col("object_id").alias("source_object_id"),
+                      F.concat_ws(".", "schema_name", "name").alias("source_table"))
+    counts = captured_columns.groupBy(*scope, "object_id").agg(F.count(F.lit(1)).alias("_cols"))
+    j = (change_tables.join(t, [*scope, "source_object_id"])
+         .join(counts, [*scope, "object_id"], "left"))
+    return j.select(*scope, "capture_instance", "source_table",
+                    F.coalesce("_cols", F.lit(0)).alias("captured_columns"), "create_date",
+                    "supports_net_changes", "has_drop_pending", "role_name", "index_name", "filegroup_name")
+
+
+def cdc_jobs(jobs_config: DataFrame, jobs: DataFrame, cdc_dbs: DataFrame) -> DataFrame:
+    """Capture and cleanup job settings of change-capture databases; job
+    name and status are null when the job is missing."""
+    j = (jobs_config.join(cdc_dbs.select("source_server", "database_id", "database_name"),
+                          ["source_server", "database_id"])
+         .join(jobs.select("source_server", "job_id", F.col("name").alias("job_name"), "enabled"),
+               ["source_server", "job_id"], "left"))
+    from fleetlens.operators.replication import decode
+    return j.select("source_server", "database_name",
+                    F.coalesce(F.when(F.lower("job_type") == "capture", F.lit("Capture"))
+                               .when(F.lower("job_type") == "cleanup", F.lit("Cleanup")),
+                               F.lit("Unknown")).alias("job_type"),
+                    "job_name", decode(F.col("enabled"), {1: "Enabled", 0: "Disabled"}, otherwise=None).alias("job_status"),
+                    "maxtrans", "maxscans", "continuous", "pollinginterval", "retention", "threshold")
