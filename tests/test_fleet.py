@@ -50,3 +50,26 @@ def test_unreachable_server_is_marked(spark):
         "is_published int, is_distributor int, volume_mount_point string, volume_available_bytes long")
     row = ops.inventory(ops.read_roster(probes), probes, states).first()
     assert (row.product_version, row.server_name, row.cpu_count, row.has_cdc) == ("UNREACHABLE", "N/A", None, False)
+
+
+def test_cdc_job_without_job_row_keeps_nulls(spark):
+    cfg = spark.createDataFrame([("s", 5, "j1", "CAPTURE", 1, 1, 1, 5, 10, 20), ("s", 5, "j2", "cleanup", 1, 1, 1, 5, 10, 20),
+                                 ("s", 6, "j3", "capture", 1, 1, 1, 5, 10, 20)],
+                                "source_server string, database_id int, job_id string, job_type string, maxtrans int, "
+                                "maxscans int, continuous int, pollinginterval int, retention long, threshold long")
+    jobs = spark.createDataFrame([("s", "j1", "cdc_capture", 0)], "source_server string, job_id string, name string, enabled int")
+    dbs = spark.createDataFrame([("s", 5, "sales")], "source_server string, database_id int, database_name string")
+    got = sorted((r.job_type, r.job_name, r.job_status) for r in ops.cdc_jobs(cfg, jobs, dbs).collect())
+    assert got == [("Capture", "cdc_capture", "Disabled"), ("Cleanup", None, None)]
+
+
+def test_listeners_without_addresses_are_kept(spark):
+    groups = spark.createDataFrame([("s", "g", "ag1")], "source_server string, group_id string, name string")
+    listeners = spark.createDataFrame([("s", "l1", "g", "lsn1", 1433), ("s", "l2", "g", "lsn2", 1434)],
+                                      "source_server string, listener_id string, group_id string, dns_name string, port int")
+    addresses = spark.createDataFrame([("s", "l1", "10.0.0.1", "255.0.0.0", "ONLINE")],
+                                      "source_server string, listener_id string, ip_address string, "
+                                      "ip_subnet_mask string, state_desc string")
+    hadr = spark.createDataFrame([("s",)], "server_key string")
+    got = sorted((r.dns_name, r.ip_address) for r in ops.ag_listeners(groups, listeners, addresses, hadr).collect())
+    assert got == [("lsn1", "10.0.0.1"), ("lsn2", None)]
