@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import quote_name
+from fleetlens.session import checkpoint_root
 
 SCOPE = ["source_server", "database_name"]
 
@@ -36,6 +37,9 @@ REPORT_ORDER = ["source_server", "database_name", "database_user", "grant_source
                 "via_role", "permission_name", "securable_class", "securable_name"]
 
 _DEFAULT_MAX_DEPTH = 100
+# A route that comes back to where it started repeats forever, so it is
+# reported as soon as it closes instead of after the level limit.
+_CYCLE_ERROR = "RECURSION_LEVEL_LIMIT_EXCEEDED: role membership cycle"
 
 
 def _allow_large_recursion(spark) -> None:
@@ -79,7 +83,8 @@ def role_closure(members: DataFrame, principals: DataFrame,
             UNION ALL
             SELECT c.source_server, c.database_name, c.member_principal_id,
                    e.role_principal_id, concat(c.role_path, ' -> ', e.role_name),
-                   c.lvl + 1
+                   CASE WHEN e.role_principal_id = c.member_principal_id
+                        THEN raise_error('{_CYCLE_ERROR}') ELSE c.lvl + 1 END
             FROM closure c
             JOIN {{edges}} e
               ON e.source_server = c.source_server
@@ -95,33 +100,52 @@ def role_closure(members: DataFrame, principals: DataFrame,
 def reachable_roles(members: DataFrame, max_depth: int = _DEFAULT_MAX_DEPTH) -> DataFrame:
     """Distinct (scope, member_principal_id, role_principal_id) reachability.
 
-    Each recursion level keeps only distinct (member, role) pairs, so the
-    work grows with the number of pairs rather than the number of paths,
-    while a cycle still keeps every level non-empty and hits ``max_depth``
-    exactly as ``role_closure`` would.
+    Only role-to-role edges are closed recursively (roles are few next to
+    users), keeping distinct (start role, role) pairs per level with the
+    longest level seen; members then join that closure once.  A cycle keeps
+    every level of the closure non-empty and hits ``max_depth``; a member
+    whose longest path exceeds ``max_depth`` fails the query too, exactly as
+    ``role_closure`` would.
     """
     spark = members.sparkSession
     _allow_large_recursion(spark)
     edges = members.select(*SCOPE, "member_principal_id", "role_principal_id").distinct()
-    return spark.sql(
+    roles = edges.select(*SCOPE, F.col("role_principal_id").alias("member_principal_id")).distinct()
+    # Materialized once: the recursion reads it at every level.
+    checkpoint_root(spark)
+    role_edges = edges.join(roles, [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
+    closure = spark.sql(
         f"""
-        WITH RECURSIVE reach (source_server, database_name, member_principal_id,
-                              role_principal_id, lvl)
+        WITH RECURSIVE reach (source_server, database_name, start_role, role_principal_id, lvl)
         MAX RECURSION LEVEL {int(max_depth)} AS (
             SELECT source_server, database_name, member_principal_id, role_principal_id, 1
-            FROM {{edges}}
+            FROM {{role_edges}}
             UNION ALL
-            SELECT DISTINCT r.source_server, r.database_name, r.member_principal_id,
-                   e.role_principal_id, r.lvl + 1
+            SELECT DISTINCT r.source_server, r.database_name, r.start_role,
+                   e.role_principal_id,
+                   CASE WHEN e.role_principal_id = r.start_role
+                        THEN raise_error('{_CYCLE_ERROR}') ELSE r.lvl + 1 END
             FROM reach r
-            JOIN {{edges}} e
+            JOIN {{role_edges}} e
               ON e.source_server = r.source_server
              AND e.database_name = r.database_name
              AND e.member_principal_id = r.role_principal_id
         )
-        SELECT DISTINCT source_server, database_name, member_principal_id, role_principal_id
+        SELECT source_server, database_name, start_role, role_principal_id, max(lvl) AS lvl
         FROM reach
-        """, edges=edges)
+        GROUP BY source_server, database_name, start_role, role_principal_id
+        """, role_edges=role_edges)
+    direct = edges.select(*SCOPE, "member_principal_id", "role_principal_id", F.lit(0).alias("_more"))
+    further = (edges.select(*SCOPE, "member_principal_id", F.col("role_principal_id").alias("start_role"))
+               .join(closure, [*SCOPE, "start_role"])
+               .select(*SCOPE, "member_principal_id", "role_principal_id", F.col("lvl").alias("_more")))
+    too_deep = F.col("_more") + 1 > F.lit(max_depth)
+    return (direct.unionByName(further)
+            .filter(F.when(too_deep, F.raise_error(F.lit(
+                f"RECURSION_LEVEL_LIMIT_EXCEEDED: a membership path is longer than {max_depth} levels")))
+                .otherwise(F.lit(True)))
+            .select(*SCOPE, "member_principal_id", "role_principal_id")
+            .distinct())
 
 
 def user_role_map(closure: DataFrame, principals: DataFrame) -> DataFrame:
