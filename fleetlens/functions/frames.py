@@ -17,3 +17,25 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def first_per_key(df: DataFrame, keys: list[Column], order: list[str], *,
+                  nulls_last: bool = True) -> DataFrame:
+    """One row per key: the least row in ``order`` (ascending, nulls last by
+    default), with every column of ``df`` kept.
+
+    A ``min`` over a struct is an aggregate, so each task reduces its own
+    rows to one candidate per key before the shuffle; a key holding a large
+    share of all rows costs one row per task, not one task holding them all
+    as a window sort would.  Columns outside ``order`` follow as tie-breakers
+    so the survivor is the same on every run.
+    """
+    rest = [c for c in df.columns if c not in order]
+    parts = []
+    for c in order + rest:
+        if nulls_last:
+            parts.append(F.col(c).isNull().alias(f"_n_{c}"))
+        parts.append(F.col(c).alias(c))
+    keyed = df.select(*[k.alias(f"_key{i}") for i, k in enumerate(keys)], F.struct(*parts).alias("_row"))
+    best = keyed.groupBy(*[f"_key{i}" for i in range(len(keys))]).agg(F.min("_row").alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])

@@ -8,11 +8,12 @@ windows and Column expressions; no page is handled on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.frames import with_columns_once
 from fleetlens.functions.text import clean_file_name, has_text, shorten_clean_name
+from fleetlens.operators.keyed_copy import ranked_within
 
 HOME_RANK = 4
 TITLE_LIMITS = [60, 40, 20, 8]
@@ -52,10 +53,11 @@ def normalize_pages(merged: DataFrame) -> DataFrame:
         F.lit(0))
     base = merged.select("space_key", "id", "title", version.alias("version"), "ancestors",
                          blank.alias("_blank"))
-    w = Window.partitionBy("space_key").orderBy(F.col("title").asc_nulls_first(), "id")
-    untitled = (base.filter("_blank")
-                .withColumn("title", F.concat(F.lit("Untitled-"), F.row_number().over(w).cast("string"))))
-    return base.filter(~F.col("_blank")).unionByName(untitled).drop("_blank")
+    blanks = base.filter("_blank")
+    ranks = ranked_within(blanks, ["space_key"], ["title", "id"])
+    untitled = (blanks.drop("title").join(ranks, ["space_key", "id"])
+                .withColumn("title", F.concat(F.lit("Untitled-"), F.col("rank").cast("string"))))
+    return base.filter(~F.col("_blank")).unionByName(untitled.drop("rank")).drop("_blank")
 
 
 def home_ids(listings: DataFrame) -> DataFrame:

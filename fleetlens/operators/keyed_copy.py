@@ -90,6 +90,26 @@ def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = Non
                     .alias("rank")))
 
 
+def ranked_within(df: DataFrame, group: list[str], order: list[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """(group, order, rank): rank from 1 within each group in ``order``.
+
+    ``group + order`` must be unique.  The global rank of ``ranked_keys``
+    minus the group's smallest global rank (an aggregate, combined per task
+    before the shuffle) gives the rank in the group, so a group holding a
+    large share of the rows is still spread over every range partition.
+    """
+    keys = [*group, *order]
+    r = ranked_keys(df, keys, num_partitions)
+    first = r.groupBy(*group).agg(F.min("rank").alias("_first"))
+    return r.join(first, group).select(*keys, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+
+
+def scan_table(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Projected scan: only ``columns`` are read from columnar storage."""
+    return df.select(*columns)
+
+
 def assign_batches(df: DataFrame, keys: list[str], batch_size: int = 5000,
                    first_batch: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Keys with ``batch_no``: consecutive key ranges of ``batch_size`` rows,

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.frames import first_per_key
+
 # Code tables, tested in order; anything else is 'Unknown' unless noted.
 DIST_PUBLICATION_TYPES = {0: "Transactional", 1: "Snapshot", 2: "Merge"}
 PUB_PUBLICATION_TYPES = {0: "Transactional", 1: "Snapshot"}
@@ -193,10 +195,7 @@ def merge_observations(frames: list[tuple[str, DataFrame]], keys: list[str]) ->
     tagged = [df.withColumn("_side", F.lit(i)) for i, (_, df) in enumerate(frames)]
     allrows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     others = [c for c in allrows.columns if c not in keys and c != "_side"]
-    order = [F.col("_side")] + [F.col(c).asc_nulls_last() for c in others]
-    w = Window.partitionBy(*[fold(k) for k in keys]).orderBy(*order)
-    return (allrows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .drop("_rn", "_side"))
+    return first_per_key(allrows, [fold(k) for k in keys], ["_side", *others]).drop("_side")
 
 
 PUBLICATION_KEY = ["publisher_server", "publisher_db", "publication"]
@@ -206,8 +205,7 @@ SCHEDULE_KEY = ["publisher_db", "publication", "subscriber_server", "subscriber_
 
 
 def _first_by_key(df: DataFrame, keys: list[str], cols: list[str], marker: str) -> DataFrame:
-    w = Window.partitionBy(*[fold(k) for k in keys]).orderBy(*[F.col(c).asc_nulls_last() for c in df.columns])
-    first = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    first = first_per_key(df, [fold(k) for k in keys], df.columns)
     return first.select(*[fold(k).alias(f"_k_{k}") for k in keys], *cols, F.lit(True).alias(marker))
 
 

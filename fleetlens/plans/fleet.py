@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet as ops
 from fleetlens.operators.capacity import latest_state
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table
 
 
@@ -97,6 +102,29 @@ def scan_flagged_databases(spark: SparkSession, root: str) -> DataFrame:
     return ops.scan_flagged_databases(counters, dbs)
 
 
+def report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The report datasets built from the collected tables, by dataset name."""
+    return {"server_inventory": server_inventory(spark, root),
+            "cdc_databases": cdc_databases(spark, root),
+            "fleet_summary": fleet_summary(spark, root)}
+
+
+def export_report_tables(spark: SparkSession, root: str, out_root: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    """Write the report datasets as CSV under one run suffix, below
+    ``out_root`` (default: a ``reports`` folder below the shared checkpoint
+    folder); returns (dataset, rows) counted from the written files."""
+    out = (out_root or f"{checkpoint_root(spark)}/reports").rstrip("/")
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    written = write_report_tables(report_tables(spark, root), out, run)
+    counts = [spark.read.option("header", True).csv(f"{out}/{name}_{run}")
+              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+              for name in written]
+    if not counts:
+        return spark.createDataFrame([], "dataset string, rows bigint")
+    return reduce(DataFrame.unionByName, counts)
+
+
 def write_report_tables(tables: dict[str, DataFrame], root: str, run_id: str) -> list[str]:
     """Store each non-empty report table as CSV with a header, all under one
     run suffix; returns the names written."""

@@ -210,6 +210,11 @@ def _source(spark, root):
     return read_table(spark, root, "copy_source")
 
 
+def scan_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The copy source with only the copied columns read (keys, then value)."""
+    return ops.scan_table(_source(spark, root), columns or [*COPY_KEYS, "value"])
+
+
 def keyset_after(spark: SparkSession, root: str, cursor=None) -> DataFrame:
     return ops.keyset_after(_source(spark, root), COPY_KEYS, cursor)
 

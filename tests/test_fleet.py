@@ -73,3 +73,14 @@ def test_listeners_without_addresses_are_kept(spark):
     hadr = spark.createDataFrame([("s",)], "server_key string")
     got = sorted((r.dns_name, r.ip_address) for r in ops.ag_listeners(groups, listeners, addresses, hadr).collect())
     assert got == [("lsn1", "10.0.0.1"), ("lsn2", None)]
+
+
+def test_report_tables_round_trip(spark, scratch_dir):
+    from fleetlens.plans import fleet as job
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    got = {r.dataset: r.rows for r in job.export_report_tables(spark, root, scratch_dir, "r1").collect()}
+    want = {name: df.count() for name, df in job.report_tables(spark, root).items() if df.count()}
+    assert got == want
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/server_inventory_r1")
+    assert set(back.columns) == set(job.server_inventory(spark, root).columns)
