@@ -107,31 +107,50 @@ def volume_free_space(latest_states: DataFrame, keys=("source_server",)) -> Data
     return pairs.groupBy(*keys).agg(F.sum("_gb").cast("decimal(18,2)").alias("free_space_gb"))
 
 
-def states_as_of(probes: DataFrame, states: DataFrame) -> DataFrame:
+def states_as_of(probes: DataFrame, states: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each database's latest snapshot at or before each probe time.
 
     Output: (server_key, snapshot_at, database_id, _s) where ``_s`` is the
-    state row.  Built as an as-of join without a range join: one marker per
-    (database, probe time) is merged with the state rows of that database
-    and takes the latest state seen so far.
+    state row; the latest is the greatest ``_s``, which leads with
+    ``observed_at``.  No range join and no per-database sort of all rows:
+    state rows are reduced to their greatest per (database, time bucket), an
+    aggregate combined in each task before the shuffle; a probe takes the
+    greater of the best row of its own bucket at or before it (an equi-join
+    on the bucket) and the running maximum of the earlier buckets' summaries.
+    A database holding a large share of the snapshots is therefore spread
+    over its buckets.
     """
-    st = states.withColumn("server_key", server_key(F.col("source_server")))
+    def bucket(c):
+        return F.floor(F.unix_seconds(F.col(c)) / F.lit(bucket_seconds)).cast("long")
+
+    db = ["server_key", "database_id"]
+    rows = states.select(
+        server_key(F.col("source_server")).alias("server_key"), "database_id",
+        F.col("observed_at").alias("_t"), bucket("observed_at").alias("_b"),
+        F.struct("observed_at", "name", "volume_mount_point", "volume_available_bytes",
+                 "is_cdc_enabled", "is_published", "is_distributor").alias("_s"))
     times = probes.select(server_key(F.col("roster_name")).alias("server_key"),
                           "snapshot_at").distinct()
-    dbs = st.select("server_key", "database_id").distinct()
-    markers = dbs.join(times, "server_key").select(
-        "server_key", "database_id", F.col("snapshot_at").alias("_t"), F.lit(1).alias("_kind"))
-    rows = st.select("server_key", "database_id", F.col("observed_at").alias("_t"),
-                     F.lit(0).alias("_kind"),
-                     F.struct("observed_at", "name", "volume_mount_point",
-                              "volume_available_bytes", "is_cdc_enabled", "is_published",
-                              "is_distributor").alias("_s"))
-    w = (Window.partitionBy("server_key", "database_id").orderBy("_t", "_kind", "_s")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = markers.unionByName(rows, allowMissingColumns=True)
-    return (merged.withColumn("_s", F.last("_s", ignorenulls=True).over(w))
-            .filter((F.col("_kind") == 1) & F.col("_s").isNotNull())
-            .select("server_key", F.col("_t").alias("snapshot_at"), "database_id", "_s"))
+    markers = (rows.select(*db).distinct().join(times, "server_key")
+               .select(*db, F.col("snapshot_at").alias("_t"), bucket("snapshot_at").alias("_b")))
+    m, r = markers.alias("m"), rows.alias("r")
+    inside = (m.join(r, [F.col(f"m.{c}") == F.col(f"r.{c}") for c in [*db, "_b"]]
+                     + [F.col("r._t") <= F.col("m._t")], "left")
+              .groupBy(*[F.col(f"m.{c}").alias(c) for c in [*db, "_t", "_b"]])
+              .agg(F.max("r._s").alias("_in")))
+    summaries = rows.groupBy(*db, "_b").agg(F.max("_s").alias("_s")).withColumn("_kind", F.lit(1))
+    # Markers sort before the summary of their own bucket, so the frame
+    # ending at a marker covers strictly earlier buckets only.
+    before = Window.partitionBy(*db).orderBy("_b", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carried = (inside.withColumn("_kind", F.lit(0))
+               .unionByName(summaries, allowMissingColumns=True)
+               .withColumn("_before", F.max("_s").over(before))
+               .filter(F.col("_kind") == 0))
+    return (carried.select(*db, F.col("_t").alias("snapshot_at"),
+                           F.greatest("_in", "_before").alias("_s"))
+            .filter(F.col("_s").isNotNull())
+            .select("server_key", "snapshot_at", "database_id", "_s"))
 
 
 def fleet_facts_as_of(probes: DataFrame, states: DataFrame) -> DataFrame:
