@@ -50,6 +50,9 @@ FAST = CopyPreset(batch_size=250_000, preflight=True, pause_pct=90.0, check_ever
                   final_check=False)
 
 WAVE_PREFIX = "wave="
+# Rows each task slot writes per wave by default: a few hundred MB of
+# typical rows, large enough that task start-up is a small share.
+ROWS_PER_TASK = 2_000_000
 
 
 class CopyRefused(RuntimeError):
@@ -87,7 +90,7 @@ def _log_wait(usage: Callable[[], float] | None, pause_pct: float | None,
 def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
                    keys: list[str] = COPY_KEYS, preset: CopyPreset = CONSERVATIVE,
                    log_usage: Callable[[], float] | None = None, poll_sec: float = 15.0,
-                   rows_per_wave: int = 5_000_000, stop_after_waves: int | None = None,
+                   rows_per_wave: int | None = None, stop_after_waves: int | None = None,
                    run_id: str | None = None) -> int:
     """Copy ``source`` into ``target_path``; returns the ledger's total.
 
@@ -95,6 +98,11 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
     copy waits while it is at or above the preset's pause threshold before
     any wave containing a checked batch.  ``stop_after_waves`` stops early
     (as an interruption would) so restarts can be exercised.
+
+    A wave is one Spark job and the unit redone after a stop.  By default it
+    holds ``ROWS_PER_TASK`` rows per task slot of the cluster (at least
+    5,000,000 rows), so every wave keeps all executors busy and the number
+    of sequential jobs does not grow with the cluster's share of the data.
     """
     spark = source.sparkSession
     checkpoint_root(spark)
@@ -116,6 +124,8 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
         cursor = [last["last_key"][k] for k in keys]
         next_batch, total = last["batch_no"] + 1, last["total_rows"]
 
+    if rows_per_wave is None:
+        rows_per_wave = max(5_000_000, spark.sparkContext.defaultParallelism * ROWS_PER_TASK)
     batches_per_wave = max(1, rows_per_wave // preset.batch_size)
     remaining = ops.keyset_after(source, keys, cursor)
     batches = ops.assign_batches(remaining, keys, preset.batch_size, next_batch)
