@@ -54,8 +54,7 @@ def normalize_pages(merged: DataFrame) -> DataFrame:
     base = merged.select("space_key", "id", "title", version.alias("version"), "ancestors",
                          blank.alias("_blank"))
     blanks = base.filter("_blank")
-    ranks = ranked_within(blanks, ["space_key"], ["title", "id"])
-    untitled = (blanks.drop("title").join(ranks, ["space_key", "id"])
+    untitled = (ranked_within(blanks, ["space_key"], ["title", "id"])
                 .withColumn("title", F.concat(F.lit("Untitled-"), F.col("rank").cast("string"))))
     return base.filter(~F.col("_blank")).unionByName(untitled.drop("rank")).drop("_blank")
 

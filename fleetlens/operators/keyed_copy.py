@@ -91,18 +91,27 @@ def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = Non
 
 
 def ranked_within(df: DataFrame, group: list[str], order: list[str],
-                   num_partitions: int | None = None) -> DataFrame:
-    """(group, order, rank): rank from 1 within each group in ``order``.
-
-    ``group + order`` must be unique.  The global rank of ``ranked_keys``
-    minus the group's smallest global rank (an aggregate, combined per task
-    before the shuffle) gives the rank in the group, so a group holding a
-    large share of the rows is still spread over every range partition.
+                   num_partitions: int | None = None,
+                   max_group_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with ``rank``: from 1 within each group in ``order``.
+
+    ``group + order`` must be unique and non-null.  One aggregate first finds the largest
+    group.  When it holds at most ``max_group_rows`` rows, a window per group
+    numbers the rows (one task per group is then cheap).  Beyond that, the
+    global rank of ``ranked_keys`` minus the group's smallest global rank (an
+    aggregate, combined per task before the shuffle) gives the rank in the
+    group, so even a group holding a large share of the rows is spread over
+    every range partition.
     """
     keys = [*group, *order]
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w).cast("long"))
     r = ranked_keys(df, keys, num_partitions)
     first = r.groupBy(*group).agg(F.min("rank").alias("_first"))
-    return r.join(first, group).select(*keys, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+    ranks = r.join(first, group).select(*keys, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+    return df.join(ranks, keys)
 
 
 def scan_table(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -32,9 +32,11 @@ def test_ranked_within_matches_enumeration(spark):
     rows = [("big" if i % 3 == 0 else f"g{rnd.randrange(5)}", rnd.choice(["", " ", "t", "u"]), f"{i:04d}")
             for i in range(900)]
     df = spark.createDataFrame(rows, "g string, title string, id string")
-    got = {(r.g, r.id): r["rank"] for r in ranked_within(df, ["g"], ["title", "id"], num_partitions=6).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda t: (t[1], t[2])), 1):
             want[(g, r[2])] = n
-    assert got == want
+    for limit in (0, 10**6):
+        got = {(r.g, r.id): r["rank"] for r in
+               ranked_within(df, ["g"], ["title", "id"], num_partitions=6, max_group_rows=limit).collect()}
+        assert got == want
