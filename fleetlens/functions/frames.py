@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,43 @@ def first_per_key(df: DataFrame, keys: list[Column], order: list[str], *,
     keyed = df.select(*[k.alias(f"_key{i}") for i, k in enumerate(keys)], F.struct(*parts).alias("_row"))
     best = keyed.groupBy(*[f"_key{i}" for i in range(len(keys))]).agg(F.min("_row").alias("_row"))
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
+def latest_as_of(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
+                 right_time: str, value: Column, name: str,
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """``left`` with ``name``: ``value`` of the latest ``right`` row of the
+    same keys at or before ``left_time`` (null if none).  Ties in time take
+    the greatest value.
+
+    An as-of join without a range join or a sort of one key's rows in one
+    task.  Time is cut into buckets: ``right`` rows are reduced to their
+    latest per (keys, bucket), an aggregate combined in each task before the
+    shuffle; each distinct (keys, left time) takes the greater of the latest
+    row of its own bucket at or before it (an equi-join on the bucket) and
+    the running maximum of earlier buckets' summaries (a window over one row
+    per bucket).  The result joins ``left`` once on (keys, time).
+    """
+    def bucket(c: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(c)) / F.lit(bucket_seconds)).cast("long")
+
+    r = right.select(*keys, F.col(right_time).alias("_rt"), bucket(right_time).alias("_b"),
+                     F.struct(F.col(right_time).alias("t"), value.alias("v")).alias("_s"))
+    times = left.select(*keys, F.col(left_time).alias("_lt")).distinct().withColumn("_b", bucket("_lt"))
+    t_, r_ = times.alias("t_"), r.alias("r_")
+    inside = (t_.join(r_, [F.col(f"t_.{c}") == F.col(f"r_.{c}") for c in [*keys, "_b"]]
+                      + [F.col("r_._rt") <= F.col("t_._lt")], "left")
+              .groupBy(*[F.col(f"t_.{c}").alias(c) for c in [*keys, "_lt", "_b"]])
+              .agg(F.max("r_._s").alias("_in")))
+    summaries = r.groupBy(*keys, "_b").agg(F.max("_s").alias("_s")).withColumn("_kind", F.lit(1))
+    # Left times sort before the summary of their own bucket, so the frame
+    # ending at a left time covers strictly earlier buckets only.
+    before = Window.partitionBy(*keys).orderBy("_b", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = (inside.withColumn("_kind", F.lit(0))
+             .unionByName(summaries, allowMissingColumns=True)
+             .withColumn("_before", F.max("_s").over(before))
+             .filter(F.col("_kind") == 0)
+             .select(*keys, F.col("_lt").alias(left_time),
+                     F.greatest("_in", "_before")["v"].alias(name)))
+    return left.join(found, [*keys, left_time], "left").select(*left.columns, name)

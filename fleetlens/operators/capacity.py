@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.frames import latest_as_of
 from fleetlens.functions.numeric import decimal_half_up, scaled
 
 SIZE_COUNTER = "Log File(s) Size (KB)"
@@ -115,33 +116,17 @@ def log_growth(samples: DataFrame, interval_sec: float | None = 30) -> DataFrame
 
 def attach_reuse_wait(samples: DataFrame, states: DataFrame,
                       bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds the database's ``log_reuse_wait_desc`` as of each sample.
-
-    Each snapshot holds from its ``observed_at`` until the database's next
-    snapshot.  Those validity intervals (few per database) are cut into
-    hour buckets, so the as-of lookup is an equi-join on (database, hour)
-    plus a range check, which spreads even a database with a huge share of
-    the samples over many tasks.
+    """Adds the database's ``log_reuse_wait_desc`` as of each sample: the
+    reason of the database's latest snapshot at or before the sample (the
+    greatest reason among snapshots of the same time), null before the
+    first snapshot.  The lookup is ``latest_as_of`` over hour buckets, so a
+    database with a huge share of the samples or snapshots is spread over
+    many tasks.
     """
-    st = (states.groupBy("source_server", F.col("name").alias("database_name"), "observed_at")
-          .agg(F.max("log_reuse_wait_desc").alias("_reason")))
-    nxt = Window.partitionBy(*DB).orderBy("observed_at")
-    last_sample = samples.groupBy(*DB).agg(F.max("sample_ts").alias("_last_sample"))
-    intervals = (st.withColumn("_until", F.lead("observed_at").over(nxt))
-                 .join(last_sample, DB, "left")
-                 .withColumn("_end", F.coalesce(
-                     "_until", F.greatest(F.col("_last_sample"), F.col("observed_at")) + F.expr("INTERVAL 1 SECOND"))))
-    cut = intervals.select(
-        *DB, "observed_at", "_until", "_reason",
-        F.explode(F.sequence(_bucket("observed_at", bucket_seconds),
-                             _bucket("_end", bucket_seconds))).alias("_wbucket"))
-    s = samples.withColumn("_wbucket", _bucket(seconds=bucket_seconds))
-    cond = [s[c] == cut[c] for c in DB] + [
-        s["_wbucket"] == cut["_wbucket"], cut["observed_at"] <= s["sample_ts"],
-        cut["_until"].isNull() | (s["sample_ts"] < cut["_until"])]
-    return (s.join(cut, cond, "left")
-            .select(s["*"], cut["_reason"].alias("log_reuse_wait_desc"))
-            .drop("_wbucket"))
+    st = states.select("source_server", F.col("name").alias("database_name"), "observed_at",
+                       "log_reuse_wait_desc")
+    return latest_as_of(samples, st, DB, "sample_ts", "observed_at", F.col("log_reuse_wait_desc"),
+                        "log_reuse_wait_desc", bucket_seconds)
 
 
 def log_alerts(samples: DataFrame, threshold: float = 85.0) -> DataFrame:

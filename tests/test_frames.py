@@ -40,3 +40,25 @@ def test_ranked_within_matches_enumeration(spark):
         got = {(r.g, r.id): r["rank"] for r in
                ranked_within(df, ["g"], ["title", "id"], num_partitions=6, max_group_rows=limit).collect()}
         assert got == want
+
+
+def test_latest_as_of_matches_brute_force(spark):
+    import datetime as dt
+    from fleetlens.functions.frames import latest_as_of
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 3, 1)
+    # Key "hot" holds most rows; repeated left rows, same-time right rows and null values included.
+    left = [("hot" if i % 4 else "k2", t0 + dt.timedelta(minutes=rnd.randrange(-30, 400)), i) for i in range(300)]
+    left += left[:20]
+    right = [("hot" if i % 3 else rnd.choice(["k2", "k3"]), t0 + dt.timedelta(minutes=rnd.randrange(0, 400, 7)),
+              rnd.choice([None, "A", "B", "C"])) for i in range(120)]
+    ldf = spark.createDataFrame(left, "k string, ts timestamp, i int")
+    rdf = spark.createDataFrame(right, "k string, at timestamp, v string")
+    got = sorted((r.k, r.ts, r.i, r.v) for r in
+                 latest_as_of(ldf, rdf, ["k"], "ts", "at", F.col("v"), "v", bucket_seconds=3600).collect())
+    want = []
+    for k, ts, i in left:
+        seen = [r for r in right if r[0] == k and r[1] <= ts]
+        best = max(seen, key=lambda r: (r[1], r[2] is not None, r[2] or "")) if seen else None
+        want.append((k, ts, i, best[2] if best else None))
+    assert got == sorted(want)
