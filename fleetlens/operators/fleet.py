@@ -312,14 +312,18 @@ def feature_flags(roster: DataFrame, probes: DataFrame, latest_states: DataFrame
 def fleet_summary(inventory_latest: DataFrame, flags: DataFrame) -> DataFrame:
     """Counts of listed servers (unreachable included), of servers with each
     feature, and of distributor databases."""
-    inv = inventory_latest.agg(
-        F.count(F.lit(1)).alias("listed_servers"),
-        F.count_if(F.col("product_version") == "UNREACHABLE").alias("unreachable_servers"))
-    fl = flags.agg(F.count_if("has_ag").alias("servers_with_ag"),
-                   F.count_if("has_replication").alias("servers_with_replication"),
-                   F.count_if("has_cdc").alias("servers_with_cdc"),
-                   F.sum("distributor_databases").cast("bigint").alias("distributor_databases"))
-    return inv.crossJoin(fl)
+    # Both inputs in one aggregate: a marker column tells their rows apart.
+    inv = inventory_latest.select(F.lit(True).alias("_inv"), "product_version")
+    fl = flags.select(F.lit(False).alias("_inv"), "has_ag", "has_replication", "has_cdc",
+                      "distributor_databases")
+    flag = ~F.col("_inv")
+    return inv.unionByName(fl, allowMissingColumns=True).agg(
+        F.count_if("_inv").alias("listed_servers"),
+        F.count_if(F.col("_inv") & (F.col("product_version") == "UNREACHABLE")).alias("unreachable_servers"),
+        F.count_if(flag & F.col("has_ag")).alias("servers_with_ag"),
+        F.count_if(flag & F.col("has_replication")).alias("servers_with_replication"),
+        F.count_if(flag & F.col("has_cdc")).alias("servers_with_cdc"),
+        F.sum(F.when(flag, F.col("distributor_databases"))).cast("bigint").alias("distributor_databases"))
 
 
 def flagged_databases(latest_states: DataFrame, flags=("is_published", "is_cdc_enabled")) -> DataFrame:

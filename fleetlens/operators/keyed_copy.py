@@ -134,20 +134,23 @@ def copy_key_check(df: DataFrame, keys: list[str] = COPY_KEYS, fold_case=("ticke
     ``fold_case`` columns ignore case, and ``ok`` (no null or repeated key)."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     exact = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Folding keeps nulls null, so a folded group holds null-key rows only
+    # or none; its exact keys are its variants.  Repeated rows are all rows
+    # minus the distinct exact keys.
     folded_keys = [F.lower(F.col(k)).alias(k) if k in fold_case else F.col(k) for k in keys]
-    per_folded = (exact.filter(~any_null)
-                  .groupBy(*folded_keys)
-                  .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")))
-    nulls = exact.filter(any_null).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("null_keys"))
-    dups = exact.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_keys"),
-                     F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"))
-    variants = per_folded.agg(F.coalesce(F.sum(F.when(F.col("_variants") > 1, F.col("_rows"))),
-                                         F.lit(0)).alias("case_variant_keys"))
-    return (dups.crossJoin(nulls).crossJoin(variants)
-            .select(F.col("total_rows").cast("bigint"), F.col("null_keys").cast("bigint"),
-                    F.col("duplicate_keys").cast("bigint"),
-                    F.col("case_variant_keys").cast("bigint"),
-                    ((F.col("null_keys") == 0) & (F.col("duplicate_keys") == 0)).alias("ok")))
+    per_folded = (exact.groupBy(*folded_keys)
+                  .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"),
+                       F.max(any_null).alias("_null")))
+    totals = per_folded.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum(F.col("_rows") - F.col("_variants")), F.lit(0)).alias("duplicate_keys"),
+        F.coalesce(F.sum(F.when(~F.col("_null") & (F.col("_variants") > 1), F.col("_rows"))),
+                   F.lit(0)).alias("case_variant_keys"))
+    return totals.select(F.col("total_rows").cast("bigint"), F.col("null_keys").cast("bigint"),
+                         F.col("duplicate_keys").cast("bigint"),
+                         F.col("case_variant_keys").cast("bigint"),
+                         ((F.col("null_keys") == 0) & (F.col("duplicate_keys") == 0)).alias("ok"))
 
 
 def copy_progress(ledger: DataFrame, source_rows: int | None) -> DataFrame:
@@ -171,13 +174,17 @@ def copy_progress(ledger: DataFrame, source_rows: int | None) -> DataFrame:
 def reconcile_counts(target_rows: DataFrame, ledger: DataFrame, estimate: DataFrame | None = None) -> DataFrame:
     """One row comparing the target's row count with the checkpoint total;
     the source estimate is shown but not compared."""
-    t = target_rows.agg(F.count(F.lit(1)).alias("target_rows"))
-    last = ledger.agg(F.max_by("total_rows", "batch_no").alias("ledger_total"))
-    out = t.crossJoin(last)
+    # The inputs meet in one aggregate; ``_src`` tells their rows apart.
+    parts = [target_rows.select(F.lit(0).alias("_src")),
+             ledger.select(F.lit(1).alias("_src"), "total_rows", "batch_no")]
     if estimate is not None:
-        out = out.crossJoin(estimate.agg(F.sum("row_count").alias("source_estimate")))
-    else:
-        out = out.withColumn("source_estimate", F.lit(None).cast("bigint"))
+        parts.append(estimate.select(F.lit(2).alias("_src"), "row_count"))
+    src = F.col("_src")
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).agg(
+        F.count_if(src == 0).alias("target_rows"),
+        F.max_by(F.when(src == 1, F.col("total_rows")), F.when(src == 1, F.col("batch_no"))).alias("ledger_total"),
+        (F.sum(F.when(src == 2, F.col("row_count"))) if estimate is not None
+         else F.lit(None).cast("bigint")).alias("source_estimate"))
     return out.withColumn("ok", F.coalesce(F.col("target_rows") == F.col("ledger_total"),
                                            F.col("target_rows") == 0))
 

@@ -75,3 +75,13 @@ def test_stop_and_resume_gives_exact_copy(spark, scratch_dir):
     assert batches[-1].total_rows == 2000
     progress = ops.copy_progress(spark.read.parquet(ledger), 2000).orderBy("batch_no").collect()
     assert str(progress[-1].percent_done) == "100.00"
+
+
+def test_key_check_counts_nulls_repeats_and_case_variants(spark):
+    rows = [("a", "I", 1, None), ("A", "I", 1, None), ("A", "I", 1, "again"), (None, "I", 1, None),
+            (None, "I", 1, None), ("b", None, 2, None), ("c", "o", 3, None), ("C", "O", 3, None),
+            ("d", "I", 4, None)]
+    check = ops.copy_key_check(spark.createDataFrame(rows, SCHEMA)).first()
+    # 9 rows; 3 with a null key part; repeats: ("A","I",1) once and (None,"I",1) once;
+    # case variants: the a/A group (3 rows) and the c/C group (2 rows).
+    assert tuple(check) == (9, 3, 2, 5, False)
