@@ -54,7 +54,8 @@ def latest_as_of(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     shuffle; each distinct (keys, left time) takes the greater of the latest
     row of its own bucket at or before it (an equi-join on the bucket) and
     the running maximum of earlier buckets' summaries (a window over one row
-    per bucket).  The result joins ``left`` once on (keys, time).
+    per bucket, joined back on the bucket).  The result joins ``left`` once
+    on (keys, time).
     """
     def bucket(c: str) -> Column:
         return F.floor(F.unix_seconds(F.col(c)) / F.lit(bucket_seconds)).cast("long")
@@ -68,14 +69,16 @@ def latest_as_of(left: DataFrame, right: DataFrame, keys: list[str], left_time:
               .groupBy(*[F.col(f"t_.{c}").alias(c) for c in [*keys, "_lt", "_b"]])
               .agg(F.max("r_._s").alias("_in")))
     summaries = r.groupBy(*keys, "_b").agg(F.max("_s").alias("_s")).withColumn("_kind", F.lit(1))
-    # Left times sort before the summary of their own bucket, so the frame
-    # ending at a left time covers strictly earlier buckets only.
+    # One row per bucket holding left times; it sorts before the summary of
+    # its own bucket, so the frame ending at it covers earlier buckets only.
     before = Window.partitionBy(*keys).orderBy("_b", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    found = (inside.withColumn("_kind", F.lit(0))
-             .unionByName(summaries, allowMissingColumns=True)
-             .withColumn("_before", F.max("_s").over(before))
-             .filter(F.col("_kind") == 0)
+    carried = (times.select(*keys, "_b").distinct().withColumn("_kind", F.lit(0))
+               .unionByName(summaries, allowMissingColumns=True)
+               .withColumn("_before", F.max("_s").over(before))
+               .filter(F.col("_kind") == 0)
+               .select(*keys, "_b", "_before"))
+    found = (inside.join(carried, [*keys, "_b"])
              .select(*keys, F.col("_lt").alias(left_time),
                      F.greatest("_in", "_before")["v"].alias(name)))
     return left.join(found, [*keys, left_time], "left").select(*left.columns, name)

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.frames import latest_as_of
 from fleetlens.functions.numeric import scaled
 from fleetlens.functions.text import has_text, trim_ws
 
@@ -112,43 +113,20 @@ def states_as_of(probes: DataFrame, states: DataFrame, bucket_seconds: int = 360
 
     Output: (server_key, snapshot_at, database_id, _s) where ``_s`` is the
     state row; the latest is the greatest ``_s``, which leads with
-    ``observed_at``.  No range join and no per-database sort of all rows:
-    state rows are reduced to their greatest per (database, time bucket), an
-    aggregate combined in each task before the shuffle; a probe takes the
-    greater of the best row of its own bucket at or before it (an equi-join
-    on the bucket) and the running maximum of the earlier buckets' summaries.
-    A database holding a large share of the snapshots is therefore spread
-    over its buckets.
+    ``observed_at``.  Every database known on a server gets one marker per
+    probe time of that server (the result has that grain), and
+    ``latest_as_of`` finds its state without a range join or a sort of one
+    database's snapshots in one task.
     """
-    def bucket(c):
-        return F.floor(F.unix_seconds(F.col(c)) / F.lit(bucket_seconds)).cast("long")
-
-    db = ["server_key", "database_id"]
     rows = states.select(
-        server_key(F.col("source_server")).alias("server_key"), "database_id",
-        F.col("observed_at").alias("_t"), bucket("observed_at").alias("_b"),
+        server_key(F.col("source_server")).alias("server_key"), "database_id", "observed_at",
         F.struct("observed_at", "name", "volume_mount_point", "volume_available_bytes",
                  "is_cdc_enabled", "is_published", "is_distributor").alias("_s"))
     times = probes.select(server_key(F.col("roster_name")).alias("server_key"),
                           "snapshot_at").distinct()
-    markers = (rows.select(*db).distinct().join(times, "server_key")
-               .select(*db, F.col("snapshot_at").alias("_t"), bucket("snapshot_at").alias("_b")))
-    m, r = markers.alias("m"), rows.alias("r")
-    inside = (m.join(r, [F.col(f"m.{c}") == F.col(f"r.{c}") for c in [*db, "_b"]]
-                     + [F.col("r._t") <= F.col("m._t")], "left")
-              .groupBy(*[F.col(f"m.{c}").alias(c) for c in [*db, "_t", "_b"]])
-              .agg(F.max("r._s").alias("_in")))
-    summaries = rows.groupBy(*db, "_b").agg(F.max("_s").alias("_s")).withColumn("_kind", F.lit(1))
-    # Markers sort before the summary of their own bucket, so the frame
-    # ending at a marker covers strictly earlier buckets only.
-    before = Window.partitionBy(*db).orderBy("_b", "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    carried = (inside.withColumn("_kind", F.lit(0))
-               .unionByName(summaries, allowMissingColumns=True)
-               .withColumn("_before", F.max("_s").over(before))
-               .filter(F.col("_kind") == 0))
-    return (carried.select(*db, F.col("_t").alias("snapshot_at"),
-                           F.greatest("_in", "_before").alias("_s"))
+    markers = rows.select("server_key", "database_id").distinct().join(times, "server_key")
+    return (latest_as_of(markers, rows, ["server_key", "database_id"], "snapshot_at", "observed_at",
+                         F.col("_s"), "_s", bucket_seconds)
             .filter(F.col("_s").isNotNull())
             .select("server_key", "snapshot_at", "database_id", "_s"))
 
