@@ -41,7 +41,9 @@ def clean_file_name(c: Column) -> Column:
     and 'untitled' for a blank result."""
     s = F.regexp_replace(c, _INVALID_FILE_CHARS, "_")
     s = F.regexp_replace(s, r"(?U)\s+", " ")
-    s = trim_ws(s)
+    # Every white-space run is now one space and control characters are
+    # gone, so a plain trim of spaces finishes the job.
+    s = F.trim(s)
     return F.when(s.isNull() | (F.length(s) == 0), F.lit("untitled")).otherwise(s)
 
 

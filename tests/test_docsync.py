@@ -130,3 +130,11 @@ def test_fetched_ancestors_shapes(spark):
                                     "space_key string, id string, ancestors_json string, ok boolean")
     got = {r.id: r.ancestors[0].title for r in ops.resolve_ancestors(pages, fetched).collect()}
     assert got == {"1": "new", "2": "env", "3": "old"}
+
+
+def test_compaction_of_unicode_blanks_and_control_characters(spark):
+    rows = [(" 　Plan  B ",), ("\x01a\x1fb",), ("  ",), (" x\t\ny ",)]
+    df = spark.createDataFrame(rows, "t string")
+    got = [r[0] for r in df.select(compact_name(F.col("t"), 60)).collect()]
+    # Tab and newline are control characters, so they become "_" rather than blanks.
+    assert got == ["Plan B", "_a_b", "untitled", "x__y"]
