@@ -28,6 +28,8 @@ from fleetlens.llm.words import blocks, gram_hashes, split_words
 
 ANCHOR_WORDS = 8
 LARGEST_SHARD = 20_000
+# Of each word's hash; two words of one shard are taken for equal with odds of 2 ** -48.
+WORD_BYTES = 6
 ADDED = ("n_words", "n_removed", "kept_text")
 
 
@@ -35,17 +37,17 @@ class PassageAutomaton:
     """Suffix automaton of several word sequences with occurrence counts."""
 
     def __init__(self):
-        self.next: list[dict[int, int]] = [{}]
+        self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length, self.count = [-1], [0], [0]
 
-    def _state(self, length: int, edges: dict[int, int], link: int) -> int:
+    def _state(self, length: int, edges: dict[bytes, int], link: int) -> int:
         self.next.append(edges)
         self.length.append(length)
         self.link.append(link)
         self.count.append(0)
         return len(self.next) - 1
 
-    def _split(self, p: int, word: int, q: int) -> int:
+    def _split(self, p: int, word: bytes, q: int) -> int:
         """The state for words of ``p`` plus ``word`` alone, cut off from ``q``."""
         if self.length[q] == self.length[p] + 1:
             return q
@@ -56,7 +58,7 @@ class PassageAutomaton:
             p = self.link[p]
         return short
 
-    def add(self, words: list[int], times: int = 1) -> None:
+    def add(self, words: list[bytes], times: int = 1) -> None:
         last = 0
         for word in words:
             known = self.next[last].get(word)
@@ -77,7 +79,7 @@ class PassageAutomaton:
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
             self.count[self.link[state]] += self.count[state]
 
-    def repeated(self, words: list[int], window: int) -> list[bool]:
+    def repeated(self, words: list[bytes], window: int) -> list[bool]:
         """For each window of an added sequence: does it occur more than once?"""
         state, matched, out = 0, 0, []
         for word in words:
@@ -117,11 +119,16 @@ def _anchored(texts: list[str], window: int) -> tuple[np.ndarray, ...]:
     return key[edge].view(np.int64), owner[edge], words, inside[edge], inside[last], stays[last] > stays[edge]
 
 
-def repeated_spans(texts: DataFrame, window: int, largest_shard: int) -> DataFrame:
-    """Runs of repeated windows in ``texts`` (columns ``k1``, ``k2``, ``text``).
+def repeated_spans(docs: DataFrame, text_col: str, window: int, largest_shard: int) -> DataFrame:
+    """Runs of repeated windows in ``docs``, whose rows ``_k1`` and ``_k2`` identify.
 
     Returns ``k1``, ``k2`` and the half-open word range ``begin``, ``end``.
+    All columns of ``docs`` go through the join with the anchors, so that the
+    later join with the spans can use the same shuffled rows.
     """
+    texts = docs.select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             every = batch["text"].tolist()
@@ -133,7 +140,16 @@ def repeated_spans(texts: DataFrame, window: int, largest_shard: int) -> DataFra
     shared = found.groupBy("anchor").agg(F.sum("times").alias("size")).filter("size > 1")
     wanted = (found.join(shared, "anchor").groupBy("k1", "k2")
               .agg(F.collect_set(F.struct("anchor", (F.col("size") > largest_shard).alias("large"))).alias("anchors"))
-              .select("k1", "k2", F.col("anchors.anchor").alias("anchors"), F.col("anchors.large").alias("large")))
+              .select(F.col("k1").alias("_k1"), F.col("k2").alias("_k2"), F.col("anchors.anchor").alias("_anchors"),
+                      F.col("anchors.large").alias("_large")))
+    used = ["_k1", "_k2", text_col, "_anchors", "_large"]
+    passage = pa.schema([("k1", pa.int64()), ("k2", pa.int32()), ("anchor", pa.int64()), ("begin", pa.int64()),
+                         ("words", pa.binary())])
+
+    def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (b.select(used).to_pandas().set_axis(["k1", "k2", "text", "anchors", "large"], axis=1) for b in batches)
+        for found in passages(frames):
+            yield pa.RecordBatch.from_pandas(found, passage, preserve_index=False)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,9 +164,10 @@ def repeated_spans(texts: DataFrame, window: int, largest_shard: int) -> DataFra
                                        "large": np.concatenate(rows["large"].to_list()).astype(bool)})
                 runs = pd.DataFrame({"owner": owner, "key": key, "low": low, "high": high}).merge(shared, on=["owner", "key"])
                 few = runs[~runs["large"]]
+                short = words.hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
                 out = rows[["k1", "k2"]].iloc[few["owner"]].assign(
                     anchor=few["key"].to_numpy(), begin=(few["low"] - words.first[few["owner"]]).to_numpy(),
-                    words=[words.hashes[a:b + window].tobytes() for a, b in zip(few["low"], few["high"])])
+                    words=[short[a:b + window].tobytes() for a, b in zip(few["low"], few["high"])])
                 yield out
                 many = runs[runs["large"]]
                 if len(many):
@@ -169,7 +186,7 @@ def repeated_spans(texts: DataFrame, window: int, largest_shard: int) -> DataFra
                 for passage in held:
                     times[passage] = times.get(passage, 0) + 1
                 shard = PassageAutomaton()
-                sequences = {p: np.frombuffer(p, np.uint64).tolist() for p in times}
+                sequences = {p: np.frombuffer(p, f"V{WORD_BYTES}").tolist() for p in times}
                 for passage, words in sequences.items():
                     shard.add(words, times[passage])
                 shard.close()
@@ -179,8 +196,8 @@ def repeated_spans(texts: DataFrame, window: int, largest_shard: int) -> DataFra
             begin = group["begin"].to_numpy()[row]
             yield group[["k1", "k2"]].iloc[row].assign(begin=begin + a, end=begin + b)
 
-    around = texts.join(wanted, ["k1", "k2"]).mapInPandas(
-        passages, "k1 bigint, k2 int, anchor bigint, begin bigint, words binary")
+    around = docs.join(wanted, ["_k1", "_k2"]).mapInArrow(
+        read_passages, "k1 bigint, k2 int, anchor bigint, begin bigint, words binary")
     matched = gathered(around.filter("words is not null"), ["anchor"]).mapInPandas(
         match, "k1 bigint, k2 int, begin bigint, end bigint")
     single = around.filter("words is null").drop("words")
@@ -208,8 +225,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.drop(*ADDED).withColumns({"_k1": F.xxhash64(F.col(id_col), text), "_k2": F.hash(text, F.col(id_col))})
-    texts = keyed.select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), text.alias("text"))
-    spans = (repeated_spans(texts, window, largest_shard).groupBy("k1", "k2")
+    spans = (repeated_spans(keyed, text_col, window, largest_shard).groupBy("k1", "k2")
              .agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
              .select(F.col("k1").alias("_k1"), F.col("k2").alias("_k2"), F.col("spans.begin").alias("_begins"),
                      F.col("spans.end").alias("_ends")))
