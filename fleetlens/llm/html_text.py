@@ -62,7 +62,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
         if not name:
             continue
-        if name in INLINE and name not in VOID:
+        if name == "br":
+            held.append(" ")
+        if name in INLINE or name == "br":
             continue
         if done := block():
             yield done
@@ -126,7 +128,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Character references are decoded, white space inside a block becomes one
     blank, and blocks are joined by one blank in page order.  The text of an
-    article or main element is taken alone where there is one.  Null and empty
+    article or main element is taken alone and in full where there is one.  Null and empty
     pages give an empty text; pages without a readable host share one host.
     Rows stay as they are, further columns are left out.
     """
@@ -144,9 +146,9 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             texts = []
             for source, tokens in zip(batch["html"], batch["tokens"]):
                 known = set() if tokens is None else set(tokens.tolist())
-                slots = [(main, text) for path, outside, main, text in text_blocks(source)
-                         if not outside and (not known or _token(path, text) not in known)]
-                chosen = [text for main, text in slots if main] or [text for _, text in slots]
+                slots = [(main, path, text) for path, outside, main, text in text_blocks(source) if not outside]
+                chosen = ([text for main, _, text in slots if main]
+                          or [text for _, path, text in slots if not known or _token(path, text) not in known])
                 texts.append(" ".join(chosen))
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
