@@ -58,18 +58,6 @@ def events_in_window(raw: DataFrame, start=None, end=None) -> DataFrame:
     return raw.filter(cond)
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Spread rows over every core before the CPU-heavy parse when the scan
-    yields fewer partitions than cores (a few large row groups).  Large
-    inputs already arrive in many splits and are left as they are."""
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Adds ``_ev`` (the parsed payload) and ``_ok`` (well-formed).
 
@@ -78,7 +66,7 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     every later filter that the optimizer pushes below it.
     """
     ev = F.explode(F.array(parse_event(F.col("event_data"))))
-    return (spread_for_parsing(raw).select("*", ev.alias("_ev"))
+    return (raw.select("*", ev.alias("_ev"))
             .withColumn("_ok", is_well_formed(F.col("event_data"), F.col("_ev"))))
 
 
@@ -144,8 +132,8 @@ def audit_timeline(raw: DataFrame, start=None, end=None) -> DataFrame:
         .orderBy(F.col("event_time_utc").desc_nulls_last()))
 
 
-def distinct_raw_events(raw: DataFrame) -> DataFrame:
-    """Parsed, well-formed events with exact repeated input rows removed.
+def distinct_logins(raw: DataFrame) -> DataFrame:
+    """Parsed, well-formed ``login`` events with exact repeated input rows removed.
 
     Row identity is the four envelope columns plus a SHA-256 of the payload,
     so the de-duplicating shuffle carries a 32-byte digest instead of the
@@ -155,14 +143,14 @@ def distinct_raw_events(raw: DataFrame) -> DataFrame:
         "_key_payload", F.unhex(F.sha2(F.col("event_data"), 256)))
     shredded = shred_events(keyed.withColumn("_key_offset", F.col("file_offset"))
                             .withColumn("_key_ts", F.col("timestamp_utc")))
-    return shredded.dropDuplicates(
+    return shredded.filter(F.col("event_name") == "login").dropDuplicates(
         ["source_server", "file_name", "_key_offset", "_key_ts", "_key_payload"])
 
 
 def failed_logins_daily(raw: DataFrame) -> DataFrame:
     """Per server, principal and UTC day: login attempts, failures, unknown
     outcomes and distinct client addresses."""
-    logins = login_outcomes(distinct_raw_events(raw)).filter(F.col("event_name") == "login")
+    logins = login_outcomes(distinct_logins(raw))
     ok = F.col("is_success")
     return (logins.groupBy("source_server", "server_principal_name",
                            utc_day(F.col("event_time_utc")).alias("day"))
@@ -189,7 +177,7 @@ def distinct_principals_approx(raw: DataFrame, lg_config_k: int = 12) -> DataFra
 def top_login_clients(raw: DataFrame, top_n: int = 10) -> DataFrame:
     """Per server, the ``top_n`` client applications with the most logins."""
     from pyspark.sql import Window
-    counts = (distinct_raw_events(raw).filter(F.col("event_name") == "login")
+    counts = (distinct_logins(raw)
               .groupBy("source_server", "client_app_name")
               .agg(F.count(F.lit(1)).alias("logins")))
     w = Window.partitionBy("source_server").orderBy(
@@ -231,6 +219,6 @@ def active_event_files(sessions: DataFrame, targets: DataFrame, session_name: st
 def scan_active_events(raw: DataFrame, sessions: DataFrame, targets: DataFrame,
                        session_name: str = "login_audit") -> DataFrame:
     """Rows of the current file of the named session only (one file per
-    server, so the list is broadcast)."""
-    files = F.broadcast(active_event_files(sessions, targets, session_name))
+    server)."""
+    files = active_event_files(sessions, targets, session_name)
     return raw.join(files, ["source_server", "file_name"], "left_semi")

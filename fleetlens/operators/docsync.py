@@ -239,16 +239,15 @@ ATTACHMENT_NAME_LIMIT = 80
 
 def attachment_rollup(exported: DataFrame, attachments: DataFrame) -> DataFrame:
     """Per exported page: its attachment folder, and count and bytes of the
-    attachments saved.  Items without a link are skipped; the first item
-    with a given compacted name wins; no saved item gives a null folder."""
+    attachments saved.  Items without a link or content are skipped; the first
+    saved item with a given compacted name wins; no saved item gives a null folder."""
     from fleetlens.functions.text import compact_name
-    a = (attachments.filter(has_text(F.col("download_link")))
+    a = (attachments.filter(has_text(F.col("download_link")) & F.col("content").isNotNull())
          .withColumn("_name", compact_name(F.col("title"), ATTACHMENT_NAME_LIMIT))
          .groupBy("space_key", F.col("page_id").alias("id"), "_name")
-         .agg(F.min_by("content", "position").alias("_content")))
+         .agg(F.min_by(F.octet_length("content"), "position").alias("_bytes")))
     per_page = a.groupBy("space_key", "id").agg(
-        F.count_if(F.col("_content").isNotNull()).alias("attachment_count"),
-        F.coalesce(F.sum(F.octet_length("_content")), F.lit(0)).cast("bigint").alias("attachment_bytes"))
+        F.count(F.lit(1)).alias("attachment_count"), F.sum("_bytes").cast("bigint").alias("attachment_bytes"))
     base = F.regexp_replace(F.col("output_path"), r"\.doc$", "")
     return (exported.select("space_key", "id", "output_path").join(per_page, ["space_key", "id"], "left")
             .select("space_key", "id",

@@ -321,11 +321,11 @@ CDC_JOB_TYPES = {"capture": "Capture", "cleanup": "Cleanup"}
 
 
 def hadr_servers(probes: DataFrame) -> DataFrame:
-    """(source_server) of servers whose latest answering probe has HADR on."""
+    """(server_key) of servers whose latest answering probe has HADR on."""
     latest = (probes.filter(answered(probes))
-              .groupBy(trim_ws(F.col("roster_name")).alias("source_server"))
+              .groupBy(server_key(trim_ws(F.col("roster_name"))).alias("server_key"))
               .agg(F.max_by("is_hadr_enabled", "snapshot_at").alias("_hadr")))
-    return latest.filter(F.col("_hadr") == 1).select(server_key(F.col("source_server")).alias("server_key"))
+    return latest.filter(F.col("_hadr") == 1).select("server_key")
 
 
 def _on_hadr(df: DataFrame, hadr: DataFrame) -> DataFrame:

@@ -62,10 +62,10 @@ def nth_key(df: DataFrame, keys: list[str], cursor=None, n: int = 1) -> DataFram
             .offset(n - 1).limit(1))
 
 
-def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
-    """Keys with their exact global rank (from 1) in key order.
+def ranked_rows(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` with each row's exact global ``rank`` (from 1) in key order.
 
-    Keys are range partitioned and sorted within partitions; the frame is
+    Rows are range partitioned and sorted within partitions; the frame is
     checkpointed to the shared checkpoint folder so that the sampled range
     bounds are fixed before partition sizes are counted.  Partition
     offsets form a table of one row per partition, which is broadcast.
@@ -73,8 +73,7 @@ def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = Non
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (df.select(*keys)
-             .repartitionByRange(n, *keys)
+    local = (df.repartitionByRange(n, *keys)
              .sortWithinPartitions(*keys)
              .withColumn("_part", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id()
@@ -86,32 +85,29 @@ def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = Non
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
-            .select(*keys, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1)
+            .select(*df.columns, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1)
                     .alias("rank")))
 
 
+def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Keys with their exact global rank (from 1) in key order."""
+    return ranked_rows(df.select(*keys), keys, num_partitions)
+
+
 def ranked_within(df: DataFrame, group: list[str], order: list[str],
-                   num_partitions: int | None = None,
-                   max_group_rows: int = 1_000_000) -> DataFrame:
-    """``df`` with ``rank``: from 1 within each group in ``order``.
-
-    ``group + order`` must be unique and non-null.  One aggregate first finds the largest
-    group.  When it holds at most ``max_group_rows`` rows, a window per group
-    numbers the rows (one task per group is then cheap).  Beyond that, the
-    global rank of ``ranked_keys`` minus the group's smallest global rank (an
-    aggregate, combined per task before the shuffle) gives the rank in the
-    group, so even a group holding a large share of the rows is spread over
-    every range partition.
+                  num_partitions: int | None = None) -> DataFrame:
+    """``df`` with ``rank``: from 1 within each group in ``order``, nulls first.
+
+    The whole row carries its global rank, less the smallest one of its group
+    (an aggregate, combined per task before the shuffle).  No row is joined
+    back, so null keys keep their rows, and a group that holds a large share
+    of the rows is spread over every range partition.
     """
-    keys = [*group, *order]
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w).cast("long"))
-    r = ranked_keys(df, keys, num_partitions)
-    first = r.groupBy(*group).agg(F.min("rank").alias("_first"))
-    ranks = r.join(first, group).select(*keys, (F.col("rank") - F.col("_first") + 1).alias("rank"))
-    return df.join(ranks, keys)
+    rows = ranked_rows(df, [*group, *order], num_partitions)
+    first = (rows.groupBy(*group).agg(F.min("rank").alias("_first"))
+             .withColumnsRenamed({g: f"_g_{g}" for g in group}))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group])
+    return rows.join(first, same).select(*df.columns, (F.col("rank") - F.col("_first") + 1).alias("rank"))
 
 
 def scan_table(df: DataFrame, columns: list[str]) -> DataFrame:

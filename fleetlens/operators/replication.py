@@ -114,11 +114,10 @@ def distributor_subscriptions(agents: DataFrame, subscriptions: DataFrame, serve
 
 
 def schedule_frequency(freq_type: Column, subday_type: Column, subday_interval: Column) -> Column:
-    """Readable schedule: a named frequency, else 'Every <n> <unit>' for a
-    sub-day schedule, else 'Unknown'."""
+    """Readable schedule: a named frequency, else 'Every <n> <unit>' (without
+    the unit for other sub-day types), else 'Unknown' without an interval."""
     unit = decode(subday_type, SUBDAY_UNITS, otherwise=None)
-    every = F.when(subday_interval.isNotNull() & unit.isNotNull(),
-                   F.concat(F.lit("Every "), subday_interval.cast("string"), F.lit(" "), unit))
+    every = F.concat(F.lit("Every "), subday_interval.cast("string"), F.coalesce(F.concat(F.lit(" "), unit), F.lit("")))
     return F.coalesce(decode(freq_type, FREQUENCY_TYPES, otherwise=None), every, F.lit("Unknown"))
 
 

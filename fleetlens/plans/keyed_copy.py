@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import keyed_copy as ops
 from fleetlens.operators.keyed_copy import COPY_KEYS
 from fleetlens.session import checkpoint_root
-from fleetlens.sources.storage import has_parquet_files, list_dirs, make_dirs, path_exists
+from fleetlens.sources.storage import has_entries, has_parquet_files, list_dirs, make_dirs, path_exists
 from fleetlens.sources.tables import COLLECTED_TABLES, read_table
 
 
@@ -114,10 +114,12 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
         raise CopyRefused(f"source keys are not usable: {check.asDict()}")
 
     ledger = read_ledger(spark, ledger_path)
-    written_waves = [d for d in list_dirs(spark, target_path) if d.startswith(WAVE_PREFIX)]
+    begun = f"{ledger_path}/_begun"
     if ledger is None:
-        if preset.preflight and written_waves:
+        if preset.preflight and has_entries(spark, target_path) and not path_exists(spark, begun):
             raise CopyRefused("target is not empty and has no checkpoint")
+        # An unfinished first wave is told from foreign data by this mark.
+        make_dirs(spark, begun)
         cursor, next_batch, total = None, 1, 0
     else:
         last = ledger.orderBy(F.col("batch_no").desc()).first()
@@ -127,12 +129,15 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
     if rows_per_wave is None:
         rows_per_wave = max(5_000_000, spark.sparkContext.defaultParallelism * ROWS_PER_TASK)
     batches_per_wave = max(1, rows_per_wave // preset.batch_size)
+    first_of_wave = (F.floor((F.col("batch_no") - next_batch) / batches_per_wave) * batches_per_wave + next_batch)
+    if log_usage is not None:
+        # Every checked batch begins a wave, so the log is looked at before it.
+        first_of_wave = F.greatest(F.lit(next_batch), F.floor(F.col("batch_no") / preset.check_every) * preset.check_every)
     remaining = ops.keyset_after(source, keys, cursor)
     batches = ops.assign_batches(remaining, keys, preset.batch_size, next_batch)
     summary = (batches.groupBy("batch_no")
                .agg(F.count(F.lit(1)).alias("batch_rows"), F.max(F.struct(*keys)).alias("last_key"))
-               .withColumn("wave", F.floor((F.col("batch_no") - next_batch) / batches_per_wave)
-                           * batches_per_wave + next_batch)
+               .withColumn("wave", first_of_wave)
                .checkpoint(eager=True))
     waves = (summary.groupBy("wave")
              .agg(F.max("last_key").alias("hi"), F.sum("batch_rows").alias("rows"),

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_run_state(manifest: DataFrame, summary: DataFrame, root: str, run_id: str,
-                    chunks: int = 16) -> str:
+DOCUMENT_SCHEMA = "path string, format string, content binary, full_run boolean, space_key string, run_id string"
+
+
+def write_run_state(manifest: DataFrame, summary: DataFrame, root: str, run_id: str) -> str:
     """Store the next manifest and the run summary as JSON in a new run
-    folder; the manifest is spread over ``chunks`` files by id hash so that
-    no single record or file grows with the space.  Returns the folder."""
+    folder, one line per entry.  ``position`` orders the entries, as the next
+    run's manifest reader expects.  Returns the folder."""
     folder = f"{root.rstrip('/')}/run={run_id}"
-    (manifest.repartition(chunks, F.xxhash64("space_key", "id"))
+    (manifest.withColumn("position", F.monotonically_increasing_id())
      .write.mode("errorifexists").json(f"{folder}/manifest"))
     summary.coalesce(1).write.mode("errorifexists").json(f"{folder}/summary")
     return folder
@@ -39,7 +41,8 @@ def write_documents(docs: DataFrame, root: str, run_id: str, mode: str = "Increm
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """Current documents: per path the latest run; runs of a space older
     than its latest Full run are ignored."""
-    df = spark.read.parquet(root)
+    # Space keys are text: 007 must not be read back as a number.
+    df = spark.read.schema(DOCUMENT_SCHEMA).parquet(root)
     last_full = (df.filter("full_run").groupBy("space_key").agg(F.max("run_id").alias("_full")))
     live = (df.join(last_full, "space_key", "left")
             .filter(F.col("_full").isNull() | (F.col("run_id") >= F.col("_full"))))

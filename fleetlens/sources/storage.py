@@ -41,3 +41,9 @@ def has_parquet_files(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds any file or folder that readers would see."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

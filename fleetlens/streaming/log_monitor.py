@@ -1,159 +1,67 @@
-"""Continuous log monitor with per-database state.
+"""Continuous log monitor.
 
-Counter rows stream in (one per sample and counter, possibly out of time
-order and with a sample's two counters in different micro-batches).  Per
-database, the state keeps the samples of the last ``lateness_sec`` seconds
-(pending) and one compacted *base* sample before them.  Each micro-batch
-merges its rows into the pending samples, recomputes the pending samples
-from the base in time order, and emits the rows from the earliest changed
-sample onward.  Samples older than the lateness bound become final and are
-folded into the base, so state stays bounded.
+Counter rows stream in, one per sample and counter, in any order and however
+late.  Each micro-batch stores its rows, finds the earliest changed sample of
+every database it touches, and recomputes that database from there with the
+batch operators.  The result is therefore the batch result at any time, with
+no limit on lateness, and no database is held by one task.
 
-Emitted rows go to Parquet in one folder per micro-batch (rewritten if a
-batch is replayed); the current value of a sample is its row from the
-latest batch.  Samples older than the base when they arrive are too late
-to place and are dropped.
+Both the stored samples and the computed rows go to Parquet in one folder per
+micro-batch, rewritten if a batch is replayed; the current value of a sample
+is its row from the latest batch.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from fleetlens.operators.capacity import SIZE_COUNTER, USED_COUNTER, attach_reuse_wait
-
-STATE_SCHEMA = ("has_base boolean, base_ts long, base_size long, base_used long, "
-                "base_used_c long, max_ts long, "
-                "p_ts array<long>, p_size array<long>, p_used array<long>")
-OUTPUT_SCHEMA = ("source_server string, database_name string, ts_micros long, "
-                 "size_mb decimal(18,2), used_mb decimal(18,2), pct_used decimal(5,2), "
-                 "delta_mb decimal(18,2), rate_mb_min decimal(18,2)")
-_CENT = Decimal("0.01")
-
-# Ship this module's state function by value so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _mb_cents(kb):
-    """KB to MB in integer hundredths, half up."""
-    return None if kb is None else (int(kb) * 100 + 512) // 1024
-
 
-def _cents(c):
-    return None if c is None else (Decimal(c) / 100).quantize(_CENT)
+from fleetlens.operators.capacity import DB, SIZE_COUNTER, USED_COUNTER, capacity_monitor
 
+MONITOR_COLUMNS = [*DB, "sample_ts", "size_mb", "used_mb", "pct_used", "delta_mb", "rate_mb_min",
+                   "log_reuse_wait_desc", "is_alert"]
 
-def _pct(used_c, size_c):
-    if size_c is None or size_c <= 0:
-        return Decimal("0.00")
-    if used_c is None:
-        return None
-    q = (Decimal(used_c) * 100 / Decimal(size_c)).quantize(_CENT, rounding=ROUND_HALF_UP)
-    return q
 
+def affected_samples(stored: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored counter rows that the changed samples' successors depend on.
 
-def _monitor_state_fn(interval_sec: float, lateness_micros: int):
-    interval = Decimal(str(interval_sec))
-
-    def step(key, batches, state):
-        server, database = key
-        if state.exists:
-            (has_base, base_ts, base_size, base_used, base_used_c, max_ts,
-             p_ts, p_size, p_used) = state.get
-        else:
-            has_base, base_ts, base_size, base_used, base_used_c, max_ts = False, None, None, None, None, None
-            p_ts, p_size, p_used = [], [], []
-        pending = {t: [s, u] for t, s, u in zip(p_ts or [], p_size or [], p_used or [])}
-        changed = None
-        for pdf in batches:
-            for t, s, u in zip(pdf["ts_micros"], pdf["size_kb"], pdf["used_kb"]):
-                t = int(t)
-                if has_base and t <= base_ts:
-                    continue
-                s = None if pd.isna(s) else int(s)
-                u = None if pd.isna(u) else int(u)
-                cur = pending.setdefault(t, [None, None])
-                if s is not None:
-                    cur[0] = s
-                if u is not None:
-                    cur[1] = u
-                changed = t if changed is None else min(changed, t)
-                max_ts = t if max_ts is None else max(max_ts, t)
-
-        rows = []
-        size, used = (base_size, base_used) if has_base else (None, None)
-        prev_c = base_used_c if has_base else 0
-        for t in sorted(pending):
-            s, u = pending[t]
-            size = s if s is not None else size
-            used = u if u is not None else used
-            size_c, used_c = _mb_cents(size), _mb_cents(used)
-            delta_c = None if used_c is None or prev_c is None else used_c - prev_c
-            if changed is not None and t >= changed:
-                rate = None if delta_c is None else (
-                    Decimal(delta_c) / 100 * 60 / interval).quantize(_CENT, rounding=ROUND_HALF_UP)
-                rows.append((server, database, t, _cents(size_c), _cents(used_c),
-                             _pct(used_c, size_c), _cents(delta_c), rate))
-            prev_c = used_c
-            pending[t] = [s, u, size, used, used_c]
-
-        # Fold samples past the lateness bound into the base.
-        horizon = (max_ts or 0) - lateness_micros
-        for t in sorted(pending):
-            if t > horizon:
-                break
-            _, _, size_t, used_t, used_c_t = pending.pop(t)
-            has_base, base_ts, base_size, base_used, base_used_c = True, t, size_t, used_t, used_c_t
-        keep = sorted(pending)
-        state.update((has_base, base_ts, base_size, base_used, base_used_c, max_ts,
-                      keep, [pending[t][0] for t in keep], [pending[t][1] for t in keep]))
-        if rows:
-            yield pd.DataFrame(rows, columns=["source_server", "database_name", "ts_micros",
-                                              "size_mb", "used_mb", "pct_used", "delta_mb",
-                                              "rate_mb_min"])
-    return step
-
-
-def monitor_updates(counter_stream: DataFrame, interval_sec: float = 30,
-                    lateness_sec: int = 2 * 86400) -> DataFrame:
-    """Stream of (re)computed sample rows, keyed by database and time."""
-    name = F.rtrim(F.col("counter_name"))
-    value = F.col("cntr_value")
-    rows = (counter_stream.filter(name.isin(SIZE_COUNTER, USED_COUNTER))
-            .select("source_server", F.rtrim("instance_name").alias("database_name"),
-                    F.unix_micros("sample_ts").alias("ts_micros"),
-                    F.when(name == SIZE_COUNTER, value).alias("size_kb"),
-                    F.when(name == USED_COUNTER, value).alias("used_kb")))
-    return rows.groupBy("source_server", "database_name").applyInPandasWithState(
-        _monitor_state_fn(interval_sec, lateness_sec * 1_000_000),
-        OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    ``changed`` are counter rows that just arrived.  A sample depends on the
+    last size and the last used value before it, so each database is read from
+    the earlier of these two.  Also returns the first changed time (``since``)
+    per database.
+    """
+    name, database = F.rtrim("counter_name"), F.rtrim("instance_name").alias("database_name")
+    since = (changed.filter(name.isin(SIZE_COUNTER, USED_COUNTER))
+             .groupBy("source_server", database).agg(F.min("sample_ts").alias("since")))
+    rows = stored.withColumn("database_name", database).join(since, DB)
+    before = lambda counter: F.max(F.when((name == counter) & (F.col("sample_ts") < F.col("since")), F.col("sample_ts")))
+    first = (rows.groupBy(*DB).agg(before(SIZE_COUNTER).alias("_size"), before(USED_COUNTER).alias("_used"),
+                                   F.min("sample_ts").alias("_all"))
+             .select(*DB, F.when(F.col("_size").isNotNull() & F.col("_used").isNotNull(), F.least("_size", "_used"))
+                     .otherwise(F.col("_all")).alias("_from")))
+    needed = rows.join(first, DB).filter(F.col("sample_ts") >= F.col("_from"))
+    return needed.select(*stored.columns), since
 
 
 def run_log_monitor(counter_stream: DataFrame, states: DataFrame, output_path: str,
                     checkpoint_path: str, interval_sec: float = 30, threshold: float = 85.0,
-                    lateness_sec: int = 2 * 86400, available_now: bool = True):
-    """Start the monitor; each micro-batch attaches the reuse-wait reason
-    from the static database snapshots and the alert flag, then rewrites
-    its own batch folder."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        samples = batch.select("source_server", "database_name",
-                               F.timestamp_micros("ts_micros").alias("sample_ts"),
-                               "size_mb", "used_mb", "pct_used", "delta_mb", "rate_mb_min")
-        out = (attach_reuse_wait(samples, states)
-               .withColumn("is_alert", F.col("pct_used") > F.lit(threshold)))
-        out.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+                    available_now: bool = True):
+    """Start the monitor; ``states`` are the database snapshots that give the
+    reuse-wait reason."""
+    columns = counter_stream.columns
 
-    writer = (monitor_updates(counter_stream, interval_sec, lateness_sec).writeStream
-              .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-              .outputMode("update"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = f"{output_path}/samples/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        stored = spark.read.parquet(f"{output_path}/samples").filter(F.col("batch") <= batch_id).select(*columns)
+        needed, since = affected_samples(stored, spark.read.parquet(own))
+        (capacity_monitor(needed, states, interval_sec, threshold).join(since, DB)
+         .filter(F.col("sample_ts") >= F.col("since")).select(*MONITOR_COLUMNS)
+         .write.mode("overwrite").parquet(f"{output_path}/rows/batch={batch_id}"))
+
+    writer = (counter_stream.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -161,8 +69,7 @@ def run_log_monitor(counter_stream: DataFrame, states: DataFrame, output_path: s
 
 def read_monitor(spark: SparkSession, output_path: str) -> DataFrame:
     """Current monitor rows: each sample's row from the latest batch."""
-    df = spark.read.parquet(output_path)
-    w = Window.partitionBy("source_server", "database_name", "sample_ts").orderBy(F.col("batch").desc())
-    return (df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("source_server", "database_name", "sample_ts", "size_mb", "used_mb",
-                    "pct_used", "delta_mb", "rate_mb_min", "log_reuse_wait_desc", "is_alert"))
+    rows = spark.read.parquet(f"{output_path}/rows")
+    key = [*DB, "sample_ts"]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in MONITOR_COLUMNS if c not in key]), "batch").alias("_r"))
+    return latest.select(*key, "_r.*")

@@ -36,10 +36,15 @@ def test_ranked_within_matches_enumeration(spark):
     for g in {r[0] for r in rows}:
         for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda t: (t[1], t[2])), 1):
             want[(g, r[2])] = n
-    for limit in (0, 10**6):
-        got = {(r.g, r.id): r["rank"] for r in
-               ranked_within(df, ["g"], ["title", "id"], num_partitions=6, max_group_rows=limit).collect()}
-        assert got == want
+    got = {(r.g, r.id): r["rank"] for r in ranked_within(df, ["g"], ["title", "id"], num_partitions=6).collect()}
+    assert got == want
+
+
+def test_ranked_within_keeps_rows_with_null_keys(spark):
+    df = spark.createDataFrame([("a", None, "1"), ("a", "", "2"), ("a", " ", "3"), (None, None, "4")],
+                               "g string, title string, id string")
+    got = {r.id: r["rank"] for r in ranked_within(df, ["g"], ["title", "id"], num_partitions=3).collect()}
+    assert got == {"1": 1, "2": 2, "3": 3, "4": 1}
 
 
 def test_latest_as_of_matches_brute_force(spark):

@@ -60,7 +60,7 @@ def test_stop_and_resume_gives_exact_copy(spark, scratch_dir):
     make_dirs(spark, target)
     usage = iter([60.0, 10.0] + [0.0] * 100)
     total = job.resumable_copy(src, target, ledger, KEYS, preset, log_usage=lambda: next(usage),
-                               poll_sec=0, rows_per_wave=450, stop_after_waves=2)
+                               poll_sec=0, rows_per_wave=450, stop_after_waves=6)
     assert total == 900
     # A wave written but never ledgered (an interruption between the data and
     # the checkpoint) must be ignored and rewritten.
@@ -85,3 +85,22 @@ def test_key_check_counts_nulls_repeats_and_case_variants(spark):
     # 9 rows; 3 with a null key part; repeats: ("A","I",1) once and (None,"I",1) once;
     # case variants: the a/A group (3 rows) and the c/C group (2 rows).
     assert tuple(check) == (9, 3, 2, 5, False)
+
+
+def test_copy_stopped_before_its_first_ledger_row_can_restart(spark, scratch_dir):
+    rows = [(f"{i:04d}", "I", i, "v") for i in range(50)]
+    source = spark.createDataFrame(rows, "ticket string, io_type string, seq int, value string")
+    target, ledger = f"{scratch_dir}/target", f"{scratch_dir}/ledger"
+    make_dirs(spark, target)
+    job.resumable_copy(source, target, ledger)
+    lost = f"{scratch_dir}/ledger-lost"
+    make_dirs(spark, f"{lost}/_begun")  # what a stop between the data and the ledger leaves
+    job.resumable_copy(source, target, lost)
+    assert sorted(job.read_target(spark, target, lost).collect()) == sorted(source.collect())
+
+
+def test_copy_refuses_a_target_with_foreign_files(spark, scratch_dir):
+    source = spark.createDataFrame([("a", "I", 1, "v")], "ticket string, io_type string, seq int, value string")
+    source.write.parquet(f"{scratch_dir}/target")
+    with pytest.raises(job.CopyRefused):
+        job.resumable_copy(source, f"{scratch_dir}/target", f"{scratch_dir}/ledger")

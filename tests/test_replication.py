@@ -6,10 +6,10 @@ from fleetlens.operators import replication as ops
 
 
 def test_schedule_frequency(spark):
-    df = spark.createDataFrame([(4, 4, 5), (2, 4, 5), (None, None, None), (2, 4, None)],
+    df = spark.createDataFrame([(4, 4, 5), (2, 4, 5), (None, None, None), (2, 4, None), (2, 1, 7)],
                                "f int, st int, n int")
     got = [r[0] for r in df.select(ops.schedule_frequency(F.col("f"), F.col("st"), F.col("n"))).collect()]
-    assert got == ["Daily", "Every 5 minutes", "Unknown", "Unknown"]
+    assert got == ["Daily", "Every 5 minutes", "Unknown", "Unknown", "Every 7"]
 
 
 def test_topology_falls_back_when_schedule_is_for_another_subscriber(spark):

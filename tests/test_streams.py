@@ -1,5 +1,6 @@
 """Streams equal their batch forms across micro-batches and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -46,6 +47,26 @@ def test_log_monitor_stream_equals_batch_after_restart(spark, scratch_dir):
     assert diff_multisets(got, want) == ""
 
 
+def test_log_monitor_takes_samples_ten_days_late(spark, scratch_dir):
+    day = dt.datetime(2026, 10, 20)
+    names = {capacity.SIZE_COUNTER: 102400, capacity.USED_COUNTER: 51200}
+
+    def rows(minute, late=0):
+        at = day - dt.timedelta(days=late) + dt.timedelta(minutes=minute)
+        return [("S1", at, "o", name, "db1  ", value + minute) for name, value in names.items()]
+
+    schema = "source_server string, sample_ts timestamp, object_name string, counter_name string, instance_name string, cntr_value bigint"
+    landing, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    states = read_table(spark, data_dir("sf0.001"), "database_states")
+    parts = [rows(0) + rows(5000), rows(6000), rows(3, late=10) + rows(4)[:1]]
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/{number}")
+        counters = spark.read.schema(schema).parquet(f"{landing}/*")
+        log_monitor.run_log_monitor(_stream(spark, landing, counters.schema), states, out, ck).awaitTermination()
+    got = spark_rows(log_monitor.read_monitor(spark, out))
+    assert diff_multisets(got, spark_rows(capacity.capacity_monitor(counters, states))) == ""
+
+
 def test_copy_stream_picks_up_late_low_keys_once(spark, scratch_dir):
     src = read_table(spark, data_dir("sf0.001"), "copy_source")
     landing, target, ck = f"{scratch_dir}/in", f"{scratch_dir}/t", f"{scratch_dir}/ck"
