@@ -28,7 +28,7 @@ LEAST_Z = 3.0
 LARGEST_LEXICON = 20_000
 BACKGROUND = 0.05
 EULER = 0.5772156649
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _EDGES = re.compile(r"^\W+|\W+$")
 
 

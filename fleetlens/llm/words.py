@@ -14,7 +14,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 @dataclass
