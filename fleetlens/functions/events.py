@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_SCHEMA = (
-    "_name string, _timestamp string, "
-    "data array<struct<_name:string, value:string>>, "
-    "action array<struct<_name:string, value:string>>, "
+# Payloads are parsed inside an outer element, so that comments around the
+# event and a second root show up instead of ending the parse.
+_OUTER = "event-payload"
+PAYLOAD_SCHEMA = (
+    "event array<struct<_name:string, _timestamp:string, "
+    "data:array<struct<_name:string, value:string>>, "
+    "action:array<struct<_name:string, value:string>>>>, "
     "_corrupt_record string"
 )
 _XML_OPTIONS = {
@@ -23,23 +26,24 @@ _XML_OPTIONS = {
     # Values keep their blanks exactly as logged.
     "ignoreSurroundingSpaces": "false",
 }
-# The document must be an <event> element (optionally after an XML
-# declaration) and end with it: nothing may trail the closing tag.
-_EVENT_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<event[\s/>]"
-_EVENT_END = r"(</event>|/>)\s*$"
+_DECLARATION = r"^<\?xml\s[^>]*\?>"
+# Blanks, comments and processing instructions may surround the root element.
+_AROUND = r"\s*+(?:(?:<!--.*?-->|<\?.*?\?>)\s*+)*+"
+_EVENT_FIRST = rf"(?s)^{_AROUND}<event[\s/>]"
+_EVENT_LAST = rf"(?s)(?:</event\s*>|^{_AROUND}<event[^<]*/>){_AROUND}$"
 
 
-def parse_event(payload: Column) -> Column:
-    """Struct of the parsed payload (null for a null payload)."""
-    return F.from_xml(payload, EVENT_SCHEMA, _XML_OPTIONS)
+def parse_payload(payload: Column) -> Column:
+    """Struct of the parsed payload: its ``event`` elements, and the text if
+    it is not well-formed."""
+    body = F.regexp_replace(payload, _DECLARATION, "")
+    return F.from_xml(F.concat(F.lit(f"<{_OUTER}>"), body, F.lit(f"</{_OUTER}>")), PAYLOAD_SCHEMA, _XML_OPTIONS)
 
 
 def is_well_formed(payload: Column, parsed: Column) -> Column:
-    """True for a complete, well-formed ``<event>`` document."""
-    return (payload.isNotNull()
-            & parsed["_corrupt_record"].isNull()
-            & payload.rlike(_EVENT_ROOT)
-            & payload.rlike(_EVENT_END))
+    """True for a well-formed document whose one root is an ``<event>``."""
+    one_event = parsed["_corrupt_record"].isNull() & (F.size(parsed["event"]) == 1)
+    return F.coalesce(one_event & payload.rlike(_EVENT_FIRST) & payload.rlike(_EVENT_LAST), F.lit(False))
 
 
 def first_value(elements: Column, name: str) -> Column:

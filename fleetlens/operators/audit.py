@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.events import (bit_value, event_time_millis, first_value,
-                                        is_well_formed, parse_event, utc_day)
+                                        is_well_formed, parse_payload, utc_day)
 from fleetlens.functions.text import wildcard_regex
 
 RAW_COLUMNS = ["source_server", "file_name", "file_offset", "timestamp_utc", "event_data"]
@@ -65,9 +65,11 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     evaluated exactly once per row: a plain projection would be copied into
     every later filter that the optimizer pushes below it.
     """
-    ev = F.explode(F.array(parse_event(F.col("event_data"))))
-    return (raw.select("*", ev.alias("_ev"))
-            .withColumn("_ok", is_well_formed(F.col("event_data"), F.col("_ev"))))
+    payload = F.explode(F.array(parse_payload(F.col("event_data"))))
+    return (raw.select("*", payload.alias("_xml"))
+            .withColumns({"_ok": is_well_formed(F.col("event_data"), F.col("_xml")),
+                          "_ev": F.get("_xml.event", F.lit(0))})
+            .drop("_xml"))
 
 
 def parse_events(raw: DataFrame, on_error: str = "drop") -> DataFrame:

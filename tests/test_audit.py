@@ -51,6 +51,21 @@ def test_malformed_payloads(spark):
     assert tolerant_nulls == 2
 
 
+def test_one_event_root_is_required(spark):
+    # Payloads made up for the test, some of them deliberately malformed.
+    event = _event("login", "true")
+    good = [event, '<?xml version="1.0" encoding="utf-8"?>\n' + event, f"<!-- a -->{event}", f"{event}\n<!-- b --> ",
+            '<event name="login"/>', '<!-- c --><event name="a > b" />']
+    bad = [event + event, f"{event}text", f"text{event}", f"{event}</event>", f"{event}<other/>", f"<other/>{event}",
+           f"<other>{event}</other>", event[:-8], "<!-- <event/> -->", "", " "]
+    kept = ops.parse_events(_raw(spark, good + bad)).select("file_offset").collect()
+    assert sorted(r.file_offset for r in kept) == list(range(len(good)))
+    assert ops.parse_events(_raw(spark, good), on_error="fail").count() == len(good)
+    for payload in bad:
+        with pytest.raises(Exception, match="malformed"):
+            ops.parse_events(_raw(spark, [payload]), on_error="fail").collect()
+
+
 def test_success_flags(spark):
     payloads = [_event("login", v) for v in ("true", "0", "2", "yes", "", " True ", "-1", "FALSE")]
     payloads.append(_event("logout", "true"))
