@@ -154,34 +154,59 @@ def stale_outputs(current: DataFrame, merged: DataFrame, plan: DataFrame) -> Dat
             .select("space_key", "path", "_r.id", "_r.reason"))
 
 
-def next_manifest(plan: DataFrame, current: DataFrame, merged: DataFrame) -> DataFrame:
+def next_manifest(plan: DataFrame, current: DataFrame, merged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The new state: kept pages with their prior format and attachment
-    folder, exported pages as documents; spaces without listed pages keep
-    their prior state untouched."""
-    prior = current.select("space_key", "id", F.col("format").alias("_fmt"),
-                           F.col("attachments_path").alias("_att"))
-    listed = (plan.join(prior, ["space_key", "id"], "left")
-              .select("space_key", "id", "title", "version", "output_path", "folder",
-                      F.when(F.col("action") == "keep", F.col("_fmt")).otherwise(F.lit("doc")).alias("format"),
-                      F.when(F.col("action") == "keep", F.col("_att")).alias("attachments_path")))
+    folder, exported pages with those of their new export.  A page whose export
+    failed keeps its prior entry, if any, so the next run tries it again;
+    spaces without listed pages keep their prior state untouched."""
+    columns = ["title", "version", "output_path", "folder", "format", "attachments_path"]
+    prior = current.select("space_key", "id", F.struct(*columns).alias("_prior"))
+    done = outcomes.select("space_key", "id", "format", "attachments_path", "failure")
+    kept = F.col("action") == "keep"
+    entry = F.struct("title", "version", "output_path", "folder",
+                     F.when(kept, F.col("_prior.format")).otherwise(F.col("format")).alias("format"),
+                     F.when(kept, F.col("_prior.attachments_path")).otherwise(F.col("attachments_path"))
+                     .alias("attachments_path"))
+    listed = (plan.join(prior, ["space_key", "id"], "left").join(done, ["space_key", "id"], "left")
+              .withColumn("_entry", F.when(F.col("failure").isNull(), entry).otherwise(F.col("_prior")))
+              .filter(F.col("_entry").isNotNull())
+              .select("space_key", "id", *[F.col(f"_entry.{c}").alias(c) for c in columns]))
     untouched = (current.join(merged.select("space_key").distinct(), "space_key", "left_anti")
-                 .select("space_key", "id", "title", "version", "output_path", "folder", "format",
-                         "attachments_path"))
+                 .select("space_key", "id", *columns))
     return listed.unionByName(untouched)
 
 
-def export_summary(plan: DataFrame, stale: DataFrame, run_at, mode: str = "Incremental") -> DataFrame:
-    """Per space: pages listed, exported and unchanged counts, and outputs
-    retired, stamped with the run time and mode."""
+def export_summary(plan: DataFrame, outcomes: DataFrame, stale: DataFrame, run_at,
+                   mode: str = "Incremental") -> DataFrame:
+    """What a run did, stamped with its time and mode.
+
+    One row per space (``entry`` is 'space') counts its pages, exports by
+    format, attachments, bytes, failures and retired outputs.  Every failed page
+    follows as a row of its own ('failure') with its id, title and reason, so
+    a space with many failures needs no long list in one row.
+    """
     per = plan.groupBy("space_key").agg(
         F.count(F.lit(1)).alias("total_pages"),
-        F.count_if(F.col("action") == "export").alias("exported_count"),
         F.count_if(F.col("action") == "keep").alias("unchanged_count"))
+    saved = F.coalesce("size_bytes", F.lit(0)) + F.col("attachment_bytes")
+    done = outcomes.groupBy("space_key").agg(
+        F.count_if(F.col("format") == "doc").alias("doc_count"),
+        F.count_if(F.col("format") == "html").alias("html_count"),
+        F.count("format").alias("exported_count"),
+        F.count("failure").alias("failed_count"),
+        F.sum("attachment_count").alias("attachment_count"),
+        F.sum("attachment_bytes").alias("attachment_bytes"),
+        F.sum(saved).alias("total_bytes"))
     retired = stale.groupBy("space_key").agg(F.count(F.lit(1)).alias("retired_paths"))
-    return (per.join(retired, "space_key", "left")
-            .select(F.lit(run_at).cast("timestamp").alias("run_at_utc"), F.lit(mode).alias("export_mode"),
-                    "space_key", "total_pages", "exported_count", "unchanged_count",
-                    F.coalesce("retired_paths", F.lit(0)).alias("retired_paths")))
+    counts = ["total_pages", "exported_count", "doc_count", "html_count", "unchanged_count", "failed_count",
+              "attachment_count", "attachment_bytes", "total_bytes", "retired_paths"]
+    spaces = (per.join(done, "space_key", "left").join(retired, "space_key", "left")
+              .select(F.lit("space").alias("entry"), "space_key",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
+    failures = (outcomes.filter(F.col("failure").isNotNull())
+                .select(F.lit("failure").alias("entry"), "space_key", "id", "title", "failure"))
+    return (spaces.unionByName(failures, allowMissingColumns=True)
+            .select(F.lit(run_at).cast("timestamp").alias("run_at_utc"), F.lit(mode).alias("export_mode"), "*"))
 
 
 ANCESTORS_TYPE = "array<struct<id:string,title:string>>"
@@ -202,20 +227,52 @@ def resolve_ancestors(pages: DataFrame, fetched: DataFrame) -> DataFrame:
             .drop("_fetched", "_ok"))
 
 
-def render_fallback(pages: DataFrame, bodies: DataFrame, base_url: str) -> DataFrame:
-    """A simple HTML document per page: escaped title, a source link and the
-    stored body as is; a blank body gets a placeholder paragraph."""
+def fallback_document(base_url: str, body: str = "body_html"):
+    """HTML document of a page with columns ``id`` and ``title``: escaped
+    title, source link, and the body as is or a placeholder for a blank one."""
     from fleetlens.functions.text import html_encode
     url = F.concat(F.lit(base_url.rstrip("/") + "/pages/viewpage.action?pageId="), F.col("id"))
     title = html_encode(F.col("title"))
-    body = F.when(has_text(F.col("body_html")), F.col("body_html")).otherwise(
-        F.lit("<p>(This page has no content.)</p>"))
-    doc = F.concat(F.lit('<html><head><meta charset="utf-8"><title>'), title,
-                   F.lit("</title></head><body><h1>"), title, F.lit('</h1><p>Source: <a href="'),
-                   url, F.lit('">'), url, F.lit("</a></p>"), body, F.lit("</body></html>"))
+    content = F.when(has_text(F.col(body)), F.col(body)).otherwise(F.lit("<p>(This page has no content.)</p>"))
+    return F.concat(F.lit('<html><head><meta charset="utf-8"><title>'), title,
+                    F.lit("</title></head><body><h1>"), title, F.lit('</h1><p>Source: <a href="'),
+                    url, F.lit('">'), url, F.lit("</a></p>"), content, F.lit("</body></html>"))
+
+
+def render_fallback(pages: DataFrame, bodies: DataFrame, base_url: str) -> DataFrame:
+    """A simple HTML document per page: escaped title, a source link and the
+    stored body as is; a blank body gets a placeholder paragraph."""
     return (pages.join(bodies.select("space_key", "id", "body_html", F.col("error").alias("body_error")),
                        ["space_key", "id"], "left")
-            .select("space_key", "id", doc.alias("document"), "body_error"))
+            .select("space_key", "id", fallback_document(base_url).alias("document"), "body_error"))
+
+
+def export_outcomes(plan: DataFrame, contents: DataFrame, base_url: str) -> DataFrame:
+    """What became of every page to export, from what was fetched for it.
+
+    ``contents`` holds ``primary_bytes`` (size of the primary export, null if
+    it failed), ``body`` (null if it could not be fetched) and ``attachments``
+    (title, bytes, saved).  Returns ``format`` ('doc' for a primary export of at
+    least 100 bytes, else 'html' for the rendered body), ``size_bytes``,
+    ``failure`` (the reason when there is neither) and the attachments saved.
+    Of repeated rows for a page, the one with the largest export counts.
+    """
+    usable = F.coalesce(F.col("primary_bytes") >= MIN_PAYLOAD_BYTES, F.lit(False))
+    # Bodies travel only where the primary export is no use.
+    fetched = (contents.groupBy("space_key", "id")
+               .agg(F.max(F.struct("primary_bytes", F.when(~usable, F.col("body")).alias("body"), "attachments")).alias("_c"))
+               .select("space_key", "id", "_c.*"))
+    pages = (plan.filter(F.col("action") == "export").select("space_key", "id", "title", "output_path")
+             .join(fetched, ["space_key", "id"], "left")
+             .withColumn("format", F.when(usable, F.lit("doc")).when(F.col("body").isNotNull(), F.lit("html"))))
+    size = F.when(usable, F.col("primary_bytes")).when(
+        F.col("body").isNotNull(), F.octet_length(fallback_document(base_url, "body")))
+    saved = (pages.filter(F.col("format").isNotNull())
+             .select("space_key", "id", F.posexplode("attachments").alias("position", "a"))
+             .filter("a.saved").select("space_key", "id", "position", "a.title", "a.bytes"))
+    return (pages.select("space_key", "id", "title", "output_path", "format", size.cast("bigint").alias("size_bytes"),
+                         F.when(F.col("format").isNull(), F.lit("neither export nor body fetched")).alias("failure"))
+            .join(_attachment_totals(pages, saved), ["space_key", "id"]))
 
 
 def choose_payloads(pages: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -241,13 +298,18 @@ def attachment_rollup(exported: DataFrame, attachments: DataFrame) -> DataFrame:
     """Per exported page: its attachment folder, and count and bytes of the
     attachments saved.  Items without a link or content are skipped; the first
     saved item with a given compacted name wins; no saved item gives a null folder."""
+    saved = (attachments.filter(has_text(F.col("download_link")) & F.col("content").isNotNull())
+             .select("space_key", F.col("page_id").alias("id"), "position", "title",
+                     F.octet_length("content").alias("bytes")))
+    return _attachment_totals(exported, saved)
+
+
+def _attachment_totals(exported: DataFrame, saved: DataFrame) -> DataFrame:
     from fleetlens.functions.text import compact_name
-    a = (attachments.filter(has_text(F.col("download_link")) & F.col("content").isNotNull())
-         .withColumn("_name", compact_name(F.col("title"), ATTACHMENT_NAME_LIMIT))
-         .groupBy("space_key", F.col("page_id").alias("id"), "_name")
-         .agg(F.min_by(F.octet_length("content"), "position").alias("_bytes")))
-    per_page = a.groupBy("space_key", "id").agg(
-        F.count(F.lit(1)).alias("attachment_count"), F.sum("_bytes").cast("bigint").alias("attachment_bytes"))
+    per_page = (saved.withColumn("_name", compact_name(F.col("title"), ATTACHMENT_NAME_LIMIT))
+                .groupBy("space_key", "id", "_name").agg(F.min_by("bytes", "position").alias("_bytes"))
+                .groupBy("space_key", "id")
+                .agg(F.count(F.lit(1)).alias("attachment_count"), F.sum("_bytes").cast("bigint").alias("attachment_bytes")))
     base = F.regexp_replace(F.col("output_path"), r"\.doc$", "")
     return (exported.select("space_key", "id", "output_path").join(per_page, ["space_key", "id"], "left")
             .select("space_key", "id",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import docsync as ops
 from fleetlens.sources.tables import read_table
 
+WIKI_URL = "https://wiki.example"
+
 
 def _listings(spark, root):
     return read_table(spark, root, "page_listings")
@@ -78,12 +80,31 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
         "attachments_path")
 
 
-def next_manifest(spark: SparkSession, root: str) -> DataFrame:
+def render_fallback(spark: SparkSession, root: str, base_url: str = WIKI_URL) -> DataFrame:
+    """The fallback document of every listed page."""
+    pages = ops.normalize_pages(ops.merge_page_listings(_listings(spark, root)))
+    return ops.render_fallback(pages, page_bodies(spark, root), base_url)
+
+
+def page_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """One fetched body per page."""
+    return (read_table(spark, root, "page_contents").groupBy("space_key", "id").agg(F.max("body").alias("body_html"))
+            .withColumn("error", F.when(F.col("body_html").isNull(), F.lit("no body fetched"))))
+
+
+def next_manifest(spark: SparkSession, root: str, base_url: str = WIKI_URL) -> DataFrame:
+    """The state that the next incremental run starts from."""
     plan, current, listings = _plan(spark, root)
-    return ops.next_manifest(plan, current, ops.merge_page_listings(listings))
+    outcomes = ops.export_outcomes(plan, read_table(spark, root, "page_contents"), base_url)
+    return ops.next_manifest(plan, current, ops.merge_page_listings(listings), outcomes)
 
 
-def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None = None) -> DataFrame:
+def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None = None,
+                   base_url: str = WIKI_URL) -> DataFrame:
+    """Counts per space and the failed pages of a run.  Outputs of failed
+    pages are not retired."""
     plan, current, listings = _plan(spark, root)
-    stale = ops.stale_outputs(current, ops.merge_page_listings(listings), plan)
-    return ops.export_summary(plan, stale, run_at or dt.datetime.now(dt.timezone.utc))
+    outcomes = ops.export_outcomes(plan, read_table(spark, root, "page_contents"), base_url)
+    stored = plan.join(outcomes.filter(F.col("failure").isNotNull()), ["space_key", "id"], "left_anti")
+    stale = ops.stale_outputs(current, ops.merge_page_listings(listings), stored)
+    return ops.export_summary(plan, outcomes, stale, run_at or dt.datetime.now(dt.timezone.utc))

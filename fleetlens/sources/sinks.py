@@ -16,7 +16,7 @@ def write_run_state(manifest: DataFrame, summary: DataFrame, root: str, run_id:
     folder = f"{root.rstrip('/')}/run={run_id}"
     (manifest.withColumn("position", F.monotonically_increasing_id())
      .write.mode("errorifexists").json(f"{folder}/manifest"))
-    summary.coalesce(1).write.mode("errorifexists").json(f"{folder}/summary")
+    summary.write.mode("errorifexists").json(f"{folder}/summary")
     return folder
 
 

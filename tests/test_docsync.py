@@ -7,6 +7,8 @@ from fleetlens.operators import docsync as ops
 
 LISTINGS = ("space_key string, source_rank int, position long, id string, title string, "
             "version struct<number:string>, ancestors array<struct<id:string,title:string>>")
+CONTENTS = ("space_key string, id string, body string, primary_bytes long, "
+            "attachments array<struct<title:string, bytes:long, saved:boolean>>")
 MANIFEST = ("space_key string, position long, id string, title string, version int, output_path string, "
             "folder string, format string, attachments_path string")
 
@@ -60,12 +62,43 @@ def test_unchanged_page_is_kept_and_empty_listing_retires_nothing(spark):
     plan = ops.diff_pages(ops.plan_pages(listings), current, stored)
     assert [r.action for r in plan.collect()] == ["keep"]
     assert ops.stale_outputs(current, ops.merge_page_listings(listings), plan).count() == 0
-    nxt = ops.next_manifest(plan, current, ops.merge_page_listings(listings))
+    outcomes = ops.export_outcomes(plan, spark.createDataFrame([], CONTENTS), "https://wiki.example")
+    nxt = ops.next_manifest(plan, current, ops.merge_page_listings(listings), outcomes)
     assert sorted(r.id for r in nxt.collect()) == ["1", "9"]
     full = ops.diff_pages(ops.plan_pages(listings), current, stored, mode="Full")
     assert [r.action for r in full.collect()] == ["export"]
 
 
+def test_state_and_summary_follow_what_was_fetched(spark):
+    listings = _listing(spark, [("007", 1, i, str(i), f"P{i}", ("2",), []) for i in range(1, 6)])
+    manifest = spark.createDataFrame([
+        ("007", 0, "3", "Old", 1, "export/007/Old-3.doc", "export/007", "doc", None),
+        ("007", 1, "5", "P5", 2, "export/007/P5-5.doc", "export/007", "html", "export/007/P5-5-attachments")], MANIFEST)
+    # Fetch results made up for the test.
+    contents = spark.createDataFrame([
+        ("007", "1", "<p>b</p>", 100, [("a.png", 7, False), ("a.png", 5, True), ("a.png", 9, True), ("b.png", 1, True)]),
+        ("007", "1", "<p>b</p>", 40, None),
+        ("007", "2", "", 99, []),
+        ("007", "3", None, None, [("c.png", 3, True)])], CONTENTS)
+    current, merged = ops.read_manifest(manifest), ops.merge_page_listings(listings)
+    plan = ops.diff_pages(ops.plan_pages(listings), current, manifest.select(F.col("output_path").alias("path")))
+    outcomes = ops.export_outcomes(plan, contents, "https://wiki.example")
+    state = {r.id: r for r in ops.next_manifest(plan, current, merged, outcomes).collect()}
+    assert {i: (r.title, r.format, r.attachments_path) for i, r in state.items()} == {
+        "1": ("P1", "doc", "export/007/P1-1-attachments"), "2": ("P2", "html", None), "3": ("Old", "doc", None),
+        "5": ("P5", "html", "export/007/P5-5-attachments")}
+    stale = ops.stale_outputs(current, merged, plan.filter("false"))
+    rows = ops.export_summary(plan, outcomes, stale, None).collect()
+    assert sorted((r.id, r.title) for r in rows if r.entry == "failure") == [("3", "P3"), ("4", "P4")]
+    (space,) = [r for r in rows if r.entry == "space"]
+    assert (space.total_pages, space.exported_count, space.doc_count, space.html_count, space.unchanged_count,
+            space.failed_count, space.attachment_count, space.attachment_bytes, space.retired_paths) == (5, 2, 1, 1, 1, 2, 2, 6, 0)
+    page = ops.render_fallback(spark.createDataFrame([("007", "2", "P2")], "space_key string, id string, title string"),
+                               spark.createDataFrame([("007", "2", "", None)], "space_key string, id string, body_html string, error string"),
+                               "https://wiki.example").first().document
+    assert space.total_bytes == 100 + 6 + len(page)
+
+
 def test_first_sighting_wins_and_untitled_numbering(spark):
     listings = _listing(spark, [("S", 2, 0, "1", "from search", ("1",), []),
                                 ("S", 1, 5, "1", "from content", ("2",), []),

@@ -1,6 +1,6 @@
 """Properties over whole tables: a second server that reuses every id changes
 no result of the first, the file layout of the input changes nothing, and a
-second document sync right after the first exports nothing."""
+second document sync right after the first exports only what failed."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def test_another_server_reusing_ids_changes_nothing(spark, doubled, job, server)
     assert diff_multisets(spark_rows(copies), spark_rows(want)) == ""
 
 
-def test_second_sync_exports_nothing(spark):
+def test_second_sync_exports_only_what_failed(spark):
     root = data_dir("sf0.01")
     listings = read_table(spark, root, "page_listings")
     manifest = read_table(spark, root, "export_manifest")
@@ -49,8 +49,11 @@ def test_second_sync_exports_nothing(spark):
     planned = ops.plan_pages(listings)
     first = ops.diff_pages(planned, current, manifest.select(F.col("output_path").alias("path")))
     assert first.filter(F.col("action") == "export").count() > 0
-    state = ops.next_manifest(first, current, ops.merge_page_listings(listings))
+    outcomes = ops.export_outcomes(first, read_table(spark, root, "page_contents"), "https://wiki.example")
+    failed = outcomes.filter(F.col("failure").isNotNull()).select("space_key", "id")
+    state = ops.next_manifest(first, current, ops.merge_page_listings(listings), outcomes)
     stored = state.select(F.col("output_path").alias("path"))
     second = ops.diff_pages(planned, state, stored)
     assert second.count() == first.count()
-    assert second.filter(F.col("action") == "export").count() == 0
+    again = second.filter(F.col("action") == "export").select("space_key", "id")
+    assert sorted(again.collect()) == sorted(failed.collect())
