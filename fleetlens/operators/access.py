@@ -159,6 +159,14 @@ def user_role_map(closure: DataFrame, principals: DataFrame) -> DataFrame:
             .distinct())
 
 
+def audited_users(principals: DataFrame) -> DataFrame:
+    """Principals of type S, U or G with id above 4, except built-in ones."""
+    return principals.filter(
+        F.col("type").isin(USER_TYPES)
+        & (F.col("principal_id") > 4)
+        & ~F.col("name").isin(BUILTIN_USERS))
+
+
 def database_users(principals: DataFrame, logins: DataFrame) -> DataFrame:
     """Audited database users with their server login, matched by sid.
 
@@ -166,10 +174,7 @@ def database_users(principals: DataFrame, logins: DataFrame) -> DataFrame:
     built-in ones.  The login is the one on the same server with a
     byte-equal sid; users without one are kept with a null login.
     """
-    users = principals.filter(
-        F.col("type").isin(USER_TYPES)
-        & (F.col("principal_id") > 4)
-        & ~F.col("name").isin(BUILTIN_USERS))
+    users = audited_users(principals)
     by_sid = (logins.filter(F.col("sid").isNotNull())
               .groupBy("source_server", "sid")
               .agg(F.min(F.struct(F.col("name").alias("server_login"),
@@ -299,3 +304,95 @@ def writers_per_securable(report: DataFrame) -> DataFrame:
                  F.sum("d").cast("bigint").alias("n_direct"),
                  F.sum("r").cast("bigint").alias("n_role"),
                  F.sum("f").cast("bigint").alias("n_fixed")))
+
+
+# Table and view permissions that change rows; CONTROL implies all of them.
+ROW_PERMISSIONS = ["INSERT", "UPDATE", "DELETE"]
+PUBLIC_ID = 0
+DATABASE_CLASS, OBJECT_CLASS, SCHEMA_CLASS = 0, 1, 3
+
+
+def roles_acted_as(members: DataFrame) -> DataFrame:
+    """Distinct (scope, member_principal_id, role_principal_id) over direct
+    and nested memberships; a cycle adds nothing.
+
+    Paths between roles double in length with every pass until no new pair
+    appears, so a nesting depth of d takes about log2(d) passes.
+    """
+    checkpoint_root(members.sparkSession)
+    edges = members.select(*SCOPE, "member_principal_id", "role_principal_id").distinct()
+    roles = edges.select(*SCOPE, F.col("role_principal_id").alias("member_principal_id")).distinct()
+    reach = edges.join(roles, [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
+
+    def onward(pairs: DataFrame) -> DataFrame:
+        further = reach.select(*SCOPE, F.col("member_principal_id").alias("_via"),
+                               F.col("role_principal_id").alias("_role"))
+        return (pairs.withColumnRenamed("role_principal_id", "_via").join(further, [*SCOPE, "_via"])
+                .select(*SCOPE, "member_principal_id", F.col("_role").alias("role_principal_id"))
+                .unionByName(pairs).distinct())
+
+    known, found = -1, reach.count()
+    while found > known:
+        reach = onward(reach).checkpoint()
+        known, found = found, reach.count()
+    return onward(edges)
+
+
+def effective_write_access(principals: DataFrame, members: DataFrame, permissions: DataFrame,
+                           objects: DataFrame) -> DataFrame:
+    """Who can insert, update or delete in which table or view.
+
+    A user acts as itself, as public and as every role it is in, directly or
+    through other roles.  Rights given on the object, its schema or the
+    database count, as do db_owner, db_datawriter and db_denydatawriter; one
+    DENY outweighs every grant.  Column permissions are left out.
+    """
+    users = audited_users(principals).select(*SCOPE, "principal_id", F.col("name").alias("database_user")).distinct()
+    roles = roles_acted_as(members).select(*SCOPE, F.col("member_principal_id").alias("principal_id"),
+                                           F.col("role_principal_id").alias("grantee"))
+    own = users.withColumn("grantee", F.explode(F.array("principal_id", F.lit(PUBLIC_ID))))
+    acts = own.unionByName(users.join(roles, [*SCOPE, "principal_id"]))
+
+    whole = F.col("class") == DATABASE_CLASS
+    stated = permissions.filter(
+        F.col("permission_name").isin(*ROW_PERMISSIONS, "CONTROL") & F.col("state").isin(*GRANT_STATES, "D")
+        & (F.col("class").isin(DATABASE_CLASS, SCHEMA_CLASS) | ((F.col("class") == OBJECT_CLASS) & (F.col("minor_id") == 0)))
+    ).select(*SCOPE, F.col("grantee_principal_id").alias("grantee"), "class",
+             F.when(whole, 0).otherwise(F.col("major_id")).alias("covers"), "permission_name",
+             (F.col("state") == "D").alias("denied"))
+    fixed = principals.filter((F.col("type") == "R") & F.col("name").isin("db_owner", "db_datawriter", "db_denydatawriter")).select(
+        *SCOPE, F.col("principal_id").alias("grantee"), F.lit(DATABASE_CLASS).alias("class"), F.lit(0).alias("covers"),
+        F.lit("CONTROL").alias("permission_name"), (F.col("name") == "db_denydatawriter").alias("denied"))
+    every = F.array(*[F.lit(p) for p in ROW_PERMISSIONS])
+    rights = stated.unionByName(fixed).withColumn("permission_name", F.explode(
+        F.when(F.col("permission_name") == "CONTROL", every).otherwise(F.array("permission_name"))))
+    held = (acts.join(rights, [*SCOPE, "grantee"])
+            .groupBy(*SCOPE, "principal_id", "database_user", "class", "covers", "permission_name")
+            .agg(F.max("denied").alias("denied")))
+
+    # An object is covered through the database, its own id or its schema.
+    covers = F.array(*[F.struct(F.lit(c).alias("class"), i.alias("covers")) for c, i in (
+        (DATABASE_CLASS, F.lit(0)), (OBJECT_CLASS, F.col("object_id")), (SCHEMA_CLASS, F.col("schema_id")))])
+    targets = (objects.filter(F.col("type").isin("U", "V"))
+               .select(*SCOPE, "object_id", "schema_name", F.col("name").alias("object_name"), F.inline(covers)))
+    return (held.join(targets, [*SCOPE, "class", "covers"])
+            .groupBy(*SCOPE, "principal_id", "database_user", "object_id", "schema_name", "object_name", "permission_name")
+            .agg(F.max("denied").alias("denied")).filter(~F.col("denied")).drop("denied"))
+
+
+def unused_write_access(report: DataFrame, outcomes: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Write-capable users with the last successful login of their server
+    login; ``unused`` if there is none in the ``idle_days`` before the latest
+    event.  Group logins are left out: members log in under their own names.
+    """
+    users = (report.filter(F.col("server_login").isNotNull()
+                           & ~F.col("server_login_type").eqNullSafe(F.lit("WINDOWS_GROUP")))
+             .groupBy(*SCOPE, "database_user", "server_login").agg(F.count(F.lit(1)).alias("grants")))
+    seen = (outcomes.groupBy("source_server", F.col("server_principal_name").alias("server_login"))
+            .agg(F.max("event_time_utc").alias("_latest"),
+                 F.max(F.when(F.col("is_success"), F.col("event_time_utc"))).alias("last_login")))
+    latest = seen.agg(F.max("_latest")).scalar()
+    idle_since = latest - F.expr(f"INTERVAL '{int(idle_days) * 24}' HOUR")
+    return (users.join(seen, ["source_server", "server_login"], "left")
+            .select(*SCOPE, "database_user", "server_login", "grants", "last_login",
+                    (F.col("last_login").isNull() | F.coalesce(F.col("last_login") < idle_since, F.lit(False))).alias("unused")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.events import (bit_value, event_time_millis, first_value,
@@ -178,7 +178,6 @@ def distinct_principals_approx(raw: DataFrame, lg_config_k: int = 12) -> DataFra
 
 def top_login_clients(raw: DataFrame, top_n: int = 10) -> DataFrame:
     """Per server, the ``top_n`` client applications with the most logins."""
-    from pyspark.sql import Window
     counts = (distinct_logins(raw)
               .groupBy("source_server", "client_app_name")
               .agg(F.count(F.lit(1)).alias("logins")))
@@ -189,6 +188,41 @@ def top_login_clients(raw: DataFrame, top_n: int = 10) -> DataFrame:
             .select("source_server", "rank", "client_app_name", "logins"))
 
 
+def session_history(raw: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """One row per successful login with the time its session ended.
+
+    The next logout of the same server and session id ends the session,
+    unless another successful login lies strictly between: the id was reused
+    and the end is unknown.  Time is cut into buckets, so that no task sorts
+    all events of a busy session id; one row per bucket carries the first
+    login and logout of later buckets backwards.
+    """
+    keyed = parse_events(raw).withColumns({
+        "_key_payload": F.unhex(F.sha2(F.col("event_data"), 256)), "_key_offset": F.col("file_offset"),
+        "_key_ts": F.col("timestamp_utc")})
+    session = ["source_server", "session_id"]
+    logout = F.col("event_name") == "logout"
+    # Distinct over every column: both uses below then share one shuffle.
+    events = (login_outcomes(shred_events(keyed))
+              .filter(F.col("session_id").isNotNull() & F.col("event_time_utc").isNotNull() & (F.col("is_success") | logout))
+              .select(*session, "server_principal_name", "client_app_name", "client_hostname", logout.alias("_out"),
+                      F.unix_millis("event_time_utc").alias("_at"), "file_name", "_key_offset", "_key_ts", "_key_payload")
+              .distinct()
+              .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1000))))
+    out_at, in_at = F.when(F.col("_out"), F.col("_at")), F.when(~F.col("_out"), F.col("_at"))
+    later = Window.partitionBy(*session).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (events.groupBy(*session, "_b").agg(F.min(out_at).alias("_o"), F.min(in_at).alias("_i"))
+               .select(*session, "_b", F.min("_o").over(later).alias("_later_out"), F.min("_i").over(later).alias("_later_in")))
+    after = Window.partitionBy(*session, "_b").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    rows = (events.withColumns({"_next_out": F.min(out_at).over(after), "_next_in": F.min(in_at).over(after)})
+            .filter(~F.col("_out")).join(buckets, [*session, "_b"]))
+    end, reused = F.coalesce("_next_out", "_later_out"), F.coalesce("_next_in", "_later_in")
+    return (rows.withColumn("_end", F.when(reused.isNull() | (reused >= end), end))
+            .select(*session, "server_principal_name", "client_app_name", "client_hostname",
+                    F.timestamp_millis("_at").alias("started_at"), F.timestamp_millis("_end").alias("ended_at"),
+                    (F.col("_end") - F.col("_at")).alias("duration_ms")))
+
+
 def scan_event_glob(raw: DataFrame, pattern: str) -> DataFrame:
     """Rows whose file name matches a '*' / '?' wildcard, ignoring case."""
     return raw.filter(F.col("file_name").rlike(wildcard_regex(pattern)))

@@ -217,3 +217,54 @@ def log_space_report(states: DataFrame) -> DataFrame:
         decimal_half_up(size - used, 18, 2).alias("free_mb"),
         decimal_half_up(F.col("used_log_space_in_percent"), 5, 1).alias("used_pct"),
         "log_reuse_wait_desc", "recovery_model_desc", "autogrowth", "max_size", "vlf_count")
+
+
+def volume_full_forecast(states: DataFrame) -> DataFrame:
+    """When each volume runs full at its present trend.
+
+    The trend is the least-squares slope of free bytes over time; databases
+    that share a volume report the same samples, which count once.
+    """
+    samples = states.select("source_server", "volume_mount_point", "observed_at", "volume_available_bytes").distinct()
+    free, at = F.col("volume_available_bytes"), F.col("observed_at")
+    days = F.unix_micros(at) / F.lit(86_400_000_000.0)
+    trend = (samples.groupBy("source_server", "volume_mount_point")
+             .agg(F.count(F.lit(1)).alias("samples"),
+                  F.max(F.struct(at, (-free).alias("less")))["less"].alias("_less"),
+                  (F.min(at) < F.max(at)).alias("_moves"), F.regr_slope(free, days).alias("_slope"))
+             .withColumn("bytes_per_day", F.when(F.col("_moves"), F.col("_slope"))))
+    slope = F.col("bytes_per_day")
+    return trend.select("source_server", "volume_mount_point", "samples", (-F.col("_less")).alias("available_bytes"),
+                        slope, F.when(slope <= -1, F.col("_less") / slope).alias("days_left"))
+
+
+def database_outages(states: DataFrame) -> DataFrame:
+    """Unbroken runs of snapshots in which a database was not online.
+
+    Runs are found within each day of a database first and joined across
+    days over one row per run, so no task sorts all snapshots of a database.
+    """
+    database = ["source_server", "database_id"]
+    down = F.col("state") != 0
+    seen = (states.groupBy(*database, "observed_at")
+            .agg(F.max(down).alias("down"), F.max("name").alias("name"),
+                 F.sort_array(F.collect_set(F.when(down, F.col("state_desc")))).alias("states"))
+            .withColumn("_day", F.floor(F.unix_seconds("observed_at") / F.lit(86_400))))
+
+    def numbered(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return (df.withColumn("_new", (~F.lag("down").over(w).eqNullSafe(F.col("down"))).cast("int"))
+                .withColumn("_run", F.sum("_new").over(w)))
+
+    states_seen = F.array_sort(F.array_distinct(F.flatten(F.collect_set("states"))))
+    by_day = (numbered(seen, [*database, "_day"], "observed_at").groupBy(*database, "_day", "_run", "down")
+              .agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"),
+                   F.count(F.lit(1)).alias("snapshots"), states_seen.alias("states"),
+                   F.max_by("name", "observed_at").alias("name")).drop("_run"))
+    following = F.lead("first").over(Window.partitionBy(*database).orderBy("first"))
+    return (numbered(by_day, database, "first").withColumn("_following", following)
+            .filter("down").groupBy(*database, "_run")
+            .agg(F.max_by("name", "last").alias("database_name"), F.min("first").alias("started_at"),
+                 F.max("last").alias("last_down_at"), F.max_by("_following", "last").alias("ended_at"),
+                 F.sum("snapshots").alias("snapshots"), states_seen.alias("states"))
+            .select(*database, "database_name", "started_at", "last_down_at", "ended_at", "snapshots", "states"))

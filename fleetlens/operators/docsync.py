@@ -330,3 +330,32 @@ def scan_page_listings(responses: DataFrame) -> DataFrame:
     return (responses.select("space_key", "source_rank", "start", F.posexplode("results").alias("_i", "r"))
             .select("space_key", "source_rank", (F.col("start") + F.col("_i")).alias("position"),
                     "r.id", "r.title", "r.version", "r.ancestors"))
+
+
+_HREF_VALUES = r"""(?i:href=)("[^"]*"|'[^']*')"""
+_LINKED_PAGE = r"viewpage\.action\?pageId=([0-9]+)"
+
+
+def page_link_map(pages: DataFrame, contents: DataFrame) -> DataFrame:
+    """Where each link between pages leads after the export.
+
+    ``pages`` has (space_key, id, output_path).  A link leads to the page of
+    that id in its own space, else in the first space that has it; links to
+    pages that no space lists have no target.
+    """
+    values = F.regexp_extract_all("body", F.lit(_HREF_VALUES), F.lit(1))
+    ids = F.filter(F.transform(values, lambda v: F.regexp_extract(v, _LINKED_PAGE, 1)), lambda i: i != "")
+    # Links are taken out before the shuffle, so bodies are never moved.
+    links = (contents.select("space_key", "id", ids.alias("_ids")).filter(F.size("_ids") > 0)
+             .dropDuplicates(["space_key", "id"])
+             .join(pages.select("space_key", "id"), ["space_key", "id"], "left_semi")
+             .select("space_key", "id", F.explode("_ids").alias("target_id"))
+             .groupBy("space_key", "id", "target_id").agg(F.count(F.lit(1)).alias("links")))
+    near = pages.select("space_key", F.col("id").alias("target_id"), F.col("output_path").alias("_near"),
+                        F.lit(True).alias("_here"))
+    far = (pages.groupBy(F.col("id").alias("target_id"))
+           .agg(F.min(F.struct(F.col("space_key").alias("space"), F.col("output_path").alias("path"))).alias("_far")))
+    return (links.join(near, ["space_key", "target_id"], "left").join(far, "target_id", "left")
+            .select("space_key", "id", "target_id", "links",
+                    F.when(F.col("_here"), F.col("space_key")).otherwise(F.col("_far.space")).alias("target_space"),
+                    F.when(F.col("_here"), F.col("_near")).otherwise(F.col("_far.path")).alias("target_path")))

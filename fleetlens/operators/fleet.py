@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.frames import latest_as_of
@@ -100,6 +100,22 @@ def config_profile(probes: DataFrame) -> DataFrame:
     return probes.filter(answered(probes)).select("roster_name", "snapshot_at", *config_columns())
 
 
+def configuration_changes(probes: DataFrame) -> DataFrame:
+    """Settings whose value differs from the latest earlier probe that gives
+    them; unanswered probes and missing settings are no change."""
+    value = F.col("_s.value_in_use")
+    given = (probes.filter(has_text(F.col("roster_name")))
+             .select(server_key(F.col("roster_name")).alias("server_key"), "snapshot_at", F.explode("settings").alias("_s"))
+             .filter(F.col("_s.name").isNotNull() & value.isNotNull())
+             .groupBy("server_key", "snapshot_at", F.col("_s.name").alias("setting"))
+             .agg(F.max(value).alias("new_value")))
+    # One row per probe of a server: a year of one setting is 52 rows.
+    earlier = Window.partitionBy("server_key", "setting").orderBy("snapshot_at")
+    return (given.withColumns({"old_value": F.lag("new_value").over(earlier), "previous_at": F.lag("snapshot_at").over(earlier)})
+            .filter(F.col("old_value") != F.col("new_value"))
+            .select("server_key", "snapshot_at", "setting", "old_value", "new_value", "previous_at"))
+
+
 def volume_free_space(latest_states: DataFrame, keys=("source_server",)) -> DataFrame:
     """Free GB summed over distinct (volume, rounded free GB) pairs; a volume
     seen with two rounded sizes counts twice."""
@@ -179,9 +195,11 @@ def server_profile(probes: DataFrame, states: DataFrame) -> DataFrame:
         "free_space_gb")
 
 
-def inventory(roster: DataFrame, probes: DataFrame, states: DataFrame) -> DataFrame:
+def inventory(roster: DataFrame, probes: DataFrame, states: DataFrame,
+              more: dict[str, Column] | None = None) -> DataFrame:
     """One row per listed server and probe snapshot; servers that did not
-    answer are marked UNREACHABLE with 'N/A' text and null numbers."""
+    answer are marked UNREACHABLE with 'N/A' text and null numbers.  ``more``
+    adds columns over the probe row, null for those servers."""
     keyed = (probes.withColumn("server_key", server_key(F.col("roster_name")))
              .join(roster.select("server_key"), "server_key", "left_semi")
              .withColumn("_answered", answered(probes)))
@@ -222,7 +240,41 @@ def inventory(roster: DataFrame, probes: DataFrame, states: DataFrame) -> DataFr
         num(F.coalesce(F.col("user_databases"), F.lit(0)), "user_databases"),
         num(F.coalesce(F.col("system_databases"), F.lit(0)), "system_databases"),
         num(F.col("free_space_gb"), "free_space_gb"),
-        F.coalesce(up & F.col("has_cdc"), F.lit(False)).alias("has_cdc"))
+        F.coalesce(up & F.col("has_cdc"), F.lit(False)).alias("has_cdc"),
+        *[num(c, name) for name, c in (more or {}).items()])
+
+
+INVENTORY_COLUMNS = [
+    "server_name", "product_version", "product_level", "major_version", "edition", "engine_edition", "update_level",
+    "kb_article", "machine_name", "is_clustered", "is_hadr_enabled", "collation", "case_sensitivity",
+    "is_fulltext_installed", "total_databases", "user_databases", "system_databases",
+    *[name for name, _ in CONFIG_SETTINGS], "memory_allocation_type", "sql_port", "cpu_count", "socket_count",
+    "operating_system", "operating_system_version", "total_memory_gb", "available_memory_gb",
+    "total_virtual_memory_gb", "available_virtual_memory_gb", "free_space_gb", "full_version",
+    "has_ag", "has_replication", "has_cdc",
+]
+# Not collected by the probes; kept so that the report has all its columns.
+NOT_PROBED = {"update_level": "string", "kb_article": "string", "operating_system_version": "string",
+              "total_virtual_memory_gb": "decimal(18,2)", "available_virtual_memory_gb": "decimal(18,2)",
+              "full_version": "string"}
+
+
+def server_inventory(roster: DataFrame, probes: DataFrame, states: DataFrame, flags: DataFrame) -> DataFrame:
+    """The full inventory row of every listed server at its latest probe.
+
+    Only that probe is matched with database snapshots, so earlier probes
+    cost nothing beyond their scan.
+    """
+    keyed = probes.withColumn("server_key", server_key(F.col("roster_name")))
+    newest = keyed.groupBy("server_key").agg(F.max("snapshot_at").alias("snapshot_at"))
+    latest = keyed.join(newest, ["server_key", "snapshot_at"], "left_semi").drop("server_key")
+    more = {name: _setting(option) for name, option in CONFIG_SETTINGS}
+    more["major_version"] = F.substring_index("product_version", ".", 1)
+    more["machine_name"] = F.substring_index("server_name", "\\", 1)
+    more |= {name: F.lit(None).cast(kind) for name, kind in NOT_PROBED.items()}
+    return (inventory(roster, latest, states, more)
+            .join(flags.select("server_key", "has_ag", "has_replication"), "server_key", "left")
+            .select("server_key", "snapshot_at", *INVENTORY_COLUMNS))
 
 
 def server_availability(roster: DataFrame, probes: DataFrame) -> DataFrame:

@@ -192,3 +192,23 @@ def estimate_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Captured operations: a delete, an insert, and the row after an update.
+# The row before an update (3) changes nothing.
+DELETE, INSERT, UPDATED = 1, 2, 4
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str] = COPY_KEYS,
+                  value: str = "value") -> DataFrame:
+    """``target`` after the captured ``changes``: per key the latest change
+    by (commit_lsn, change_no) decides, and a key without one keeps its row.
+    Repeated change rows have no further effect."""
+    change = F.struct("commit_lsn", "change_no", "operation", value)
+    latest = changes.filter(F.col("operation").isin(DELETE, INSERT, UPDATED)).select(*keys, change.alias("_c"))
+    # A null position sorts before every change.
+    stored = target.select(*keys, F.struct(
+        F.lit(None).cast("long").alias("commit_lsn"), F.lit(None).cast("int").alias("change_no"),
+        F.lit(INSERT).alias("operation"), F.col(value)).alias("_c"))
+    return (stored.unionByName(latest).groupBy(*keys).agg(F.max("_c").alias("_c"))
+            .filter(F.col("_c.operation") != DELETE).select(*keys, F.col(f"_c.{value}").alias(value)))

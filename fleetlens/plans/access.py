@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import access as ops
+from fleetlens.operators import audit
 from fleetlens.sources.tables import read_table
 
 
@@ -78,6 +79,19 @@ def writers_per_securable(spark: SparkSession, root: str) -> DataFrame:
     return ops.writers_per_securable(access_audit_report(spark, root))
 
 
+def effective_write_access(spark: SparkSession, root: str) -> DataFrame:
+    """Who can really change rows of which table, DENY taken into account."""
+    t = _inputs(spark, root)
+    return ops.effective_write_access(t["db_principals"], t["role_members"], t["db_permissions"], t["db_objects"])
+
+
+def unused_write_access(spark: SparkSession, root: str, idle_days: int = 30) -> DataFrame:
+    """Write-capable users whose login was not used lately: candidates for
+    revoking access."""
+    events = audit.login_outcomes(audit.shred_events(audit.parse_events(read_table(spark, root, "login_events"))))
+    return ops.unused_write_access(access_audit_report(spark, root), events, idle_days)
+
+
 def write_access_report(report: DataFrame, path: str) -> None:
     """Store the report as Parquet, one folder per server and database."""
     (report.repartition("source_server", "database_name")

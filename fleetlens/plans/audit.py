@@ -63,6 +63,11 @@ def top_login_clients(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_login_clients(_raw(spark, root))
 
 
+def session_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who was connected to which server, from when to when."""
+    return ops.session_history(_raw(spark, root))
+
+
 def write_timeline(timeline: DataFrame, path: str) -> None:
     """Store the timeline as Parquet by UTC day, newest first within a day."""
     from fleetlens.functions.events import utc_day

@@ -108,3 +108,8 @@ def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None =
     stored = plan.join(outcomes.filter(F.col("failure").isNotNull()), ["space_key", "id"], "left_anti")
     stale = ops.stale_outputs(current, ops.merge_page_listings(listings), stored)
     return ops.export_summary(plan, outcomes, stale, run_at or dt.datetime.now(dt.timezone.utc))
+
+
+def page_link_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where each link between pages leads after the export, dead links included."""
+    return ops.page_link_map(destination_paths(spark, root), read_table(spark, root, "page_contents"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet as ops
 from fleetlens.operators.capacity import latest_state
+from fleetlens.plans import catalogs
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table
 
@@ -41,6 +42,11 @@ def config_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.config_profile(_probes(spark, root))
 
 
+def configuration_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Server settings that changed between probes, from what to what."""
+    return ops.configuration_changes(_probes(spark, root))
+
+
 def volume_free_space(spark: SparkSession, root: str) -> DataFrame:
     return ops.volume_free_space(latest_state(_states(spark, root)))
 
@@ -77,13 +83,9 @@ def feature_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def server_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The latest inventory row of every listed server with its feature flags."""
-    probes = _probes(spark, root)
+    probes, states = _probes(spark, root), _states(spark, root)
     roster = ops.read_roster(probes)
-    inv = ops.inventory(roster, probes, _states(spark, root))
-    latest = (inv.groupBy("server_key").agg(F.max("snapshot_at").alias("snapshot_at"))
-              .join(inv, ["server_key", "snapshot_at"]))
-    flags = ops.feature_flags(roster, probes, latest_state(_states(spark, root)))
-    return latest.join(flags.drop("has_cdc"), "server_key", "left")
+    return ops.server_inventory(roster, probes, states, ops.feature_flags(roster, probes, latest_state(states)))
 
 
 def fleet_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +108,9 @@ def report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The report datasets built from the collected tables, by dataset name."""
     return {"server_inventory": server_inventory(spark, root),
             "cdc_databases": cdc_databases(spark, root),
+            "change_capture_health": catalogs.change_capture_health(spark, root),
+            "replication_objects": catalogs.replication_reconciliation(spark, root),
+            "configuration_changes": configuration_changes(spark, root),
             "fleet_summary": fleet_summary(spark, root)}
 
 

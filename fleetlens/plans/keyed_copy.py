@@ -252,3 +252,37 @@ def assign_batches(spark: SparkSession, root: str, batch_size: int = 5000) -> Da
 
 def copy_key_check(spark: SparkSession, root: str) -> DataFrame:
     return ops.copy_key_check(_source(spark, root), COPY_KEYS)
+
+
+APPLIED_PREFIX = "applied="
+
+
+def catch_up(copied: DataFrame, changes: DataFrame, versions_path: str) -> DataFrame:
+    """Bring a finished copy up to date and return it.
+
+    Every run writes the target as a new folder below ``versions_path``,
+    named by the last commit_lsn it holds, so data and position are saved
+    together.  The next run starts from the latest complete folder
+    (``copied`` if there is none) and applies only later changes; a run that
+    stopped half way left no complete folder and is done again.
+    """
+    spark = copied.sparkSession
+    complete = [(int(name[len(APPLIED_PREFIX):].split("-")[0]), name) for name in list_dirs(spark, versions_path)
+                if name.startswith(APPLIED_PREFIX) and path_exists(spark, f"{versions_path}/{name}/_SUCCESS")]
+    saved, target = 0, copied
+    if complete:
+        saved, name = max(complete)
+        target = spark.read.parquet(f"{versions_path}/{name}")
+        changes = changes.filter(F.col("commit_lsn") > saved)
+    newest = changes.agg(F.max("commit_lsn")).first()[0]
+    if newest is None and complete:
+        return target
+    path = f"{versions_path}/{APPLIED_PREFIX}{newest or saved}-{uuid.uuid4().hex}"
+    ops.apply_changes(target, changes).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def catch_up_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The copied table with every captured change applied."""
+    return catch_up(_source(spark, root).select(*COPY_KEYS, "value"), read_table(spark, root, "copy_changes"),
+                    f"{checkpoint_root(spark)}/copies/{uuid.uuid4().hex}/caught_up")

@@ -15,6 +15,8 @@ COLLECTED_TABLES = [
     "db_principals", "role_members", "db_permissions", "db_objects", "copy_source",
     "page_listings", "export_manifest",
 ]
+# Changes since a copy, fetched page contents, replica samples and system catalogs.
+FOLLOW_UP_TABLES = ["copy_changes", "page_contents", "ag_database_samples", "server_catalogs"]
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,15 +9,14 @@ from collections import Counter
 
 import duckdb
 
-from fleetlens.sources.tables import COLLECTED_TABLES as TABLES
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.tables import COLLECTED_TABLES, FOLLOW_UP_TABLES, table_path
 
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with one view per collected table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in COLLECTED_TABLES + FOLLOW_UP_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

@@ -52,6 +52,20 @@ def test_unreachable_server_is_marked(spark):
     assert (row.product_version, row.server_name, row.cpu_count, row.has_cdc) == ("UNREACHABLE", "N/A", None, False)
 
 
+def test_inventory_has_the_latest_probe_of_every_server(spark):
+    from fleetlens.plans import fleet as job
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    rows = job.server_inventory(spark, root).collect()
+    want = {r.server_key: r for r in job.fleet_inventory_report(spark, root).orderBy("snapshot_at").collect()}
+    assert len(ops.INVENTORY_COLUMNS) == 39 and len(rows) == len(want)
+    for r in rows:
+        w = want[r.server_key]
+        shared = set(w.__fields__) & set(r.__fields__)
+        assert {c: r[c] for c in shared} == {c: w[c] for c in shared}
+    assert any(r.machine_name and r.max_memory_mb for r in rows)
+
+
 def test_cdc_job_without_job_row_keeps_nulls(spark):
     cfg = spark.createDataFrame([("s", 5, "j1", "CAPTURE", 1, 1, 1, 5, 10, 20), ("s", 5, "j2", "cleanup", 1, 1, 1, 5, 10, 20),
                                  ("s", 6, "j3", "capture", 1, 1, 1, 5, 10, 20)],

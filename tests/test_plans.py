@@ -4,7 +4,7 @@ Python, and cursor and window filters that reach the Parquet scan."""
 import pytest
 
 from fleetlens.operators import keyed_copy as copy_ops
-from fleetlens.plans import access, audit, capacity, docsync, fleet, keyed_copy
+from fleetlens.plans import access, audit, capacity, catalogs, docsync, fleet, keyed_copy
 from fleetlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -14,7 +14,10 @@ JOBS = [access.access_audit_report, access.writers_per_securable, access.orphane
         capacity.log_growth_hourly, capacity.log_space_report, capacity.attach_reuse_wait,
         keyed_copy.copy_key_check, keyed_copy.keyset_page, keyed_copy.reconcile_counts, fleet.fleet_inventory_report,
         fleet.server_inventory, fleet.server_availability, fleet.fleet_summary, docsync.document_export_plan,
-        docsync.stale_outputs, docsync.next_manifest]
+        docsync.stale_outputs, docsync.next_manifest, access.effective_write_access, access.unused_write_access,
+        audit.session_history, capacity.volume_full_forecast, capacity.database_outages, fleet.configuration_changes,
+        catalogs.failover_exposure, catalogs.change_capture_health, catalogs.replication_reconciliation,
+        docsync.page_link_map]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
