@@ -25,8 +25,10 @@ SHORTEST_VALUE = 6
 WINDOW = 20
 ENTROPY_LIMITS = {"^[0-9a-fA-F-]+$": 3.0, "^[0-9A-Z]+$": 3.5, "": 3.8}
 # Long runs that are not secret: numbers, identifiers, versions, dates, paths.
+# The parts of a path are numbers, or words with at most a short number behind.
+PATH_PART = "(?:(?:[a-z]{0,15}(?:[A-Z][a-z]{1,14}){0,4}|[A-Z]{1,15})[0-9]{0,4}|[0-9]+)"
 ALLOWED = (r"^[0-9/_+-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|(?i)example|^/?([a-z]+[/_-])+[a-z0-9]*$")
+           rf"|(?i:example)|^(?:{PATH_PART}[/_-])+{PATH_PART}$")
 KINDS = ("assign", "access", "hex", "entropy")
 
 
