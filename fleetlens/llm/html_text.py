@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import checkpoint_root
@@ -25,6 +25,7 @@ FEWEST_PAGES = 8
 LEAST_SHARE = 0.5
 SMALLEST_CLASS = 3
 BROADCAST_TOKENS = 200_000
+APART, SCATTERED, BROKEN = -1, -2, -3
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -93,11 +94,57 @@ def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\x1f".join(parts)) - (1 << 63)
 
 
+def _small(table: DataFrame, size: Column) -> DataFrame:
+    """The table, marked for a broadcast unless it is too large for one."""
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_TOKENS else table
+
+
+def _nesting(tokens: list[int], classes: dict[int, tuple[int, int, int]]) -> tuple[set[int], set[tuple[int, int, int]]]:
+    """How the classes lie on one page.
+
+    ``classes`` has the class, rank and class size of each token.  Returns the
+    classes that break their order or cross the end of a slot, and for each
+    pair of the others (class, outer class, slot): ``APART`` if it is outside,
+    ``SCATTERED`` if its occurrences are not all in one slot.
+    """
+    broken: set[int] = set()
+    times: Counter[int] = Counter()
+    inside: Counter[tuple[int, int, int]] = Counter()
+    open_: list[list[int]] = []
+    for token in tokens:
+        name, rank, size = classes.get(token, (None, 0, 0))
+        if name is None or name in broken:
+            continue
+        depth = next((k for k, o in enumerate(open_) if o[0] == name), None)
+        if rank != (0 if depth is None else open_[depth][1]):
+            broken.add(name)
+            open_ = [o for o in open_ if o[0] != name]
+            continue
+        if depth is None:
+            times[name] += 1
+            inside.update((name, outer, slot) for outer, slot in open_)
+            open_.append([name, 1])
+        else:
+            # What began in this slot has to end in it.
+            broken.update(o[0] for o in open_[depth + 1:])
+            del open_[depth + 1:]
+            open_[depth][1] += 1
+        if open_[-1][1] == size:
+            open_.pop()
+    broken.update(o[0] for o in open_)
+    places = {(name, outer): slot if n == times[name] else SCATTERED for (name, outer, slot), n in inside.items()}
+    whole = [name for name in times if name not in broken]
+    return broken, {(a, b, places.get((a, b), APART)) for a in whole for b in whole if a != b}
+
+
 def template_tokens(pages: DataFrame) -> DataFrame:
     """Fixed texts of each host's template (columns ``host``, ``token``).
 
     An occurrence vector is known by the sum of one hash per page and count,
-    so no task holds the pages of a host together.
+    so no task holds the pages of a host together.  Tokens of a class that
+    keep one order on every page have it in their summed first positions too;
+    a second reading drops the classes that do not keep it, and those that are
+    not in the same slot of another class, or outside it, on all pages with both.
     """
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,27 +155,81 @@ def template_tokens(pages: DataFrame) -> DataFrame:
                     counts[_token(path), False] += 1
                     counts[_token(path, text), True] += 1
                 counts[0, False] += 1
-                for (token, fixed), n in counts.items():
-                    total = seen.setdefault((host, token, fixed), [0, 0])
+                for position, ((token, fixed), n) in enumerate(counts.items()):
+                    total = seen.setdefault((host, token, fixed), [0, 0, 0])
                     total[0] += 1
                     total[1] += xxhash.xxh64_intdigest(f"{page}:{n}") >> 24
-            yield pd.DataFrame([(*k, *v) for k, v in seen.items()], columns=["host", "token", "fixed", "pages", "vector"])
+                    total[2] += position
+            yield pd.DataFrame([(*k, *v) for k, v in seen.items()],
+                               columns=["host", "token", "fixed", "pages", "vector", "position"])
 
-    found = (pages.mapInPandas(occurrences, "host bigint, token bigint, fixed boolean, pages bigint, vector bigint")
-             .groupBy("host", "token", "fixed").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"))
+    found = (pages.mapInPandas(occurrences, "host bigint, token bigint, fixed boolean, pages bigint, vector bigint, position bigint")
+             .groupBy("host", "token", "fixed")
+             .agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.sum("position").alias("position"))
              .filter(F.col("pages") >= FEWEST_PAGES)).checkpoint()
     hosts = found.filter("token = 0").select("host", F.col("pages").alias("all_pages"))
-    frequent = found.join(hosts, "host").filter(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-    classes = frequent.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= SMALLEST_CLASS)
-    return frequent.filter("fixed").join(classes, ["host", "vector"]).select("host", "token")
+    frequent = found.filter("token != 0").join(hosts, "host").filter(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+    members = F.array_sort(F.collect_list(F.struct("position", "token", "fixed")))
+    classes = (frequent.groupBy("host", "vector").agg(members.alias("members"))
+               .filter(F.size("members") >= SMALLEST_CLASS)).checkpoint()
+    name = F.transform("members", lambda m: F.col("vector"))
+    known = (classes.groupBy("host").agg(F.collect_list(F.struct(name.alias("names"), F.col("members.token").alias("tokens"))).alias("c"))
+             .select("host", F.flatten("c.names").alias("names"), F.flatten("c.tokens").alias("tokens")))
+
+    def nestings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranked: dict[int, dict[int, tuple[int, int, int]]] = {}
+        for batch in batches:
+            seen: set[tuple[int, int, int, int]] = set()
+            for host, source, names, tokens in zip(batch["host"], batch["html"], batch["names"], batch["tokens"]):
+                if host not in ranked:
+                    sizes, ranks = Counter(names.tolist()), Counter()
+                    ranked[host] = {}
+                    for name, token in zip(names.tolist(), tokens.tolist()):
+                        ranked[host][token] = name, ranks[name], sizes[name]
+                        ranks[name] += 1
+                page = [t for path, _, _, text in text_blocks(source) for t in (_token(path), _token(path, text))]
+                broken, places = _nesting(page, ranked[host])
+                seen.update((host, name, 0, BROKEN) for name in broken)
+                seen.update((host, *place) for place in places)
+            yield pd.DataFrame(list(seen), columns=["host", "vector", "outer", "slot"])
+
+    placed = (pages.select("host", "html").join(_small(known, F.size("tokens")), "host").select("host", "html", "names", "tokens")
+              .mapInPandas(nestings, "host bigint, vector bigint, outer bigint, slot int").distinct()).checkpoint()
+    broken = placed.filter(F.col("slot") == BROKEN).select("host", "vector")
+    astray = (placed.filter(F.col("slot") != BROKEN)
+              .join(broken.withColumnRenamed("vector", "outer"), ["host", "outer"], "left_anti")
+              .groupBy("host", "vector", "outer").agg(F.min("slot").alias("least"), F.max("slot").alias("most"))
+              .filter((F.col("least") != F.col("most")) | (F.col("least") == SCATTERED)).select("host", "vector"))
+    return (classes.join(broken.union(astray), ["host", "vector"], "left_anti")
+            .select("host", F.explode("members").alias("m")).filter("m.fixed").select("host", "m.token"))
+
+
+def _chosen(slots: list[tuple[bool, bool, str]]) -> list[str]:
+    """Main texts among (in the main element, fixed by the template, text).
+
+    Where the template fixes most of a main element, its pages are copies of
+    each other, and the text is kept.  The main element is read alone only if
+    it holds most of what the slots hold.
+    """
+    size = lambda texts: sum(map(len, texts))
+    main = [text for inside, _, text in slots if inside]
+    own = [text for inside, fixed, text in slots if inside and not fixed]
+    if 2 * size(own) < size(main):
+        own = main
+    copied = own is main
+    free = [text for inside, fixed, text in slots if not fixed or (inside and copied)]
+    if own and 2 * size(own) >= size(free):
+        return own
+    return free or [text for _, _, text in slots]
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every whole page: ``id_col``, ``url_col``, ``text``, ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one
-    blank, and blocks are joined by one blank in page order.  The text of an
-    article or main element is taken alone and in full where there is one.  Null and empty
+    blank, and blocks are joined by one blank in page order.  Texts of the host's
+    template are left out, also inside an article or main element; such an
+    element is read alone where it holds most of the rest.  Null and empty
     pages give an empty text; pages without a readable host share one host.
     Rows stay as they are, further columns are left out.
     """
@@ -138,7 +239,6 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("host"), source.alias("html"))
     fixed = (template_tokens(rows.select("host", F.xxhash64("id", "url").alias("page"), "html"))
              .groupBy("host").agg(F.collect_set("token").alias("tokens"))).checkpoint()
-    size = fixed.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)) + F.count(F.lit(1))).first()[0]
     kind = rows.schema["id"].dataType.simpleString()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,12 +246,10 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             texts = []
             for source, tokens in zip(batch["html"], batch["tokens"]):
                 known = set() if tokens is None else set(tokens.tolist())
-                slots = [(main, path, text) for path, outside, main, text in text_blocks(source) if not outside]
-                chosen = ([text for main, _, text in slots if main]
-                          or [text for _, path, text in slots if not known or _token(path, text) not in known])
-                texts.append(" ".join(chosen))
+                texts.append(" ".join(_chosen([(main, bool(known) and _token(path, text) in known, text)
+                                               for path, outside, main, text in text_blocks(source) if not outside])))
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
-    joined = rows.join(F.broadcast(fixed) if size <= BROADCAST_TOKENS else fixed, "host", "left")
+    joined = rows.join(_small(fixed, F.size("tokens") + 1), "host", "left")
     out = joined.select("id", "url", "html", "tokens").mapInPandas(extract, f"id {kind}, url string, text string, n_chars bigint")
     return out.withColumnsRenamed({"id": id_col, "url": url_col})
