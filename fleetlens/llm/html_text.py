@@ -39,13 +39,19 @@ OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side-bar|footer|cookies?|consent|"
     r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|comments?|respond|disqus|"
     r"login|search|pagination|pager|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+# Names of columns and boxes that may as well hold the post.
+BOX_NAMES = re.compile(r"(?<![^\s_-])(?:side-?bar|widget)(?![^\s_-])", re.I)
 MAIN = {"article", "main"}
+BOX, NAMED, SECTION = range(3)
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Element path, whether a menu or the like holds it, whether the main
-    element does, and text of every block, in page order."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def text_blocks(page: str) -> Iterator[tuple[str, tuple, tuple, str]]:
+    """Element path, the elements around it that look like a menu or the like,
+    the main elements around it, and text of every block, in page order.
+
+    The former are (position, kind), the latter (position, the former around it).
+    """
+    stack: list[tuple[str, str, tuple, tuple]] = [("", "", (), ())]
     held: list[str] = []
     at, end = 0, len(page)
 
@@ -83,13 +89,43 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         while stack[-1][0] in IMPLIED_END.get(name, ()):
             stack.pop()
         names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))
-        _, path, outside, main = stack[-1]
-        outside |= name in OUTSIDE or (name == "header" and not main) or bool(OUTSIDE_NAMES.search(names))
-        stack.append((name, f"{path}/{name}.{names}" if names else f"{path}/{name}", outside, main or name in MAIN or "main" in names.split()))
+        _, path, marks, mains = stack[-1]
+        if name in OUTSIDE - {"form"} or (name == "header" and not mains):
+            marks += ((at, SECTION),)
+        elif name not in ("html", "body") and (name == "form" or OUTSIDE_NAMES.search(names)):
+            marks += ((at, NAMED if OUTSIDE_NAMES.search(BOX_NAMES.sub("", names)) else BOX),)
+        if name in MAIN or "main" in names.split():
+            mains += ((at, marks),)
+        stack.append((name, f"{path}/{name}.{names}" if names else f"{path}/{name}", marks, mains))
     if done := block():
         yield done
 
 
+def readable_blocks(page: str) -> list[tuple[str, bool, str]]:
+    """Element path, whether the main element holds it, and text of every block
+    outside menus and the like.
+
+    An element around the page's main text is no menu, whatever its name: one
+    that holds the longest main element, or nearly all text where there is none,
+    and a form, column or box that holds most of the text.
+    """
+    blocks = list(text_blocks(page))
+    held: Counter[tuple] = Counter()
+    for _, marks, mains, text in blocks:
+        held.update(dict.fromkeys(marks + mains, len(text)))
+    total = sum(len(text) for *_, text in blocks)
+    free = sum(len(text) for _, marks, _, text in blocks if not marks)
+    longest = max({m for _, _, mains, _ in blocks for m in mains}, key=lambda m: (held[m], -m[0]), default=None)
+    marked = {m for _, marks, _, _ in blocks for m in marks}
+    if longest is None:
+        around = {m for m in marked if 10 * held[m] > 9 * total}
+    else:
+        around = set(longest[1]) if held[longest] >= free else set()
+    most = {m for m in marked if 2 * held[m] > total}
+    lifted = {m for m in marked if (m in around and (m in most or m[1] != SECTION)) or (m in most and m[1] == BOX)}
+    return [(path, bool(mains), text) for path, marks, mains, text in blocks if lifted.issuperset(marks)]
+
+
 def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\x1f".join(parts)) - (1 << 63)
 
@@ -247,7 +283,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             for source, tokens in zip(batch["html"], batch["tokens"]):
                 known = set() if tokens is None else set(tokens.tolist())
                 texts.append(" ".join(_chosen([(main, bool(known) and _token(path, text) in known, text)
-                                               for path, outside, main, text in text_blocks(source) if not outside])))
+                                               for path, main, text in readable_blocks(source)])))
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     joined = rows.join(_small(fixed, F.size("tokens") + 1), "host", "left")
