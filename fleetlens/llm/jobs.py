@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, credentials, html_text, licenses, near_texts, near_vectors, packing,
-                           repeats, top_vectors, toxicity)
+from fleetlens.llm import (bpe, credentials, dialogues, html_text, languages, licenses, near_texts, near_vectors,
+                           packing, phrases, repeats, top_vectors, toxicity)
 
 REJECTED_FROM = 0.7
 
@@ -85,6 +85,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.main_texts(_table(spark, folder, "pages"))
 
 
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    found = languages.predict_languages(docs, languages.train_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def dialogue_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared beginnings of all conversations, each with up to three opening turns of its block's first."""
+    own = dialogues.turn_sequences(_table(spark, folder, "conversations"))
+    return dialogues.prefix_trie(dialogues.with_shared_openings(own))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two and three words that belong together, best 2000 of each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
 # Stages of a corpus build: each takes and returns the columns of ``documents``.
 
 
