@@ -5,9 +5,10 @@ segment tree.  The root names the leftmost pair of lowest rank; a merge
 changes three leaves, each in logarithmic time, so a single pre-token of a
 hundred thousand characters is no special case.
 
-Texts are cut at single blanks in front of a visible character.  No pre-token
-crosses such a cut, so the pieces are encoded independently and their ids are
-kept in a bounded cache of each Python worker.
+Texts are cut in front of blanks that a visible character follows.  No pre-token
+crosses such a cut, so the pieces are encoded independently.  Equal pieces are
+told by 64-bit hashes, and each Python worker keeps the ids of those it met last
+in a few flat arrays of bounded size.
 """
 
 from __future__ import annotations
@@ -18,20 +19,26 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.words import ranges_hash
+
 # Split pattern of byte-level vocabularies: contractions, then letters,
 # numbers and other signs with one leading blank, then white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = 1 << 62
-CACHED_PIECES = 500_000
-BLOCK_CHARACTERS = 8_000_000
+# Ids kept by a Python worker, at four bytes each and twenty more for every piece.
+KEPT_IDS = 4_000_000
+BLOCK_CHARACTERS = 2_000_000
+# Bytes behind a blank that certainly begin a visible character: some characters
+# that start with the bytes left out are white space.
+VISIBLE = np.ones(256, bool)
+VISIBLE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 MERGED_TOGETHER = 4096
 
 
@@ -70,6 +77,46 @@ class PairRanks:
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
 
+class KnownIds:
+    """Ids of pieces by the hash of their bytes.
+
+    When it is full, the older half of the ids goes.
+    """
+
+    def __init__(self):
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each hash, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.rows[at], -1)
+
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Add distinct new pieces."""
+        rows = len(self.first) - 1 + np.arange(len(hashes))
+        self.first = np.append(self.first, len(self.ids) + np.cumsum(sizes))
+        self.ids = np.concatenate((self.ids, ids))
+        every, rows = np.concatenate((self.hashes, hashes)), np.concatenate((self.rows, rows))
+        order = np.argsort(every, kind="stable")
+        self.hashes, self.rows = every[order], rows[order]
+
+    def trim(self) -> None:
+        if len(self.ids) > KEPT_IDS:
+            gone = int(np.searchsorted(self.first, len(self.ids) - KEPT_IDS // 2))
+            stay = self.rows >= gone
+            self.hashes, self.rows = self.hashes[stay], self.rows[stay] - gone
+            self.ids = self.ids[self.first[gone]:].copy()
+            self.first = self.first[gone:] - self.first[gone]
+
+    def read(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the rows one after another, and how many each has."""
+        first, sizes = self.first[rows], self.first[rows + 1] - self.first[rows]
+        return self.ids[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)], sizes
+
+
 class ByteBpe:
     """Encoder and decoder of one byte-level vocabulary file."""
 
@@ -93,9 +140,7 @@ class ByteBpe:
         self.bytes_of |= {i: token.encode() for token, i in self.added.items()}
         self._added_split = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self._pre_tokens = regex.compile(PRE_TOKEN)
-        self._unsafe_blank = re.compile(r" (?:\s|\Z)")
-        self._safe_blank = re.compile(r" (?=\S)")
-        self._known: dict[str, bytes] = {}
+        self._known = KnownIds()
 
     def merge(self, token: bytes) -> list[int]:
         """Ids of one pre-token of any length."""
@@ -176,39 +221,52 @@ class ByteBpe:
         flat, ends = ids[kept].astype("<u4").tobytes(), np.cumsum(kept.sum(1)) * 4
         return [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
-    def _merge_all(self, tokens: set[str]) -> dict[str, bytes]:
-        out, classes = {}, {8: ([], []), 16: ([], []), 32: ([], [])}
-        for token in tokens:
-            raw = token.encode("utf-8")
-            if len(raw) > 32:
-                out[token] = np.array(self.merge(raw), "<u4").tobytes()
-            else:
-                names, members = classes[8 if len(raw) <= 8 else 16 if len(raw) <= 16 else 32]
-                names.append(token)
-                members.append(raw)
-        for leaves, (names, members) in classes.items():
+    def _merge_all(self, tokens: list[bytes]) -> list[bytes]:
+        """Ids of each pre-token."""
+        out: list[bytes] = [b""] * len(tokens)
+        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        for i in np.flatnonzero(size > 32).tolist():
+            out[i] = np.array(self.merge(tokens[i]), "<u4").tobytes()
+        for shortest, leaves in ((0, 8), (9, 16), (17, 32)):
+            members = np.flatnonzero((size >= shortest) & (size <= leaves)).tolist()
             for at in range(0, len(members), MERGED_TOGETHER):
-                part = slice(at, at + MERGED_TOGETHER)
-                out.update(zip(names[part], self.merge_many(members[part], leaves)))
+                part = members[at:at + MERGED_TOGETHER]
+                for i, ids in zip(part, self.merge_many([tokens[i] for i in part], leaves)):
+                    out[i] = ids
         return out
 
-    def _pre_split(self, piece: str) -> tuple[str, ...]:
-        """Pre-tokens of a piece that follows a blank."""
-        if piece.isalpha():
-            return (" " + piece,)
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            return " " + piece[:-1], piece[-1]
-        return tuple(self._pre_tokens.findall(" " + piece))
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode the pieces that the cache lacks."""
-        new = pieces.difference(self._known)
-        if len(self._known) + len(new) > CACHED_PIECES:
-            self._known, new = {}, pieces
-        split = {p: self._pre_split(p) for p in new}
-        ids = self._merge_all(set(chain.from_iterable(split.values())))
-        for piece, tokens in split.items():
-            self._known[piece] = ids[tokens[0]] if len(tokens) == 1 else b"".join(map(ids.__getitem__, tokens))
+    def _pre_split(self, piece: str) -> list[str]:
+        """Pre-tokens of a piece."""
+        word = piece[1:]
+        if piece[:1] == " ":
+            if word.isalpha():
+                return [piece]
+            if word[-1:] in (",", ".") and word[:-1].isalpha():
+                return [piece[:-1], piece[-1]]
+        return self._pre_tokens.findall(piece)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Encode distinct pieces that are not known yet."""
+        split = [self._pre_split(piece.decode("utf-8")) for piece in pieces]
+        number: dict[str, int] = {}
+        used = np.array([number.setdefault(token, len(number)) for tokens in split for token in tokens], np.int64)
+        tokens = [token.encode("utf-8") for token in number]
+        end = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+        chars = np.frombuffer(b"".join(tokens), np.uint8).astype(np.uint64)
+        token_hashes = ranges_hash(chars, np.append(0, end[:-1]), end)
+        new = np.flatnonzero(self._known.find(token_hashes) < 0)
+        merged = self._merge_all([tokens[i] for i in new.tolist()])
+        self._add(token_hashes[new], merged)
+        # What is left are pieces of several pre-tokens.
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        left = np.flatnonzero(counts > 1)
+        ids, sizes = self._known.read(self._known.find(token_hashes[used[np.repeat(counts > 1, counts)]]))
+        first = np.cumsum(counts[left]) - counts[left]
+        self._known.add(hashes[left], np.add.reduceat(sizes, first) if len(left) else sizes, ids)
+
+    def _add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self._known.add(hashes, sizes, np.frombuffer(b"".join(ids), "<u4"))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -222,22 +280,35 @@ class ByteBpe:
         yield from self._encode_block(block)
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
-        """Cut each text at the added tokens, and what lies between them into
-        its start and the pieces that follow a single blank."""
-        cut = []
-        for text in texts:
-            parts = self._added_split.split(text) if any(t in text for t in self.added) else [text]
-            cut.append([(part, []) if part in self.added else (pieces[0], pieces[1:]) for part in parts
-                        for pieces in [self._safe_blank.split(part) if self._unsafe_blank.search(part)
-                                       else part.split(" ")]])
-        self._learn(set().union(*(pieces for parts in cut for _, pieces in parts)))
-        starts = {start: self._pre_tokens.findall(start) for parts in cut for start, _ in parts}
-        ids = self._merge_all(set(chain.from_iterable(starts.values())))
+        """Cut each text at the added tokens and encode what lies between them."""
+        cut = [self._added_split.split(text) if any(t in text for t in self.added) else [text] for text in texts]
+        plain = self._encode_plain([part for parts in cut for part in parts[::2]])
         for parts in cut:
-            yield b"".join(
-                self.added[start].to_bytes(4, "little") if start in self.added
-                else b"".join(map(ids.__getitem__, starts[start])) + b"".join(map(self._known.__getitem__, pieces))
-                for start, pieces in parts)
+            yield b"".join(self.added[part].to_bytes(4, "little") if i % 2 else next(plain) for i, part in enumerate(parts))
+
+    def _encode_plain(self, texts: list[str]) -> Iterator[bytes]:
+        raw = [text.encode("utf-8") for text in texts]
+        data = b"".join(raw)
+        if not data:
+            return iter([b""] * len(texts))
+        chars = np.frombuffer(data, np.uint8)
+        text_end = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
+        starts = np.zeros(len(chars) + 1, bool)
+        starts[:-2] = (chars[:-1] == 0x20) & VISIBLE[chars[1:]]
+        # Behind a text's last blank stands another text.
+        starts[text_end[:-1] - 1] = False
+        starts[0] = starts[text_end] = True
+        begin = np.flatnonzero(starts)
+        begin, end = begin[:-1], begin[1:]
+        hashes = ranges_hash(chars.astype(np.uint64), begin, end)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        self._known.trim()
+        new = np.flatnonzero(self._known.find(distinct) < 0)
+        self._learn(distinct[new], [data[a:b] for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist())])
+        ids, sizes = self._known.read(self._known.find(distinct)[which])
+        bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(begin, text_end)] * 4
+        flat = ids.astype("<u4").tobytes()
+        return (flat[a:b] for a, b in zip([0, *bounds[:-1].tolist()], bounds.tolist()))
 
     def decode(self, ids: bytes) -> bytes:
         """UTF-8 of the text that the ids stand for; broken sequences become U+FFFD."""
@@ -272,18 +343,19 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     path = vocabulary_path(vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_bpe(path)
         for batch in batches:
-            rows = []
-            for ids in bpe.encode_all(batch["text"]):
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                             hashlib.sha256(bpe.decode(ids)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "id", batch["id"].array)
-            yield out
+            rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
+                    for ids in bpe.encode_all(batch.column("text").to_pylist())]
+            values = zip(*rows) if rows else ((), (), ())
+            types = (pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), *(pa.array(v, t) for v, t in zip(values, types))], ["id", *columns])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInPandas(run, f"id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return (texts.mapInArrow(run, f"id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
             .withColumnRenamed("id", id_col))

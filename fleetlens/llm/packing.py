@@ -4,7 +4,8 @@ Pieces are dealt into partitions and packed there by best-fit decreasing.  A
 lower bound from dual feasible functions certifies each partition's sequence
 count.  Partitions above their bound give the documents of their sequences
 that are not full to a common pool, which is dealt anew and packed again, as
-long as that saves sequences.
+long as that saves sequences.  At last, sequences of all partitions that are at
+most half full are packed together in the same way.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from fleetlens.llm.bpe import vocabulary_path, worker_bpe
 from fleetlens.session import checkpoint_root
 
 PIECES_PER_PARTITION = 100_000
-MAX_EXCHANGES = 4
 PIECE_COLUMNS = "piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE_NAMES = ["id", "piece", "start", "length", "ids_crc32"]
+PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024,
@@ -35,21 +37,22 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     path = vocabulary_path(vocabulary)
     end = end_id.to_bytes(4, "little")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_bpe(path)
         for batch in batches:
             rows = []
-            for key, ids in zip(batch["id"], bpe.encode_all(batch["text"])):
+            for row, ids in enumerate(bpe.encode_all(batch.column("text").to_pylist())):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(key, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                         for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+                rows += [(row, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            row, *values = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), *(pa.array(v, t) for v, t in zip(values, PIECE_TYPES))], PIECE_NAMES)
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(run, f"id {id_type}, {PIECE_COLUMNS}")
+    return texts.mapInArrow(run, f"id {id_type}, {PIECE_COLUMNS}")
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -98,26 +101,28 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def _pack_once(pieces: DataFrame, n_pieces: int, capacity: int, turn: int) -> DataFrame:
     """Deal the pieces into partitions of bounded size and pack each one.
 
-    ``open`` marks pieces in sequences with room left, of partitions whose
-    count is above their lower bound.
+    Adds ``fill`` of each piece's sequence and ``above``, whether its partition's
+    count is above the lower bound.
     """
     partitions = max(1, -(-n_pieces // PIECES_PER_PARTITION))
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def pack(group: pa.Table) -> pa.Table:
         lengths = group["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
-        above = bins.max() + 1 > fewest_bins(lengths, capacity)
-        fill = np.bincount(bins, weights=lengths)
-        part = int(group["part"].iloc[0])
-        return group.drop(columns="part").assign(
-            sequence_id=(turn * (1 << 58)) + (part << 32) + bins, offset=offsets, open=above & (fill[bins] < capacity))
+        above = bool(bins.max() + 1 > fewest_bins(lengths, capacity))
+        fill = np.bincount(bins, weights=lengths).astype(np.int64)
+        sequence = (turn << 52) + (group["part"][0].as_py() << 28) + bins
+        out = group.select(PIECE_NAMES)
+        for name, values in (("sequence_id", sequence), ("offset", offsets), ("fill", fill[bins]),
+                             ("above", np.full(len(bins), above))):
+            out = out.append_column(name, pa.array(values))
+        return out
 
     id_type = pieces.schema["id"].dataType.simpleString()
-    return (pieces.select("id", "piece", "start", "length", "ids_crc32",
-                          F.pmod(F.xxhash64("id", "piece", "start", "length", F.lit(turn)), F.lit(partitions))
-                          .cast("int").alias("part"))
-            .groupBy("part").applyInPandas(
-                pack, f"id {id_type}, {PIECE_COLUMNS}, sequence_id bigint, offset bigint, open boolean"))
+    return (pieces.select(*PIECE_NAMES, F.pmod(F.xxhash64("id", "piece", "start", "length", F.lit(turn)), F.lit(partitions))
+                          .alias("part"))
+            .groupBy("part").applyInArrow(
+                pack, f"id {id_type}, {PIECE_COLUMNS}, sequence_id bigint, offset bigint, fill bigint, above boolean"))
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024,
@@ -132,15 +137,19 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     checkpoint_root(docs.sparkSession)
     pieces = token_pieces(docs, id_col, text_col, capacity, end_id, vocabulary).checkpoint()
-    n = pieces.count()
-    packed = _pack_once(pieces, n, capacity, 0).checkpoint()
-    for turn in range(1, MAX_EXCHANGES + 1):
-        pool = packed.filter("open")
-        before, n = pool.agg(F.count_distinct("sequence_id"), F.count(F.lit(1))).first()
-        if n == 0:
-            break
-        again = _pack_once(pool, n, capacity, turn).checkpoint()
-        if again.select("sequence_id").distinct().count() >= before:
-            break
-        packed = packed.filter("not open").unionByName(again)
-    return packed.drop("open").withColumnRenamed("id", id_col)
+    packed, turn = _pack_once(pieces, pieces.count(), capacity, 0).checkpoint(), 0
+    open_sequences = F.col("above") & (F.col("fill") < capacity)
+    for pooled in (open_sequences, F.col("fill") <= capacity // 2):
+        while True:
+            turn += 1
+            pool = packed.filter(pooled)
+            before, parts, n = pool.agg(F.count_distinct("sequence_id"), F.count_distinct(F.shiftright("sequence_id", 28)),
+                                        F.count(F.lit(1))).first()
+            # One partition's sequences were packed together already.
+            if parts < 2:
+                break
+            again = _pack_once(pool, n, capacity, turn).checkpoint()
+            if again.select("sequence_id").distinct().count() >= before:
+                break
+            packed = packed.filter(~pooled).unionByName(again)
+    return packed.drop("fill", "above").withColumnRenamed("id", id_col)
