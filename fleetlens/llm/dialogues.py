@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -189,13 +191,16 @@ def prefix_trie(sequences: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> D
 
     def peel_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, ["key"]):
-            for _, group in frame.groupby("key", sort=False):
-                top = int(group["top"].iloc[0])
-                nodes = pd.DataFrame(peel(group.to_dict("records"), top))
-                # Only the node that is handed up needs its way from the root.
-                for column, end in (("path", top + 1), ("words", top)):
-                    nodes[column] = [v[:end] if d == top else None for v, d in zip(nodes[column], nodes["depth"])]
-                yield nodes[[*NODE_COLUMNS, "key", "path", "words"]]
+            found = []
+            for _, group in groupby(frame.to_dict("records"), itemgetter("key")):
+                group = list(group)
+                top = group[0]["top"]
+                for node in peel(group, top):
+                    # Only the node that is handed up needs its way from the root.
+                    way = (node["path"][:top + 1], node["words"][:top]) if node["depth"] == top else (None, None)
+                    found.append((*(node[c] for c in (*NODE_COLUMNS, "key")), *way))
+            columns = dict(zip((*NODE_COLUMNS, "key", "path", "words"), zip(*found)))
+            yield pd.DataFrame(columns | {"parent_conv_id": pd.array(columns["parent_conv_id"], "Int64")})
 
     quiet = ended.filter(F.col("top") < F.size("path")).withColumn("key", F.get("path", F.col("top")))
     nodes = stored(gathered(quiet, ["key"]).mapInPandas(peel_groups, NODE), "nodes")

@@ -52,9 +52,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = credentials.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == credentials.KINDS.index(kind))).cast("bigint")
     known = F.filter("secrets", lambda s: s["kind"] != credentials.KINDS.index("entropy"))
-    return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in credentials.KINDS),
+    return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in credentials.KINDS if k != "entropy"),
                         F.sha2(credentials.span_list(known), 256).alias("base_sha256"),
-                        credentials.span_list(F.col("secrets")).alias("spans"))
+                        credentials.span_list(F.col("secrets")).alias("spans"), number("entropy").alias("n_entropy"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

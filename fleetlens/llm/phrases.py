@@ -27,7 +27,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"
 TO_GAP = bytes(GAP[0] if b in PIECE_ENDS else b for b in range(256))
 GAP_HASH = ranges_hash(np.frombuffer(GAP, np.uint8).astype(np.uint64), np.array([0]), np.array([1]))[0]
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 5_000_000
 BLOCK = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary())]
 WORDS = pa.schema([*BLOCK, ("word", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])
 PAIRS = pa.schema([*BLOCK, ("first", pa.list_(pa.int64())), ("last", pa.list_(pa.int64())),

@@ -3,9 +3,10 @@
 Every word weighs the log-odds of occurring in toxic against clean texts,
 smoothed by a Dirichlet prior with the frequencies of both together.  Words
 are known by themselves or by their first letters, which catches inflected
-forms.  One linear scan finds all maximal segments of a text.  Their scores
-are calibrated against the extreme values that texts of the same length reach
-by chance, and a logistic curve turns the result into a probability.
+forms.  One linear scan over the words finds all maximal segments of a text.
+Their scores are calibrated against the extreme values that clean texts of the
+same length reach by chance, and a logistic curve turns the result into a
+probability.  A text without a toxic segment gives no evidence, however short.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log
+from math import exp, inf, log
 
 import numpy as np
 import pandas as pd
@@ -23,19 +24,21 @@ from pyspark.sql import functions as F
 STEMS = (4, 5)
 PRIOR = 20.0
 FEWEST_TEXTS = 4
+# A word speaks for toxicity from these log-odds on; lower ones only tell, for
+# instance, in which language most toxic texts are.
 LEAST_LOG_ODDS = 2.0
+# Log-odds nearer to zero than so many standard errors count as zero.
 LEAST_Z = 3.0
-LARGEST_LEXICON = 20_000
+# Every word costs this much, so that segments end where nothing speaks for them.
 BACKGROUND = 0.05
-EULER = 0.5772156649
 CACHED_WORDS = 200_000
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of words and word beginnings (ending in ``*``), the extreme-value
-    constant of clean texts, and the logistic curve."""
+    """Log-odds of words and word beginnings (ending in ``*``), the share of clean
+    texts whose best segment passes the logarithm of their length, and the logistic curve."""
 
     weights: dict[str, float]
     chance: float
@@ -44,23 +47,23 @@ class ToxicityModel:
 
 
 def word_keys(word: str) -> list[str]:
-    """Under which entries a word of a lower-cased text may be listed."""
+    """Under which entries a word of a lower-cased text may be listed, the closest first."""
     word = _EDGES.sub("", word)
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) > n)] if word else []
+    return [word, *(word[:n] + "*" for n in sorted(STEMS, reverse=True) if len(word) > n)] if word else []
 
 
-def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
+def maximal_segments(weights: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of a text as (first word, last word, score).
 
-    ``hits`` are the words with a weight; each word between costs ``BACKGROUND``.
     A segment joins an earlier one only if that raises the score of both.
     """
     held: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
-    total, at = 0.0, -1
-    for i, weight in hits:
-        total -= BACKGROUND * (i - at - 1)
+    total = 0.0
+    for i, weight in enumerate(weights):
         first, before = i, total
-        total, at = total + weight, i
+        total += weight
+        if weight <= 0:
+            continue
         while held:
             k = len(held) - 1
             while k >= 0 and held[k][2] >= before:
@@ -79,19 +82,26 @@ class _Weights(dict):
         self._weights = weights
 
     def __missing__(self, word: str) -> float:
-        weight = max((self._weights.get(k, 0.0) for k in word_keys(word)), default=0.0)
+        weight = next((self._weights[k] for k in word_keys(word) if k in self._weights), 0.0) - BACKGROUND
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = weight
         return weight
 
 
-def _evidence(text: str, weights: _Weights) -> tuple[float, list[tuple[int, int, float]]]:
-    """Log of the summed odds of all segments per word of the text, and the segments."""
-    words = text.lower().split()
-    segments = maximal_segments([(i, w) for i, w in enumerate(map(weights.__getitem__, words)) if w > 0])
+def _excess(text: str, weights: _Weights) -> tuple[float, list[tuple[int, int, float]]]:
+    """Logarithm of the summed odds of a text's segments per word, and the segments
+    that pass the text's length by themselves."""
+    scores = list(map(weights.__getitem__, text.lower().split()))
+    segments, length = maximal_segments(scores), log(len(scores) + 1)
     top = max((s for *_, s in segments), default=0.0)
-    return top + log(sum(exp(s - top) for *_, s in segments) or 1.0) - log(len(words) + 1), segments
+    excess = top + log(sum(exp(s - top) for *_, s in segments)) - length if segments else -inf
+    return excess, [s for s in segments if s[2] > length]
+
+
+def _evidence(excess: float, chance: float) -> float:
+    """The excess against what chance gives clean texts, from 0 for texts without segments."""
+    return float(np.logaddexp(0, excess - log(chance)))
 
 
 def _balanced(labelled: DataFrame, per_class: int) -> DataFrame:
@@ -128,25 +138,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     odds = lambda n, size: F.log((F.col(n) + part) / (size + PRIOR - F.col(n) - part))
     spread = F.sqrt(1 / (F.col("n1") + part) + 1 / (F.col("n0") + part))
     lexicon = (sample.filter("fits").mapInPandas(keys, "key string, toxic int").groupBy("key")
-               .agg(n1.alias("n1"), n0.alias("n0")).filter(F.col("n1") >= FEWEST_TEXTS)
+               .agg(n1.alias("n1"), n0.alias("n0")).filter(F.col("n1") + F.col("n0") >= FEWEST_TEXTS)
                .withColumn("weight", odds("n1", toxic) - odds("n0", clean))
-               .filter((F.col("weight") >= LEAST_LOG_ODDS) & (F.col("weight") / spread >= LEAST_Z))
-               .orderBy(F.desc("weight"), "key").limit(LARGEST_LEXICON))
+               .filter((F.abs("weight") / spread >= LEAST_Z) & ((F.col("weight") >= LEAST_LOG_ODDS) | (F.col("weight") < 0)))
+               .select("key", "weight"))
     weights = {r["key"]: r["weight"] for r in lexicon.collect()} if toxic and clean else {}
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Weights(weights)
         for batch in batches:
-            yield pd.DataFrame({"x": [_evidence(t, known)[0] for t in batch["text"]], "toxic": batch["toxic"].array})
+            yield pd.DataFrame({"x": [_excess(t, known)[0] for t in batch["text"]], "toxic": batch["toxic"].array})
 
     held = sample.filter("not fits").mapInPandas(measure, "x double, toxic int").toPandas()
     sample.unpersist()
     x, y = held["x"].to_numpy(), held["toxic"].to_numpy(dtype=float)
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.01
-        return ToxicityModel({}, 0.0, log(share / (1 - share)), 0.0)
-    chance = float(x[y == 0].mean()) - EULER
-    return ToxicityModel(weights, chance, *_logistic(x - chance, y))
+        return ToxicityModel({}, 1.0, log(share / (1 - share)), 0.0)
+    chance = float(((x > 0) & (y == 0)).sum() + 0.5) / float((y == 0).sum() + 1)
+    return ToxicityModel(weights, chance, *_logistic(np.array([_evidence(v, chance) for v in x]), y))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -176,11 +186,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         for batch in batches:
             scores, passages = [], []
             for text in batch:
-                x, segments = _evidence(text, known)
-                z = model.intercept + model.slope * (x - model.chance)
+                excess, segments = _excess(text, known)
+                z = model.intercept + model.slope * _evidence(excess, model.chance)
                 scores.append(1 / (1 + exp(-max(-30.0, min(30.0, z)))))
-                floor = log(len(text) + 1) + model.chance
-                passages.append([s for s in segments if s[2] > floor])
+                passages.append(segments)
             yield pd.DataFrame({"score": scores, "passages": [
                 [{"first": a, "last": b, "score": s} for a, b, s in p] for p in passages]})
 

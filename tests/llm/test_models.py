@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetlens.llm.bpe import ByteBpe, vocabulary_path
+from fleetlens.llm.bpe import ByteBpe, round_trip, vocabulary_path
 from fleetlens.llm.near_vectors import near_vectors
 from fleetlens.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from fleetlens.llm.top_vectors import top_vectors
@@ -92,9 +92,30 @@ def test_bound_never_exceeds_a_packing():
     assert fewest_bins(np.full(10, 60), 100) == 10
 
 
-def test_segments_join_only_where_both_gain():
-    assert [s[:2] for s in maximal_segments([(0, 5.0), (3, 5.0), (900, 4.0)])] == [(0, 3), (900, 900)]
-    assert maximal_segments([]) == []
+def _best_segments(weights, first=0):
+    """The best segment (the shortest if equal), then those left and right of it."""
+    spans = [(sum(weights[a:b]), a - b, a, b) for a in range(len(weights)) for b in range(a + 1, len(weights) + 1)]
+    score, _, a, b = max(spans, default=(0, 0, 0, 0))
+    if score <= 0:
+        return []
+    return (_best_segments(weights[:a], first) + [(first + a, first + b - 1, score)]
+            + _best_segments(weights[b:], first + b))
+
+
+def test_segments_match_searching_all_of_them():
+    random.seed(7)
+    for _ in range(300):
+        weights = [random.randint(-40, 40) / 8 + random.random() / 64 for _ in range(random.randint(0, 14))]
+        got, want = maximal_segments(weights), _best_segments(weights)
+        assert [s[:2] for s in got] == [s[:2] for s in want]
+        assert np.allclose([s[2] for s in got], [s[2] for s in want])
+
+
+def test_large_ids_stay_exact_beside_null_ids(spark):
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "a b"), (large, None)], "doc_id bigint, text string").coalesce(1)
+    for result in (round_trip(docs), pack_documents(docs)):
+        assert sorted(str(r["doc_id"]) for r in result.collect()) == [str(large), str(large), "None"]
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -111,6 +132,9 @@ def test_toxicity_on_held_out_texts(spark):
     scored = {r["doc_id"]: r["score"] for r in score_toxicity(docs, train_toxicity(docs, labels)).collect()}
     assert all((scored[i] >= 0.7) == bool(y) for i, _, y in rows)
     assert scored[1000] == scored[1001] < 0.7
+    model = train_toxicity(docs, labels)
+    short = spark.createDataFrame([("hello",), ("thank you",), ("w1",)], "text string")
+    assert {r["score"] for r in score_toxicity(short, model).collect()} == {scored[1000]}
     unknown = train_toxicity(docs, labels.filter("toxic > 1"))
     assert {r["score"] < 0.7 for r in score_toxicity(docs, unknown).collect()} == {True}
 
