@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.frames import latest_as_of
 from fleetlens.functions.numeric import scaled
 from fleetlens.functions.text import has_text, trim_ws
 
@@ -124,43 +123,53 @@ def volume_free_space(latest_states: DataFrame, keys=("source_server",)) -> Data
     return pairs.groupBy(*keys).agg(F.sum("_gb").cast("decimal(18,2)").alias("free_space_gb"))
 
 
-def states_as_of(probes: DataFrame, states: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Each database's latest snapshot at or before each probe time.
-
-    Output: (server_key, snapshot_at, database_id, _s) where ``_s`` is the
-    state row; the latest is the greatest ``_s``, which leads with
-    ``observed_at``.  Every database known on a server gets one marker per
-    probe time of that server (the result has that grain), and
-    ``latest_as_of`` finds its state without a range join or a sort of one
-    database's snapshots in one task.
-    """
-    rows = states.select(
-        server_key(F.col("source_server")).alias("server_key"), "database_id", "observed_at",
-        F.struct("observed_at", "name", "volume_mount_point", "volume_available_bytes",
-                 "is_cdc_enabled", "is_published", "is_distributor").alias("_s"))
-    times = probes.select(server_key(F.col("roster_name")).alias("server_key"),
-                          "snapshot_at").distinct()
-    markers = rows.select("server_key", "database_id").distinct().join(times, "server_key")
-    return (latest_as_of(markers, rows, ["server_key", "database_id"], "snapshot_at", "observed_at",
-                         F.col("_s"), "_s", bucket_seconds)
-            .filter(F.col("_s").isNotNull())
-            .select("server_key", "snapshot_at", "database_id", "_s"))
-
-
 def fleet_facts_as_of(probes: DataFrame, states: DataFrame) -> DataFrame:
     """Per (server_key, snapshot_at): database counts, free space and the
-    change-capture flag from the databases known at that time."""
-    asof = states_as_of(probes, states)
-    counts = asof.groupBy("server_key", "snapshot_at").agg(
-        F.count(F.lit(1)).alias("total_databases"),
-        F.count_if(F.col("database_id") > 4).alias("user_databases"),
-        F.count_if(F.col("database_id") <= 4).alias("system_databases"),
-        F.max(F.col("_s.is_cdc_enabled") == 1).alias("has_cdc"))
-    free = volume_free_space(
-        asof.select("server_key", "snapshot_at", "_s.volume_mount_point",
-                    "_s.volume_available_bytes"),
-        keys=("server_key", "snapshot_at"))
-    return counts.join(free, ["server_key", "snapshot_at"], "left")
+    change-capture flag from each database's latest state at that time.
+
+    Every snapshot counts as a change at the server's next probe.  What a
+    database adds to the totals, and what its state before no longer does, are
+    summed per probe; running sums then give the totals of each probe.  A
+    database that stays as it is costs nothing at later probes.
+    """
+    times = probes.select(server_key(F.col("roster_name")).alias("server_key"), "snapshot_at").dropna().distinct()
+    listed = times.groupBy("server_key").agg(F.sort_array(F.collect_list("snapshot_at")).alias("_times"))
+    free = scaled(F.col("volume_available_bytes"), GB).alias("gb")
+    state = F.struct("observed_at", "name", F.struct("volume_mount_point", free).alias("volume"),
+                     F.coalesce(F.col("is_cdc_enabled") == 1, F.lit(False)).cast("int").alias("cdc"))
+    per_database = Window.partitionBy("server_key", "database_id").orderBy("snapshot_at")
+    changes = (states.select(server_key(F.col("source_server")).alias("server_key"), "database_id", "observed_at", state.alias("_s"))
+               .filter(F.col("database_id").isNotNull()).join(listed, "server_key")
+               .withColumn("snapshot_at", F.get(F.filter("_times", lambda t: t >= F.col("observed_at")), F.lit(0)))
+               .filter(F.col("snapshot_at").isNotNull())
+               .groupBy("server_key", "database_id", "snapshot_at").agg(F.max("_s").alias("_s"))
+               .withColumn("_before", F.lag("_s").over(per_database)))
+
+    new = F.col("_before").isNull().cast("int")
+    counted = changes.select(
+        "server_key", "snapshot_at", new.alias("all"), (new * (F.col("database_id") > 4).cast("int")).alias("user"),
+        (F.col("_s.cdc") - F.coalesce("_before.cdc", F.lit(0))).alias("cdc"))
+
+    # A volume and its rounded free space count once, however many databases report them.
+    volume = ["server_key", "volume_mount_point", "gb"]
+    reports = (changes.select("server_key", "snapshot_at", F.inline(F.array(
+                   F.struct(F.col("_s.volume").alias("v"), F.lit(1).alias("n")),
+                   F.struct(F.col("_before.volume").alias("v"), F.when(F.col("_before").isNotNull(), -1).alias("n")))))
+               .filter("n is not null and v.gb is not null").select("server_key", "snapshot_at", "v.*", "n")
+               .groupBy(*volume, "snapshot_at").agg(F.sum("n").alias("n")))
+    so_far = F.sum("n").over(Window.partitionBy(*volume).orderBy("snapshot_at"))
+    shown = (so_far > 0).cast("int") - (so_far - F.col("n") > 0).cast("int")
+    space = (reports.withColumn("shown", shown)
+             .select("server_key", "snapshot_at", F.col("shown").alias("volumes"), (F.col("shown") * F.col("gb")).alias("gb")))
+
+    sums = ("all", "user", "cdc", "volumes", "gb")
+    to_probe = Window.partitionBy("server_key").orderBy("snapshot_at")
+    total = {c: F.coalesce(F.sum(c).over(to_probe), F.lit(0)) for c in sums}
+    return (times.unionByName(counted, allowMissingColumns=True).unionByName(space, allowMissingColumns=True)
+            .groupBy("server_key", "snapshot_at").agg(*(F.sum(c).alias(c) for c in sums))
+            .select("server_key", "snapshot_at", total["all"].alias("total_databases"), total["user"].alias("user_databases"),
+                    (total["all"] - total["user"]).alias("system_databases"), (total["cdc"] > 0).alias("has_cdc"),
+                    F.when(total["volumes"] > 0, total["gb"]).cast("decimal(18,2)").alias("free_space_gb")))
 
 
 def _case_sensitivity(collation: Column) -> Column:

@@ -89,6 +89,22 @@ def ranked_rows(df: DataFrame, keys: list[str], num_partitions: int | None = Non
                     .alias("rank")))
 
 
+def staged_in_order(df: DataFrame, keys: list[str], path: str, num_partitions: int | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` as one key range per file, sorted, and read it back.
+
+    ``_part`` numbers the ranges in key order and ``_pos`` the rows of each,
+    from 0, so a row's global rank needs only the sizes of earlier ranges, and a
+    filter on ``_part`` skips the files outside it.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
+     .write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def ranked_keys(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
     """Keys with their exact global rank (from 1) in key order."""
     return ranked_rows(df.select(*keys), keys, num_partitions)

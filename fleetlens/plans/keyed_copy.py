@@ -2,12 +2,14 @@
 
 The copy moves the source in key order, in batches of ``batch_size`` rows,
 and records every batch in an append-only ledger (batch number, last key,
-running total, times).  Data is written in *waves* of many batches, each
-wave to its own folder, and a wave's ledger rows are appended only after
+running total, times).  The source is read once: what is left of it is staged beside
+the ledger in key order, one key range per file, and every later step reads
+only the ranges it needs.  Data moves to the target in *waves* of many batches,
+each wave to its own folder, and a wave's ledger rows are appended only after
 its data is committed.  Readers trust only ledgered waves, so a stop at any
 point followed by a restart gives the same final target: the restart
 resumes after the last ledgered key and rewrites an unledgered wave in
-place.  Only wave boundary keys and counts reach the driver.
+place.  Only the size of each key range reaches the driver.
 
 Presets mirror three operating modes: ``CONSERVATIVE`` (small batches,
 preflight, log throttle at 50% before every batch, final count check),
@@ -17,19 +19,19 @@ batches, throttle at 90% checked every fifth batch).
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import keyed_copy as ops
 from fleetlens.operators.keyed_copy import COPY_KEYS
 from fleetlens.session import checkpoint_root
-from fleetlens.sources.storage import has_entries, has_parquet_files, list_dirs, make_dirs, path_exists
+from fleetlens.sources.storage import has_entries, has_parquet_files, list_dirs, make_dirs, path_exists, remove_own
 from fleetlens.sources.tables import COLLECTED_TABLES, read_table
 
 
@@ -50,6 +52,9 @@ FAST = CopyPreset(batch_size=250_000, preflight=True, pause_pct=90.0, check_ever
                   final_check=False)
 
 WAVE_PREFIX = "wave="
+# Kept beside the copied columns: a row's batch, and when the batch's first and
+# last rows were written.
+BATCH, WRITTEN = "_batch_no", "_written_ms"
 # Rows each task slot writes per wave by default: a few hundred MB of
 # typical rows, large enough that task start-up is a small share.
 ROWS_PER_TASK = 2_000_000
@@ -76,7 +81,7 @@ def read_target(spark: SparkSession, target_path: str, ledger_path: str,
     if not paths:
         return None
     df = spark.read.option("basePath", target_path).parquet(*paths)
-    return df.select(*(columns or [c for c in df.columns if c != "wave"]))
+    return df.select(*(columns or [c for c in df.columns if c not in ("wave", BATCH, WRITTEN)]))
 
 
 def _log_wait(usage: Callable[[], float] | None, pause_pct: float | None,
@@ -87,6 +92,23 @@ def _log_wait(usage: Callable[[], float] | None, pause_pct: float | None,
         time.sleep(poll_sec)
 
 
+def _write_wave(staged: DataFrame, offsets: list[tuple[int, int]], begin: int, end: int, size: int,
+                first_batch: int, path: str) -> None:
+    """Write the staged rows of ranks ``begin`` to ``end`` (from 0), reading only their key ranges.
+
+    ``offsets`` holds the number of each of these ranges and the rank it begins with.
+    """
+    spark = staged.sparkSession
+    known = F.broadcast(spark.createDataFrame(offsets, "_part int, _offset bigint"))
+    rank = F.col("_pos") + F.col("_offset")
+    edge = (rank % size == 0) | (rank % size == size - 1) | (rank == end - 1)
+    now = F.expr("CAST(java_method('java.lang.System', 'currentTimeMillis') AS BIGINT)")
+    rows = (staged.filter(F.col("_part").between(offsets[0][0], offsets[-1][0])).join(known, "_part")
+            .filter((rank >= begin) & (rank < end)))
+    (rows.withColumns({BATCH: (F.floor(rank / size) + first_batch).cast("bigint"), WRITTEN: F.when(edge, now)})
+     .drop("_part", "_pos", "_offset").write.mode("overwrite").parquet(path))
+
+
 def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
                    keys: list[str] = COPY_KEYS, preset: CopyPreset = CONSERVATIVE,
                    log_usage: Callable[[], float] | None = None, poll_sec: float = 15.0,
@@ -105,7 +127,6 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
     of sequential jobs does not grow with the cluster's share of the data.
     """
     spark = source.sparkSession
-    checkpoint_root(spark)
     run_id = run_id or uuid.uuid4().hex
     if preset.preflight and not path_exists(spark, target_path):
         raise CopyRefused(f"target {target_path} does not exist")
@@ -129,44 +150,41 @@ def resumable_copy(source: DataFrame, target_path: str, ledger_path: str,
     if rows_per_wave is None:
         rows_per_wave = max(5_000_000, spark.sparkContext.defaultParallelism * ROWS_PER_TASK)
     batches_per_wave = max(1, rows_per_wave // preset.batch_size)
-    first_of_wave = (F.floor((F.col("batch_no") - next_batch) / batches_per_wave) * batches_per_wave + next_batch)
-    if log_usage is not None:
-        # Every checked batch begins a wave, so the log is looked at before it.
-        first_of_wave = F.greatest(F.lit(next_batch), F.floor(F.col("batch_no") / preset.check_every) * preset.check_every)
-    remaining = ops.keyset_after(source, keys, cursor)
-    batches = ops.assign_batches(remaining, keys, preset.batch_size, next_batch)
-    summary = (batches.groupBy("batch_no")
-               .agg(F.count(F.lit(1)).alias("batch_rows"), F.max(F.struct(*keys)).alias("last_key"))
-               .withColumn("wave", first_of_wave)
-               .checkpoint(eager=True))
-    waves = (summary.groupBy("wave")
-             .agg(F.max("last_key").alias("hi"), F.sum("batch_rows").alias("rows"),
-                  F.max(F.pmod(F.col("batch_no"), F.lit(preset.check_every)) == 0).alias("checked"))
-             .orderBy("wave").collect())
-
-    done = 0
-    for wave in waves:
-        _log_wait(log_usage if wave["checked"] else None, preset.pause_pct, poll_sec)
-        started = dt.datetime.now(dt.timezone.utc)
-        hi = [wave["hi"][k] for k in keys]
-        rows = ops.keyset_after(source, keys, cursor).filter(ops._key_at_most(keys, hi))
-        (rows.write.mode("overwrite")
-         .parquet(f"{target_path}/{WAVE_PREFIX}{wave['wave']}"))
-        finished = dt.datetime.now(dt.timezone.utc)
-        running = (F.sum("batch_rows").over(
-            Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            + F.lit(total))
-        (summary.filter(F.col("wave") == wave["wave"])
-         .select(F.lit(run_id).alias("run_id"), "batch_no", "wave", "batch_rows",
-                 running.cast("bigint").alias("total_rows"), "last_key",
-                 F.lit(started).cast("timestamp").alias("started_at"),
-                 F.lit(finished).cast("timestamp").alias("updated_at"))
+
+    staging = f"{ledger_path}/_staged-{uuid.uuid4().hex}"
+    staged = ops.staged_in_order(ops.keyset_after(source, keys, cursor), keys, staging)
+    ranges = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).orderBy("_part").collect()
+    ends = list(accumulate(r["n"] for r in ranges))
+    left, copied = (ends[-1] if ends else 0), total
+    size = preset.batch_size
+    last_batch = next_batch - 1 - (-left // size)
+
+    done, first = 0, next_batch
+    while first <= last_batch:
+        if log_usage is None:
+            after = first + batches_per_wave
+        else:
+            # Every checked batch begins a wave, so the log is looked at before it.
+            after = (first // preset.check_every + 1) * preset.check_every
+        after = min(after, last_batch + 1)
+        if any(b % preset.check_every == 0 for b in range(first, min(after, first + preset.check_every))):
+            _log_wait(log_usage, preset.pause_pct, poll_sec)
+        begin, end = (first - next_batch) * size, min((after - next_batch) * size, left)
+        path = f"{target_path}/{WAVE_PREFIX}{first}"
+        _write_wave(staged, [(r["_part"], e - r["n"]) for r, e in zip(ranges, ends) if e > begin and e - r["n"] < end],
+                    begin, end, size, next_batch, path)
+        batch_end = F.least((F.col(BATCH) - next_batch + 1) * size, F.lit(left))
+        at = lambda ms: F.timestamp_millis(ms)
+        (spark.read.parquet(path).groupBy(BATCH)
+         .agg(F.count(F.lit(1)).alias("batch_rows"), F.max(F.struct(*keys)).alias("last_key"),
+              at(F.min(WRITTEN)).alias("started_at"), at(F.max(WRITTEN)).alias("updated_at"))
+         .select(F.lit(run_id).alias("run_id"), F.col(BATCH).alias("batch_no"), F.lit(first).cast("bigint").alias("wave"),
+                 "batch_rows", (batch_end + copied).cast("bigint").alias("total_rows"), "last_key", "started_at", "updated_at")
          .coalesce(1).write.mode("append").parquet(ledger_path))
-        total += wave["rows"]
-        cursor = hi
-        done += 1
+        total, first, done = copied + end, after, done + 1
         if stop_after_waves is not None and done >= stop_after_waves:
             return total
+    remove_own(spark, staging)
 
     if preset.final_check:
         target = read_target(spark, target_path, ledger_path)

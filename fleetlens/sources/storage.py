@@ -47,3 +47,9 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any file or folder that readers would see."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -100,27 +100,28 @@ def test_report_tables_round_trip(spark, scratch_dir):
     assert set(back.columns) == set(job.server_inventory(spark, root).columns)
 
 
-def test_states_as_of_matches_brute_force(spark):
+def test_facts_at_each_probe_match_brute_force(spark):
     import random
     rnd = random.Random(5)
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    # One busy database with most snapshots, several in the same hour as a probe.
-    states = [("srv1", 5 if i % 4 else rnd.randrange(6, 9), f"db{i}", t0 + dt.timedelta(minutes=rnd.randrange(0, 600)),
-               "C:\\", rnd.randrange(10**9), rnd.choice([0, 1]), 0, 0) for i in range(400)]
-    probes = [(" SRV1 ", t0 + dt.timedelta(minutes=m)) for m in (-5, 0, 37, 125, 300, 301, 599, 900)]
+    # One busy database with most snapshots, several in the same hour as a probe;
+    # few sizes, so that databases often report the same volume and space.
+    states = [(rnd.choice(["srv1", "SRV2"]), 5 if i % 4 else rnd.randrange(2, 9), f"db{i}",
+               t0 + dt.timedelta(minutes=rnd.randrange(0, 600), seconds=i % 60, microseconds=i), rnd.choice(["C:\\", "D:\\", None]),
+               rnd.choice([None, 2**30, 3 * 2**29, 5 * 2**30]), rnd.choice([0, 1, None]), 0, 0) for i in range(400)]
+    probes = [(name, t0 + dt.timedelta(minutes=m)) for name in (" SRV1 ", "srv2", "srv3") for m in (-5, 0, 37, 125, 300, 301, 599, 900)]
     sdf = spark.createDataFrame(states, "source_server string, database_id int, name string, observed_at timestamp, "
                                 "volume_mount_point string, volume_available_bytes long, is_cdc_enabled int, "
                                 "is_published int, is_distributor int")
     pdf = spark.createDataFrame(probes, "roster_name string, snapshot_at timestamp")
-    got = {(r.snapshot_at, r.database_id): (r._s.observed_at, r._s.name)
-           for r in ops.states_as_of(pdf, sdf, bucket_seconds=3600).collect()}
+    got = {(r.server_key, r.snapshot_at.astimezone(dt.timezone.utc)): tuple(r)[2:] for r in ops.fleet_facts_as_of(pdf, sdf).collect()}
     want = {}
-    for _, t in probes:
-        for dbid in {s[1] for s in states}:
-            seen = [s for s in states if s[1] == dbid and s[3] <= t]
-            if seen:
-                best = max(seen, key=lambda s: (s[3], s[2], s[4], s[5], s[6], s[7], s[8]))
-                want[(t, dbid)] = (best[3], best[2])
-    got = {(k[0].replace(tzinfo=dt.timezone.utc) if k[0].tzinfo is None else k[0], k[1]):
-           (v[0].replace(tzinfo=dt.timezone.utc) if v[0].tzinfo is None else v[0], v[1]) for k, v in got.items()}
+    for name, at in probes:
+        latest = {}
+        for s in sorted((s for s in states if s[0].lower() == name.strip().lower() and s[3] <= at), key=lambda s: s[3]):
+            latest[s[1]] = s
+        free = {(s[4], s[5]) for s in latest.values() if s[5] is not None}
+        want[name.strip().lower(), at] = (
+            len(latest), sum(d > 4 for d in latest), sum(d <= 4 for d in latest), any(s[6] == 1 for s in latest.values()),
+            Decimal(sum(b for _, b in free)) / 2**30 if free else None)
     assert got == want

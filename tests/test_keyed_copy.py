@@ -104,3 +104,25 @@ def test_copy_refuses_a_target_with_foreign_files(spark, scratch_dir):
     source.write.parquet(f"{scratch_dir}/target")
     with pytest.raises(job.CopyRefused):
         job.resumable_copy(source, f"{scratch_dir}/target", f"{scratch_dir}/ledger")
+
+
+def test_source_is_read_equally_often_for_one_wave_and_for_many(spark, scratch_dir):
+    rows = spark.createDataFrame([(f"{i:04d}", "I", i, "v") for i in range(400)], SCHEMA).coalesce(1)
+    reads = []
+    for waves, rows_per_wave in enumerate((400, 40)):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        target, ledger = f"{scratch_dir}/target{waves}", f"{scratch_dir}/ledger{waves}"
+        make_dirs(spark, target)
+        preset = job.CopyPreset(batch_size=20, preflight=True, pause_pct=None, check_every=1, final_check=True)
+        assert job.resumable_copy(rows.mapInPandas(count, SCHEMA), target, ledger, KEYS, preset, rows_per_wave=rows_per_wave) == 400
+        reads.append(seen.value)
+        batches = spark.read.parquet(ledger).orderBy("batch_no").collect()
+        assert [b.total_rows for b in batches] == list(range(20, 401, 20))
+        assert all(b.started_at <= b.updated_at for b in batches)
+    assert reads[0] == reads[1]
