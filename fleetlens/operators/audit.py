@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.events import (bit_value, event_time_millis, first_value,
                                         is_well_formed, parse_payload, utc_day)
 from fleetlens.functions.text import wildcard_regex
+from fleetlens.session import checkpoint_root
 
 RAW_COLUMNS = ["source_server", "file_name", "file_offset", "timestamp_utc", "event_data"]
 SHRED_COLUMNS = ["source_server", "file_name", "event_time_utc", "event_name", "database_name",
@@ -58,6 +59,18 @@ def events_in_window(raw: DataFrame, start=None, end=None) -> DataFrame:
     return raw.filter(cond)
 
 
+def spread_over_cores(raw: DataFrame) -> DataFrame:
+    """Deal the rows of fewer files than cores over all cores.
+
+    A small file often is one row group, which a scan gives to a single task;
+    parsing its payloads there takes far longer than moving them.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
+
+
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Adds ``_ev`` (the parsed payload) and ``_ok`` (well-formed).
 
@@ -66,7 +79,7 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     every later filter that the optimizer pushes below it.
     """
     payload = F.explode(F.array(parse_payload(F.col("event_data"))))
-    return (raw.select("*", payload.alias("_xml"))
+    return (spread_over_cores(raw).select("*", payload.alias("_xml"))
             .withColumns({"_ok": is_well_formed(F.col("event_data"), F.col("_xml")),
                           "_ev": F.get("_xml.event", F.lit(0))})
             .drop("_xml"))
@@ -202,13 +215,14 @@ def session_history(raw: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
         "_key_ts": F.col("timestamp_utc")})
     session = ["source_server", "session_id"]
     logout = F.col("event_name") == "logout"
-    # Distinct over every column: both uses below then share one shuffle.
+    # Stored once: both uses below would else parse the payloads again.
+    checkpoint_root(raw.sparkSession)
     events = (login_outcomes(shred_events(keyed))
               .filter(F.col("session_id").isNotNull() & F.col("event_time_utc").isNotNull() & (F.col("is_success") | logout))
               .select(*session, "server_principal_name", "client_app_name", "client_hostname", logout.alias("_out"),
                       F.unix_millis("event_time_utc").alias("_at"), "file_name", "_key_offset", "_key_ts", "_key_payload")
               .distinct()
-              .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1000))))
+              .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1000))).checkpoint())
     out_at, in_at = F.when(F.col("_out"), F.col("_at")), F.when(~F.col("_out"), F.col("_at"))
     later = Window.partitionBy(*session).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     buckets = (events.groupBy(*session, "_b").agg(F.min(out_at).alias("_o"), F.min(in_at).alias("_i"))
