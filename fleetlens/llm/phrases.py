@@ -28,6 +28,8 @@ GAP = b"\xff"
 TO_GAP = bytes(GAP[0] if b in PIECE_ENDS else b for b in range(256))
 GAP_HASH = ranges_hash(np.frombuffer(GAP, np.uint8).astype(np.uint64), np.array([0]), np.array([1]))[0]
 BLOCK_CHARACTERS = 5_000_000
+# Into so many shares the phrases of a language are dealt to find the best of each.
+SHARES = 64
 BLOCK = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary())]
 WORDS = pa.schema([*BLOCK, ("word", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])
 PAIRS = pa.schema([*BLOCK, ("first", pa.list_(pa.int64())), ("last", pa.list_(pa.int64())),
@@ -179,7 +181,10 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     every = candidates[0]
     for more in candidates[1:]:
         every = every.unionByName(more)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = (every.withColumn("cut", weakest_cut()).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    scored = every.withColumn("cut", weakest_cut()).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of a language are among the best of each of its shares.
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))], ["lang"]):
+        scored = (scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+                  .filter(F.col("rank") <= best))
+    return scored.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
