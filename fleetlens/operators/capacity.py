@@ -45,7 +45,12 @@ def _per_sample(counters: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("_counter") == USED_COUNTER, value)).alias("_used_kb")))
 
 
-def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def _database_states(states: DataFrame) -> DataFrame:
+    return states.select("source_server", F.col("name").alias("database_name"), "observed_at", "log_reuse_wait_desc")
+
+
+def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+                       states: DataFrame | None = None) -> DataFrame:
     """One row per database sample with log size and used MB.
 
     Counter and instance names are compared without trailing blanks;
@@ -57,17 +62,31 @@ def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS
     values carried into each bucket come from a small per-bucket summary
     scanned per database.  ``_prev_used_kb``, ``_has_prev`` and
     ``_prev_ts`` give the growth step what precedes each bucket.
+
+    With ``states`` the result also has the ``log_reuse_wait_desc`` that
+    ``attach_reuse_wait`` would add.  Snapshots travel among the samples, so
+    both passes read one shuffle and the counters are scanned once.
     """
-    per = _per_sample(counters).withColumn("_bucket", _bucket(seconds=bucket_seconds))
-    wb = (Window.partitionBy(*DB, "_bucket").orderBy("sample_ts")
+    per = _per_sample(counters).withColumn("_is_sample", F.lit(True))
+    if states is not None:
+        reason = F.struct(F.col("observed_at").alias("t"), F.col("log_reuse_wait_desc").alias("v"))
+        snapshots = _database_states(states).select(*DB, F.col("observed_at").alias("sample_ts"), reason.alias("_state"),
+                                                    F.lit(False).alias("_is_sample"))
+        per = per.unionByName(snapshots, allowMissingColumns=True)
+    per = per.withColumn("_bucket", _bucket(seconds=bucket_seconds)).repartition(*DB, "_bucket")
+    # A snapshot counts for the sample of its own time.
+    wb = (Window.partitionBy(*DB, "_bucket").orderBy("sample_ts", "_is_sample")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inside = (per.withColumn("_size_in", F.last("_size_kb", ignorenulls=True).over(wb))
               .withColumn("_used_in", F.last("_used_kb", ignorenulls=True).over(wb)))
+    if states is not None:
+        inside = inside.withColumn("_state_in", F.max("_state").over(wb))
     summary = per.groupBy(*DB, "_bucket").agg(
         F.max_by("_size_kb", F.when(F.col("_size_kb").isNotNull(), F.col("sample_ts"))).alias("_last_size"),
         F.max_by("_used_kb", F.when(F.col("_used_kb").isNotNull(), F.col("sample_ts"))).alias("_last_used"),
-        F.max("sample_ts").alias("_last_ts"),
-        F.count(F.lit(1)).alias("_n"))
+        F.max(F.when(F.col("_is_sample"), F.col("sample_ts"))).alias("_last_ts"),
+        F.count_if("_is_sample").alias("_n"),
+        *([F.max("_state").alias("_last_state")] if states is not None else []))
     before = (Window.partitionBy(*DB).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = summary.select(
@@ -75,13 +94,15 @@ def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS
         F.last("_last_size", ignorenulls=True).over(before).alias("_prev_size_kb"),
         F.last("_last_used", ignorenulls=True).over(before).alias("_prev_used_kb"),
         F.max("_last_ts").over(before).alias("_prev_ts"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prev_count"))
-    j = inside.join(carried, [*DB, "_bucket"])
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prev_count"),
+        *([F.max("_last_state").over(before).alias("_prev_state")] if states is not None else []))
+    j = inside.filter("_is_sample").join(carried, [*DB, "_bucket"])
     return j.select(
         *DB, "sample_ts", "_bucket", "_prev_used_kb", "_prev_ts", "_prev_count",
         F.col("_prev_ts").isNotNull().alias("_has_prev"),
         scaled(F.coalesce("_size_in", "_prev_size_kb"), 1024).alias("size_mb"),
-        scaled(F.coalesce("_used_in", "_prev_used_kb"), 1024).alias("used_mb"))
+        scaled(F.coalesce("_used_in", "_prev_used_kb"), 1024).alias("used_mb"),
+        *([F.greatest("_state_in", "_prev_state")["v"].alias("log_reuse_wait_desc")] if states is not None else []))
 
 
 def log_utilization(samples: DataFrame) -> DataFrame:
@@ -123,9 +144,7 @@ def attach_reuse_wait(samples: DataFrame, states: DataFrame,
     database with a huge share of the samples or snapshots is spread over
     many tasks.
     """
-    st = states.select("source_server", F.col("name").alias("database_name"), "observed_at",
-                       "log_reuse_wait_desc")
-    return latest_as_of(samples, st, DB, "sample_ts", "observed_at", F.col("log_reuse_wait_desc"),
+    return latest_as_of(samples, _database_states(states), DB, "sample_ts", "observed_at", F.col("log_reuse_wait_desc"),
                         "log_reuse_wait_desc", bucket_seconds)
 
 
@@ -153,8 +172,7 @@ def log_pressure(samples: DataFrame, pause_pct: float = 50.0, check_every: int =
 def capacity_monitor(counters: DataFrame, states: DataFrame, interval_sec: float | None = 30,
                      threshold: float = 85.0) -> DataFrame:
     """Pivot, utilization, growth, reuse wait and alert flag per sample."""
-    g = log_growth(log_utilization(pivot_log_counters(counters)), interval_sec)
-    out = attach_reuse_wait(g, states)
+    out = log_growth(log_utilization(pivot_log_counters(counters, states=states)), interval_sec)
     return out.select(*SAMPLE_COLUMNS, "pct_used", "delta_mb", "rate_mb_min",
                       "log_reuse_wait_desc",
                       (F.col("pct_used") > F.lit(threshold)).alias("is_alert"))

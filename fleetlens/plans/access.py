@@ -93,8 +93,9 @@ def unused_write_access(spark: SparkSession, root: str, idle_days: int = 30) ->
 
 
 def write_access_report(report: DataFrame, path: str) -> None:
-    """Store the report as Parquet, one folder per server and database."""
-    (report.repartition("source_server", "database_name")
+    """Store the report as Parquet, one folder per server and database.  A
+    database with a large share of the rows is written by several tasks."""
+    (report.hint("rebalance", "source_server", "database_name")
      .sortWithinPartitions(*ops.REPORT_ORDER)
      .write.mode("overwrite").partitionBy("source_server", "database_name")
      .parquet(path))

@@ -69,8 +69,9 @@ def session_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_timeline(timeline: DataFrame, path: str) -> None:
-    """Store the timeline as Parquet by UTC day, newest first within a day."""
+    """Store the timeline as Parquet by UTC day, newest first within a file.  A
+    day with a large share of the events is written by several tasks."""
     from fleetlens.functions.events import utc_day
     (timeline.withColumn("day", utc_day(F.col("event_time_utc")))
-     .repartition("day").sortWithinPartitions(F.col("event_time_utc").desc())
+     .hint("rebalance", "day").sortWithinPartitions("day", F.col("event_time_utc").desc())
      .write.mode("overwrite").partitionBy("day").parquet(path))

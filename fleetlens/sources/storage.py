@@ -30,6 +30,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def matching_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match a pattern such as ``/a/day=*/part=3``."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
 def has_parquet_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one Parquet file directly."""
     fs, p = _fs(spark, path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit as ops
+from fleetlens.plans.audit import write_timeline
 
 SCHEMA = "source_server string, file_name string, file_offset long, timestamp_utc long, event_data string"
 
@@ -113,3 +114,16 @@ def test_distinct_estimates_are_close(spark):
     for r in rows:
         for est, true in ((r.principals, r.p), (r.hosts, r.h)):
             assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+
+
+def test_a_day_with_most_events_is_written_by_many_tasks(spark, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        at = F.timestamp_seconds(F.when(F.col("id") % 50 == 0, 1_790_100_000).otherwise(1_790_000_000) + F.col("id") % 999)
+        events = spark.range(0, 200_000, 1, 8).select(at.alias("event_time_utc"), F.sha2(F.col("id").cast("string"), 256).alias("client"))
+        write_timeline(events, f"{scratch_dir}/days")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = spark.read.parquet(f"{scratch_dir}/days")
+    files = written.groupBy(F.input_file_name().alias("file")).count().collect()
+    assert sum(r["count"] for r in files) == 200_000 and len(files) > 8 and max(r["count"] for r in files) < 60_000

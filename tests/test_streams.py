@@ -47,7 +47,8 @@ def test_log_monitor_stream_equals_batch_after_restart(spark, scratch_dir):
     assert diff_multisets(got, want) == ""
 
 
-def test_log_monitor_takes_samples_ten_days_late(spark, scratch_dir):
+def test_log_monitor_takes_samples_ten_days_late(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(log_monitor, "MERGED_TOGETHER", 2)
     day = dt.datetime(2026, 10, 20)
     names = {capacity.SIZE_COUNTER: 102400, capacity.USED_COUNTER: 51200}
 
@@ -63,10 +64,42 @@ def test_log_monitor_takes_samples_ten_days_late(spark, scratch_dir):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/{number}")
         counters = spark.read.schema(schema).parquet(f"{landing}/*")
         log_monitor.run_log_monitor(_stream(spark, landing, counters.schema), states, out, ck).awaitTermination()
+        if number == 1:
+            # As if the batch had stopped before its end; it runs again.
+            os.remove(f"{ck}/commits/1")
+            os.remove(f"{ck}/commits/.1.crc")
     got = spark_rows(log_monitor.read_monitor(spark, out))
     assert diff_multisets(got, spark_rows(capacity.capacity_monitor(counters, states))) == ""
 
 
+def test_merged_samples_cover_every_batch_once(monkeypatch):
+    monkeypatch.setattr(log_monitor, "MERGED_TOGETHER", 4)
+    folders = []
+    for batch in range(0, 600, 2):
+        folders.append(log_monitor.Part(batch, batch, 0).folder)
+        merged = log_monitor.merged_part(log_monitor.live_parts(folders, batch + 1))
+        if merged:
+            folders.append(merged.folder)
+        live = log_monitor.live_parts(folders, batch + 1)
+        assert len(live) <= 3 * 5 and live[0].first == 0 and live[-1].last == batch
+        assert all(a.last + 2 == b.first for a, b in zip(live, live[1:]))
+
+
+def test_log_monitor_reads_only_the_days_around_a_change(spark):
+    size, used = capacity.SIZE_COUNTER, capacity.USED_COUNTER
+    both = [("S1", "a", day, c) for day in (1, 2, 5, 6, 9) for c in (size, used)]
+    # b has no used value between days 2 and 8; c is new.
+    b = [("S1", "b", day, size) for day in range(1, 10)] + [("S1", "b", 2, used), ("S1", "b", 8, used)]
+    calendar = spark.createDataFrame([*both, *b, ("S2", "c", 4, size)], log_monitor.DAY_SCHEMA)
+
+    def around(server, database, day):
+        changed = spark.createDataFrame([(server, database, day, size)], log_monitor.DAY_SCHEMA)
+        return log_monitor.days_around(calendar, changed)
+
+    assert around("S1", "a", 9) == [6, 7, 8, 9] and around("S1", "a", 5) == [2, 3, 4, 5, 6]
+    assert around("S1", "b", 4) == list(range(2, 9)) and around("S2", "c", 4) == [4]
+
+
 def test_copy_stream_picks_up_late_low_keys_once(spark, scratch_dir):
     src = read_table(spark, data_dir("sf0.001"), "copy_source")
     landing, target, ck = f"{scratch_dir}/in", f"{scratch_dir}/t", f"{scratch_dir}/ck"
