@@ -73,7 +73,10 @@ def pivot_log_counters(counters: DataFrame, bucket_seconds: int = BUCKET_SECONDS
         snapshots = _database_states(states).select(*DB, F.col("observed_at").alias("sample_ts"), reason.alias("_state"),
                                                     F.lit(False).alias("_is_sample"))
         per = per.unionByName(snapshots, allowMissingColumns=True)
-    per = per.withColumn("_bucket", _bucket(seconds=bucket_seconds)).repartition(*DB, "_bucket")
+    # Both passes need the same rows, or the optimizer would not share the shuffle.
+    per = (per.withColumn("_bucket", _bucket(seconds=bucket_seconds))
+           .filter(F.col("source_server").isNotNull() & F.col("database_name").isNotNull() & F.col("_bucket").isNotNull())
+           .repartition(*DB, "_bucket"))
     # A snapshot counts for the sample of its own time.
     wb = (Window.partitionBy(*DB, "_bucket").orderBy("sample_ts", "_is_sample")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))

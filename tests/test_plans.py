@@ -42,3 +42,10 @@ def test_cursor_filter_reaches_the_scan(spark):
 def test_projection_reaches_the_scan(spark):
     plan = _plan(keyed_copy.scan_table(spark, data_dir("sf0.001"), ["ticket", "seq"]))
     assert "ReadSchema: struct<ticket:string,seq:int>" in plan, plan
+
+
+def test_log_monitor_scans_the_counters_once(spark):
+    monitor = capacity.log_capacity_monitor(spark, data_dir("sf0.001"))
+    monitor.collect()
+    final = monitor._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("log_counters.parquet") == 1
