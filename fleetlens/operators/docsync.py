@@ -176,14 +176,15 @@ def next_manifest(plan: DataFrame, current: DataFrame, merged: DataFrame, outcom
     return listed.unionByName(untouched)
 
 
-def export_summary(plan: DataFrame, outcomes: DataFrame, stale: DataFrame, run_at,
+def export_summary(plan: DataFrame, outcomes: DataFrame, kept: DataFrame, stale: DataFrame, run_at,
                    mode: str = "Incremental") -> DataFrame:
     """What a run did, stamped with its time and mode.
 
     One row per space (``entry`` is 'space') counts its pages, exports by
-    format, attachments, bytes, failures and retired outputs.  Every failed page
-    follows as a row of its own ('failure') with its id, title and reason, so
-    a space with many failures needs no long list in one row.
+    format, attachments, bytes (those of unchanged documents included),
+    failures and retired outputs.  Every failed page follows as a row of its
+    own ('failure') with its id, title and reason, so a space with many
+    failures needs no long list in one row.
     """
     per = plan.groupBy("space_key").agg(
         F.count(F.lit(1)).alias("total_pages"),
@@ -196,11 +197,14 @@ def export_summary(plan: DataFrame, outcomes: DataFrame, stale: DataFrame, run_a
         F.count("failure").alias("failed_count"),
         F.sum("attachment_count").alias("attachment_count"),
         F.sum("attachment_bytes").alias("attachment_bytes"),
-        F.sum(saved).alias("total_bytes"))
+        F.sum(saved).alias("saved_bytes"))
+    unchanged = kept.groupBy("space_key").agg(F.sum("size_bytes").alias("kept_bytes"))
     retired = stale.groupBy("space_key").agg(F.count(F.lit(1)).alias("retired_paths"))
     counts = ["total_pages", "exported_count", "doc_count", "html_count", "unchanged_count", "failed_count",
               "attachment_count", "attachment_bytes", "total_bytes", "retired_paths"]
-    spaces = (per.join(done, "space_key", "left").join(retired, "space_key", "left")
+    total = F.coalesce("saved_bytes", F.lit(0)) + F.coalesce("kept_bytes", F.lit(0))
+    spaces = (per.join(done, "space_key", "left").join(unchanged, "space_key", "left").join(retired, "space_key", "left")
+              .withColumn("total_bytes", total)
               .select(F.lit("space").alias("entry"), "space_key",
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
     failures = (outcomes.filter(F.col("failure").isNotNull())
@@ -247,6 +251,21 @@ def render_fallback(pages: DataFrame, bodies: DataFrame, base_url: str) -> DataF
             .select("space_key", "id", fallback_document(base_url).alias("document"), "body_error"))
 
 
+def _fetched_documents(pages: DataFrame, contents: DataFrame, base_url: str) -> DataFrame:
+    """Pages with what was fetched for them and the ``format`` and ``size_bytes``
+    of the document that it makes."""
+    usable = F.coalesce(F.col("primary_bytes") >= MIN_PAYLOAD_BYTES, F.lit(False))
+    # Bodies travel only where the primary export is no use.
+    fetched = (contents.groupBy("space_key", "id")
+               .agg(F.max(F.struct("primary_bytes", F.when(~usable, F.col("body")).alias("body"), "attachments")).alias("_c"))
+               .select("space_key", "id", "_c.*"))
+    size = F.when(usable, F.col("primary_bytes")).when(
+        F.col("body").isNotNull(), F.octet_length(fallback_document(base_url, "body")))
+    return (pages.select("space_key", "id", "title", "output_path").join(fetched, ["space_key", "id"], "left")
+            .withColumn("format", F.when(usable, F.lit("doc")).when(F.col("body").isNotNull(), F.lit("html")))
+            .withColumn("size_bytes", size.cast("bigint")))
+
+
 def export_outcomes(plan: DataFrame, contents: DataFrame, base_url: str) -> DataFrame:
     """What became of every page to export, from what was fetched for it.
 
@@ -257,24 +276,22 @@ def export_outcomes(plan: DataFrame, contents: DataFrame, base_url: str) -> Data
     ``failure`` (the reason when there is neither) and the attachments saved.
     Of repeated rows for a page, the one with the largest export counts.
     """
-    usable = F.coalesce(F.col("primary_bytes") >= MIN_PAYLOAD_BYTES, F.lit(False))
-    # Bodies travel only where the primary export is no use.
-    fetched = (contents.groupBy("space_key", "id")
-               .agg(F.max(F.struct("primary_bytes", F.when(~usable, F.col("body")).alias("body"), "attachments")).alias("_c"))
-               .select("space_key", "id", "_c.*"))
-    pages = (plan.filter(F.col("action") == "export").select("space_key", "id", "title", "output_path")
-             .join(fetched, ["space_key", "id"], "left")
-             .withColumn("format", F.when(usable, F.lit("doc")).when(F.col("body").isNotNull(), F.lit("html"))))
-    size = F.when(usable, F.col("primary_bytes")).when(
-        F.col("body").isNotNull(), F.octet_length(fallback_document(base_url, "body")))
+    pages = _fetched_documents(plan.filter(F.col("action") == "export"), contents, base_url)
     saved = (pages.filter(F.col("format").isNotNull())
              .select("space_key", "id", F.posexplode("attachments").alias("position", "a"))
              .filter("a.saved").select("space_key", "id", "position", "a.title", "a.bytes"))
-    return (pages.select("space_key", "id", "title", "output_path", "format", size.cast("bigint").alias("size_bytes"),
+    return (pages.select("space_key", "id", "title", "output_path", "format", "size_bytes",
                          F.when(F.col("format").isNull(), F.lit("neither export nor body fetched")).alias("failure"))
             .join(_attachment_totals(pages, saved), ["space_key", "id"]))
 
 
+def kept_documents(plan: DataFrame, contents: DataFrame, base_url: str) -> DataFrame:
+    """``size_bytes`` of every document that stays as an earlier run stored it
+    (null where its content is unknown)."""
+    kept = _fetched_documents(plan.filter(F.col("action") == "keep"), contents, base_url)
+    return kept.select("space_key", "id", "size_bytes")
+
+
 def choose_payloads(pages: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """The primary export when it has at least 100 bytes ('doc'), else the
     fallback document ('html'), else a failure with its reason."""

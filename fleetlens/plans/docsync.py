@@ -104,10 +104,12 @@ def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None =
     """Counts per space and the failed pages of a run.  Outputs of failed
     pages are not retired."""
     plan, current, listings = _plan(spark, root)
-    outcomes = ops.export_outcomes(plan, read_table(spark, root, "page_contents"), base_url)
+    contents = read_table(spark, root, "page_contents")
+    outcomes = ops.export_outcomes(plan, contents, base_url)
+    kept = ops.kept_documents(plan, contents, base_url)
     stored = plan.join(outcomes.filter(F.col("failure").isNotNull()), ["space_key", "id"], "left_anti")
     stale = ops.stale_outputs(current, ops.merge_page_listings(listings), stored)
-    return ops.export_summary(plan, outcomes, stale, run_at or dt.datetime.now(dt.timezone.utc))
+    return ops.export_summary(plan, outcomes, kept, stale, run_at or dt.datetime.now(dt.timezone.utc))
 
 
 def page_link_map(spark: SparkSession, root: str) -> DataFrame:

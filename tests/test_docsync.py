@@ -79,7 +79,8 @@ def test_state_and_summary_follow_what_was_fetched(spark):
         ("007", "1", "<p>b</p>", 100, [("a.png", 7, False), ("a.png", 5, True), ("a.png", 9, True), ("b.png", 1, True)]),
         ("007", "1", "<p>b</p>", 40, None),
         ("007", "2", "", 99, []),
-        ("007", "3", None, None, [("c.png", 3, True)])], CONTENTS)
+        ("007", "3", None, None, [("c.png", 3, True)]),
+        ("007", "5", None, 1000, [("d.png", 3, True)])], CONTENTS)
     current, merged = ops.read_manifest(manifest), ops.merge_page_listings(listings)
     plan = ops.diff_pages(ops.plan_pages(listings), current, manifest.select(F.col("output_path").alias("path")))
     outcomes = ops.export_outcomes(plan, contents, "https://wiki.example")
@@ -88,7 +89,8 @@ def test_state_and_summary_follow_what_was_fetched(spark):
         "1": ("P1", "doc", "export/007/P1-1-attachments"), "2": ("P2", "html", None), "3": ("Old", "doc", None),
         "5": ("P5", "html", "export/007/P5-5-attachments")}
     stale = ops.stale_outputs(current, merged, plan.filter("false"))
-    rows = ops.export_summary(plan, outcomes, stale, None).collect()
+    kept = ops.kept_documents(plan, contents, "https://wiki.example")
+    rows = ops.export_summary(plan, outcomes, kept, stale, None).collect()
     assert sorted((r.id, r.title) for r in rows if r.entry == "failure") == [("3", "P3"), ("4", "P4")]
     (space,) = [r for r in rows if r.entry == "space"]
     assert (space.total_pages, space.exported_count, space.doc_count, space.html_count, space.unchanged_count,
@@ -96,7 +98,7 @@ def test_state_and_summary_follow_what_was_fetched(spark):
     page = ops.render_fallback(spark.createDataFrame([("007", "2", "P2")], "space_key string, id string, title string"),
                                spark.createDataFrame([("007", "2", "", None)], "space_key string, id string, body_html string, error string"),
                                "https://wiki.example").first().document
-    assert space.total_bytes == 100 + 6 + len(page)
+    assert space.total_bytes == 100 + 6 + len(page) + 1000
 
 
 def test_first_sighting_wins_and_untitled_numbering(spark):
