@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,9 @@ OUTSIDE_NAMES = re.compile(
 # Names of columns and boxes that may as well hold the post.
 BOX_NAMES = re.compile(r"(?<![^\s_-])(?:side-?bar|widget)(?![^\s_-])", re.I)
 MAIN = {"article", "main"}
+# Elements that name what follows them, and those that may lie between both.
+HEADING = re.compile(r"(.*)/(?:h[1-6]|dt|th|caption|legend|summary)(?:\.[^/]*)?")
+LISTED = re.compile(r"(?:/(?:ul|ol|dl|table|thead|tbody|tr|blockquote|figure|pre)(?:\.[^/]*)?)*/[^/]+")
 BOX, NAMED, SECTION = range(3)
 
 
@@ -88,7 +92,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, tuple, tuple, str]]:
             continue
         while stack[-1][0] in IMPLIED_END.get(name, ()):
             stack.pop()
-        names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))
+        names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes)).replace("/", "|")
         _, path, marks, mains = stack[-1]
         if name in OUTSIDE - {"form"} or (name == "header" and not mains):
             marks += ((at, SECTION),)
@@ -240,6 +244,28 @@ def template_tokens(pages: DataFrame) -> DataFrame:
             .select("host", F.explode("members").alias("m")).filter("m.fixed").select("host", "m.token"))
 
 
+def own_headings(blocks: list[tuple[str, bool, bool, str]]) -> list[tuple[bool, bool, str]]:
+    """(In the main element, fixed by the template, text) of every block.
+
+    ``blocks`` have their path in front.  A heading that all pages print, such
+    as "Ingredients", is no fixed text if the page's own text follows it in the
+    main element or in the same container.
+    """
+    out = []
+    own = None
+    for path, inside, fixed, text in reversed(blocks):
+        heading = HEADING.fullmatch(path)
+        if fixed and heading and own:
+            below = own[0].startswith(heading[1]) and LISTED.fullmatch(own[0], len(heading[1]))
+            fixed = not (below or (inside and own[1]))
+        if not fixed and not (heading and own):
+            own = path, inside
+        elif fixed and not heading:
+            own = None
+        out.append((inside, fixed, text))
+    return out[::-1]
+
+
 def _chosen(slots: list[tuple[bool, bool, str]]) -> list[str]:
     """Main texts among (in the main element, fixed by the template, text).
 
@@ -264,8 +290,9 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Character references are decoded, white space inside a block becomes one
     blank, and blocks are joined by one blank in page order.  Texts of the host's
-    template are left out, also inside an article or main element; such an
-    element is read alone where it holds most of the rest.  Null and empty
+    template are left out, also inside an article or main element, but for
+    headings of the page's own text; such an element is read alone where it
+    holds most of the rest.  Null and empty
     pages give an empty text; pages without a readable host share one host.
     Rows stay as they are, further columns are left out.
     """
@@ -277,15 +304,17 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
              .groupBy("host").agg(F.collect_set("token").alias("tokens"))).checkpoint()
     kind = rows.schema["id"].dataType.simpleString()
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for source, tokens in zip(batch["html"], batch["tokens"]):
-                known = set() if tokens is None else set(tokens.tolist())
-                texts.append(" ".join(_chosen([(main, bool(known) and _token(path, text) in known, text)
-                                               for path, main, text in readable_blocks(source)])))
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
+                known = set(tokens.as_py() or ())
+                texts.append(" ".join(_chosen(own_headings([(path, main, bool(known) and _token(path, text) in known, text)
+                                                            for path, main, text in readable_blocks(source.as_py())]))))
+            # Ids stay in Arrow: pandas would round large ones beside a null.
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()),
+                                              pa.array(map(len, texts), pa.int64())], ["id", "url", "text", "n_chars"])
 
     joined = rows.join(_small(fixed, F.size("tokens") + 1), "host", "left")
-    out = joined.select("id", "url", "html", "tokens").mapInPandas(extract, f"id {kind}, url string, text string, n_chars bigint")
+    out = joined.select("id", "url", "html", "tokens").mapInArrow(extract, f"id {kind}, url string, text string, n_chars bigint")
     return out.withColumnsRenamed({"id": id_col, "url": url_col})

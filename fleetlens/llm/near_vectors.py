@@ -46,9 +46,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     Returns one row per input row: ``id_col``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links) and
-    ``kept`` (the row is that smallest one).  Null, zero and non-finite vectors
-    link with nothing, nor do vectors of different lengths.  An empty table
-    gives an empty result; further columns are ignored.
+    ``kept`` (the row has that id).  Null, zero and non-finite vectors
+    link with nothing, nor do vectors of different lengths.  Rows are told by
+    their vectors, so a repeated or null id neither adds links nor loses any; a
+    component without any id has a null one.  An empty table gives an empty
+    result; further columns are ignored.
 
     A pair at the threshold of 0.9 is missed with a probability of 1.5 %, one
     at 0.95 with less than 0.01 %.
@@ -56,8 +58,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
     compared = rows.filter(usable("v") & F.exists("v", lambda x: x != 0))
-    distinct = compared.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    kind = rows.schema["id"].dataType.simpleString()
+    distinct = (compared.groupBy("v").agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+                .withColumn("id", F.monotonically_increasing_id())).checkpoint()
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,15 +86,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 i, j = map(np.concatenate, zip(*near))
                 yield link_sums(part["id"].to_numpy(), part["copies"].to_numpy(), i, j)
 
-    slots = distinct.select("id", "v").mapInPandas(hashed, f"id {kind}, width int, slot int, hash bigint")
+    slots = distinct.select("id", "v").mapInPandas(hashed, "id bigint, width int, slot int, hash bigint")
     found = (gathered(cells(slots, keys, "id").join(distinct, "id"), [*keys, "low", "high"])
-             .mapInPandas(compare, f"id {kind}, n bigint, root {kind}")).checkpoint()
+             .mapInPandas(compare, "id bigint, n bigint, root bigint")).checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    groups = groups.withColumnRenamed("node", "id").join(distinct.select("id", "least_id"), "id")
+    named = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     per_class = (distinct.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
-                 .join(groups.withColumnRenamed("node", "id"), "id", "left")
+                 .join(groups.select("id", "component").join(named, "component"), "id", "left")
                  .select("v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                         F.coalesce("component", "id").alias("component_id")))
+                         F.coalesce("component_id", "least_id").alias("component_id")))
     every = rows.join(per_class, "v", "left")
     component = F.coalesce("component_id", "id")
     return every.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                        component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+                        component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

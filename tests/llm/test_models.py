@@ -29,6 +29,13 @@ def _vectors(spark):
     return x, spark.createDataFrame(rows + ODD_VECTORS, "vec_id bigint, embedding array<double>")
 
 
+def test_repeated_and_null_vector_ids_keep_their_own_links(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [0.01, 1.0]), (None, [1.0, 0.01]), (None, [-1.0, 0.0]), (None, None)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (None, 1, 5, False), (None, 0, None, True), (None, 0, None, True)], key=str)
+
+
 def test_near_vectors_match_all_cosines(spark):
     x, table = _vectors(spark)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
