@@ -5,7 +5,9 @@ sorted blocks.  Phrases grow by one word at a time: the occurrences of frequent
 phrases are merge-joined with those at the next position of the same piece,
 counted in groups, and semi-joined with the groups that are frequent before they
 grow further.  Blocks count their own groups first, so a phrase costs one row
-per block however often it occurs, and no list of phrases is broadcast.
+per block however often it occurs, and no list of phrases is broadcast.  No row
+holds a list of groups, so a task needs memory for one block at a time, however
+many it reads.
 """
 
 from __future__ import annotations
@@ -30,14 +32,22 @@ GAP_HASH = ranges_hash(np.frombuffer(GAP, np.uint8).astype(np.uint64), np.array(
 BLOCK_CHARACTERS = 5_000_000
 # Into so many shares the phrases of a language are dealt to find the best of each.
 SHARES = 64
-BLOCK = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary())]
-WORDS = pa.schema([*BLOCK, ("word", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])
-PAIRS = pa.schema([*BLOCK, ("first", pa.list_(pa.int64())), ("last", pa.list_(pa.int64())),
-                   ("times", pa.list_(pa.int64()))])
+ROWS_TOGETHER = 100_000
+# A block is one row with its places and one row for each of its groups.
+BLOCK = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("number", pa.int32())]
+WORDS = pa.schema([*BLOCK, ("word", pa.string()), ("times", pa.int64())])
+PAIRS = pa.schema([*BLOCK, ("first", pa.int64()), ("last", pa.int64()), ("times", pa.int64())])
 
 
-def _row(schema: pa.Schema, *values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+def _block_rows(schema: pa.Schema, block: int, lang: str, places: np.ndarray, *groups) -> Iterator[pa.RecordBatch]:
+    head = [pa.array([v], f.type) for v, f in zip((block, lang, places.tobytes()), schema)]
+    yield pa.RecordBatch.from_arrays(head + [pa.nulls(1, f.type) for f in list(schema)[3:]], schema=schema)
+    for at in range(0, len(groups[0]), ROWS_TOGETHER):
+        columns = [pa.array(g[at:at + ROWS_TOGETHER], f.type) for g, f in zip(groups, list(schema)[4:])]
+        n = len(columns[0])
+        yield pa.RecordBatch.from_arrays([
+            pa.repeat(pa.scalar(block, pa.int64()), n), pa.repeat(lang, n), pa.nulls(n, pa.binary()),
+            pa.array(np.arange(at, at + n, dtype=np.int32)), *columns], schema=schema)
 
 
 def _places(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -52,7 +62,7 @@ def _places(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     return hashes, known, [data[a:b] for a, b in zip(begin[first], end[first])]
 
 
-def _word_block(number: int, lang: str, parts: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> pa.RecordBatch:
+def _word_block(number: int, lang: str, parts: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> Iterator[pa.RecordBatch]:
     """A sorted block of occurrences; its words are numbered from the most frequent one, gaps are -1."""
     known, first = np.unique(np.concatenate([k for _, k, _ in parts]), return_index=True)
     every = [word for *_, words in parts for word in words]
@@ -63,7 +73,7 @@ def _word_block(number: int, lang: str, parts: list[tuple[np.ndarray, np.ndarray
     rank = np.full(len(known), -1, np.int32)
     rank[order] = np.arange(len(order))
     words = [every[first[i]].decode("utf-8", "replace") for i in order]
-    return _row(WORDS, number, lang, rank[places].tobytes(), words, times[order])
+    return _block_rows(WORDS, number, lang, rank[places], words, times[order])
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
@@ -79,40 +89,41 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
                     held.setdefault(lang, []).append(_places(texts[part]))
                     size[lang] = size.get(lang, 0) + sum(map(len, texts[part]))
                     if size[lang] >= BLOCK_CHARACTERS:
-                        yield _word_block(number, lang, held.pop(lang))
+                        yield from _word_block(number, lang, held.pop(lang))
                         number, size[lang] = number + 1, 0
         for lang, parts in held.items():
-            yield _word_block(number, lang, parts)
+            yield from _word_block(number, lang, parts)
             number += 1
 
-    return docs.mapInArrow(read, "block bigint, lang string, places binary, word array<string>, times array<bigint>")
+    return docs.mapInArrow(read, "block bigint, lang string, places binary, number int, word string, times bigint")
 
 
-def longer_occurrences(found: DataFrame) -> DataFrame:
+def longer_occurrences(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Merge-join the occurrences of frequent phrases with those at the next position.
 
-    ``found`` holds blocks with ``frequent``, the numbers and ids of the phrases
-    that stay.  Two that begin next to each other make a phrase of one word more.
+    ``frequent`` has the number and id of the phrases of each block that stay.
+    Two that begin next to each other make a phrase of one word more.
     """
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                block, lang, places, frequent = (batch.column(c)[i] for c in range(4))
-                numbers, ids = (frequent.values.field(c).to_numpy() for c in range(2))
-                places = np.frombuffer(places.as_py(), np.int32)
-                stays = np.full(max(places.max(initial=-1), numbers.max(initial=-1)) + 2, -1, np.int64)
-                stays[numbers] = np.arange(len(numbers))
-                held = stays[places]
-                at = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
-                pairs, which, times = np.unique(held[at] * len(ids) + held[at + 1], return_inverse=True,
-                                                return_counts=True)
-                longer = np.full(len(places), -1, np.int32)
-                longer[at] = which
-                yield _row(PAIRS, block.as_py(), lang.as_py(), longer.tobytes(), ids[pairs // len(ids)],
-                           ids[pairs % len(ids)], times)
-
-    return found.select("block", "lang", "places", "frequent").mapInArrow(
-        join, "block bigint, lang string, places binary, first array<bigint>, last array<bigint>, times array<bigint>")
+    def join(block: pa.Table, kept: pa.Table) -> pa.Table:
+        if not (block.num_rows and kept.num_rows):
+            return PAIRS.empty_table()
+        number, lang, places = (block.column(c)[0].as_py() for c in ("block", "lang", "places"))
+        places = np.frombuffer(places, np.int32)
+        numbers, ids = (kept.column(c).to_numpy() for c in ("number", "id"))
+        index = np.full(max(places.max(initial=-1), numbers.max()) + 2, -1, np.int64)
+        index[numbers] = np.arange(len(numbers))
+        held = index[places]
+        at = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
+        pairs, which, times = np.unique(held[at] * len(ids) + held[at + 1], return_inverse=True, return_counts=True)
+        longer = np.full(len(places), -1, np.int32)
+        longer[at] = which
+        return pa.Table.from_batches(_block_rows(PAIRS, number, lang, longer, ids[pairs // len(ids)],
+                                                 ids[pairs % len(ids)], times))
+
+    places = occurrences.filter("places is not null").select("block", "lang", "places")
+    stays = frequent.select(F.col("block").alias("within"), "number", "id")
+    return places.groupBy("block").cogroup(stays.groupBy("within")).applyInArrow(
+        join, "block bigint, lang string, places binary, number int, first bigint, last bigint, times bigint")
 
 
 def weakest_cut() -> Column:
@@ -144,21 +155,18 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     stored = Scratch(docs.sparkSession, "phrases").stored
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     occurrences = stored(word_occurrences(texts.filter("text is not null")), "places-1")
-    groups, key = occurrences.select("block", "lang", F.posexplode(F.arrays_zip("word", "times"))), ["word"]
-    totals = groups.groupBy("lang").agg(F.sum("col.times").alias("n"))
+    groups, key = occurrences.filter("number is not null"), ["word"]
+    totals = groups.groupBy("lang").agg(F.sum("times").alias("n"))
     frequent = []
     for length in range(1, longest + 1):
-        groups = groups.select("block", "lang", F.col("pos").alias("number"), "col.*")
         counts = groups.groupBy("lang", *key).agg(F.sum("times").alias("a"))
         frequent.append(stored(counts.filter(F.col("a") >= fewest).withColumn("id", F.monotonically_increasing_id()),
                                f"frequent-{length}"))
         if length == longest:
             break
-        kept = (groups.join(frequent[-1].select("lang", *key, "id"), ["lang", *key])
-                .groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent")))
-        occurrences = stored(longer_occurrences(occurrences.join(kept, "block")), f"places-{length + 1}")
-        groups = occurrences.select("block", "lang", F.posexplode(F.arrays_zip("first", "last", "times")))
-        key = ["first", "last"]
+        kept = groups.join(frequent[-1].select("lang", *key, "id"), ["lang", *key])
+        occurrences = stored(longer_occurrences(occurrences, kept), f"places-{length + 1}")
+        groups, key = occurrences.filter("number is not null"), ["first", "last"]
 
     none = F.array().cast("array<bigint>")
     shorter = frequent[0].select("lang", "id", "a", F.col("word").alias("phrase"), none.alias("heads"), none.alias("tails"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.dialogues import prefix_trie, turn_sequences, with_shared_openings
 from fleetlens.llm.languages import CrossParser, LanguageModel, phrase_counts, predict_languages, train_languages
-from fleetlens.llm.phrases import mine_phrases, weakest_cut
+from fleetlens.llm.phrases import longer_occurrences, mine_phrases, weakest_cut, word_occurrences
 
 # Word lists for made-up texts.
 SPANISH = "el la los perro gato casa corre duerme grande pequeño mañana noche siempre nunca agua fuego".split()
@@ -135,6 +135,19 @@ def test_phrases_match_counting_them_all(spark):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_no_row_of_a_block_lists_its_words_or_phrases(spark):
+    docs = spark.createDataFrame([("x", "a b a b c. a b")], "lang string, text string")
+    words = word_occurrences(docs)
+    found = words.filter("number is not null")
+    assert sorted((r["word"], r["times"]) for r in found.collect()) == [("a", 3), ("b", 3), ("c", 1)]
+    pairs = longer_occurrences(words, found.filter("times > 1").withColumn("id", F.ascii("word").cast("bigint")))
+    assert sorted((r["first"], r["last"], r["times"]) for r in pairs.filter("number is not null").collect()) == [
+        (97, 98, 3), (98, 97, 1)]
+    for frame in (words, pairs):
+        assert frame.filter("places is not null").count() == 1
+        assert not any(kind.startswith("array") for _, kind in frame.dtypes)
+
+
 def test_scores_of_frequent_phrases_stay_exact(spark):
     """Products of the counts pass 64 bits."""
     a, heads, tails = 5 * 10**9, [7 * 10**9, 6 * 10**9], [5 * 10**9 + 1, 6 * 10**9]
