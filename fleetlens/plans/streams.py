@@ -16,6 +16,10 @@ from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.streaming import audit_stream, copy_stream, log_monitor
 
+# A micro-batch costs the same time for one small file as for many, and one file
+# keeps few cores busy, so batches are bounded by size.
+BATCH_BYTES = 1 << 30
+
 
 def _run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
@@ -24,7 +28,7 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 def stream_audit_events(spark: SparkSession, root: str) -> DataFrame:
     """Parsed login events, appended as event files land."""
     base = _run_dir(spark, "audit")
-    q = audit_stream.run_audit_stream(stream_table(spark, root, "login_events", 1),
+    q = audit_stream.run_audit_stream(stream_table(spark, root, "login_events", BATCH_BYTES),
                                       f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/out")
@@ -33,7 +37,7 @@ def stream_audit_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_copy(spark: SparkSession, root: str) -> DataFrame:
     """The keyed table copied by the streaming copy."""
     base = _run_dir(spark, "copy")
-    q = copy_stream.run_copy_stream(stream_table(spark, root, "copy_source", 1),
+    q = copy_stream.run_copy_stream(stream_table(spark, root, "copy_source", BATCH_BYTES),
                                     f"{base}/target", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/target")

@@ -1,7 +1,7 @@
 """Rate-limited streaming copy of a keyed table.
 
 Files of the source are picked up as they land, at most
-``max_files_per_trigger`` per micro-batch, and appended to the target by
+``max_bytes_per_trigger`` per micro-batch, and appended to the target by
 the exactly-once file sink.  Unlike the key-ordered batch copy, rows that
 land later with keys below ones already copied are still picked up.
 """

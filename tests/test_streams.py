@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import capacity, keyed_copy
 from fleetlens.operators import audit
+from fleetlens.plans import streams
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import audit_stream, copy_stream, log_monitor
 from fleetlens.testing import diff_multisets, spark_rows
@@ -124,3 +125,12 @@ def test_audit_stream_equals_batch(spark, scratch_dir):
     want = spark_rows(audit.login_outcomes(audit.shred_events(audit.parse_events(raw)))
                       .select(*audit_stream.OUTPUT_COLUMNS))
     assert diff_multisets(got, want) == ""
+
+
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    spark.range(60).repartition(6).write.parquet(f"{scratch_dir}/copy_source.parquet")
+    runs = f"{spark.conf.get('spark.checkpoint.dir')}/streams/copy"
+    earlier = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    assert streams.stream_copy(spark, scratch_dir).count() == 60
+    (run,) = set(os.listdir(runs)) - earlier
+    assert [name for name in os.listdir(f"{runs}/{run}/checkpoint/commits") if name.isdigit()] == ["0"]
