@@ -46,7 +46,7 @@ def stream_copy(spark: SparkSession, root: str) -> DataFrame:
 def stream_log_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The continuous log monitor's current rows after all counter files."""
     base = _run_dir(spark, "log_monitor")
-    q = log_monitor.run_log_monitor(stream_table(spark, root, "log_counters", 1),
+    q = log_monitor.run_log_monitor(stream_table(spark, root, "log_counters", BATCH_BYTES),
                                     read_table(spark, root, "database_states"),
                                     f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()

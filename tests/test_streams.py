@@ -134,3 +134,13 @@ def test_small_files_share_a_micro_batch(spark, scratch_dir):
     assert streams.stream_copy(spark, scratch_dir).count() == 60
     (run,) = set(os.listdir(runs)) - earlier
     assert [name for name in os.listdir(f"{runs}/{run}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_small_counter_files_share_a_micro_batch(spark, scratch_dir):
+    for name in ("log_counters", "database_states"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    runs = f"{spark.conf.get('spark.checkpoint.dir')}/streams/log_monitor"
+    earlier = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    assert streams.stream_log_monitor(spark, scratch_dir).count() > 0
+    (run,) = set(os.listdir(runs)) - earlier
+    assert os.listdir(f"{runs}/{run}/out/rows") == ["batch=0"]
