@@ -48,6 +48,15 @@ def _allow_large_recursion(spark) -> None:
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
 
 
+def unbroadcast(table: DataFrame) -> DataFrame:
+    """``table`` for a join that sorts both sides.
+
+    Catalogs repeat their values, so their files are far smaller than their
+    rows; Spark would judge by the files and collect the rows to broadcast them.
+    """
+    return table.hint("merge")
+
+
 def principal_names(principals: DataFrame) -> DataFrame:
     """(scope, principal_id, name), one row per principal id."""
     return (principals.groupBy(*SCOPE, "principal_id")
@@ -113,7 +122,7 @@ def reachable_roles(members: DataFrame, max_depth: int = _DEFAULT_MAX_DEPTH) ->
     roles = edges.select(*SCOPE, F.col("role_principal_id").alias("member_principal_id")).distinct()
     # Materialized once: the recursion reads it at every level.
     checkpoint_root(spark)
-    role_edges = edges.join(roles, [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
+    role_edges = edges.join(unbroadcast(roles), [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
     closure = spark.sql(
         f"""
         WITH RECURSIVE reach (source_server, database_name, start_role, role_principal_id, lvl)
@@ -121,7 +130,7 @@ def reachable_roles(members: DataFrame, max_depth: int = _DEFAULT_MAX_DEPTH) ->
             SELECT source_server, database_name, member_principal_id, role_principal_id, 1
             FROM {{role_edges}}
             UNION ALL
-            SELECT DISTINCT r.source_server, r.database_name, r.start_role,
+            SELECT /*+ MERGE(e) */ DISTINCT r.source_server, r.database_name, r.start_role,
                    e.role_principal_id,
                    CASE WHEN e.role_principal_id = r.start_role
                         THEN raise_error('{_CYCLE_ERROR}') ELSE r.lvl + 1 END
@@ -137,7 +146,7 @@ def reachable_roles(members: DataFrame, max_depth: int = _DEFAULT_MAX_DEPTH) ->
         """, role_edges=role_edges)
     direct = edges.select(*SCOPE, "member_principal_id", "role_principal_id", F.lit(0).alias("_more"))
     further = (edges.select(*SCOPE, "member_principal_id", F.col("role_principal_id").alias("start_role"))
-               .join(closure, [*SCOPE, "start_role"])
+               .join(unbroadcast(closure), [*SCOPE, "start_role"])
                .select(*SCOPE, "member_principal_id", "role_principal_id", F.col("lvl").alias("_more")))
     too_deep = F.col("_more") + 1 > F.lit(max_depth)
     return (direct.unionByName(further)
@@ -180,7 +189,7 @@ def database_users(principals: DataFrame, logins: DataFrame) -> DataFrame:
               .agg(F.min(F.struct(F.col("name").alias("server_login"),
                                   F.col("type_desc").alias("server_login_type"))).alias("l"))
               .select("source_server", "sid", "l.server_login", "l.server_login_type"))
-    return (users.join(by_sid, ["source_server", "sid"], "left")
+    return (users.join(unbroadcast(by_sid), ["source_server", "sid"], "left")
             .select(*SCOPE, "principal_id",
                     F.col("name").alias("database_user"),
                     F.col("type_desc").alias("database_user_type"),
@@ -198,8 +207,8 @@ def resolve_securables(permissions: DataFrame, objects: DataFrame) -> DataFrame:
         F.min("schema_name").alias("_schema_name"))
     cls = F.col("class_desc")
     return (permissions
-            .join(objs, [*SCOPE, "major_id"], "left")
-            .join(schemas, [*SCOPE, "major_id"], "left")
+            .join(unbroadcast(objs), [*SCOPE, "major_id"], "left")
+            .join(unbroadcast(schemas), [*SCOPE, "major_id"], "left")
             .withColumn("securable_name",
                         F.when(cls == "DATABASE", F.col("database_name"))
                         .when(cls == "SCHEMA", F.col("_schema_name"))
@@ -223,7 +232,7 @@ def direct_grants(users: DataFrame, grants: DataFrame) -> DataFrame:
     """Write grants held by a user itself."""
     g = grants.select(*SCOPE, F.col("grantee_principal_id").alias("principal_id"),
                       "permission_name", "class_desc", "securable_name", "state_desc")
-    return (users.join(g, [*SCOPE, "principal_id"])
+    return (users.join(unbroadcast(g), [*SCOPE, "principal_id"])
             .select(*_user_columns(), F.lit("DIRECT GRANT").alias("grant_source"),
                     F.lit(None).cast("string").alias("via_role"), "permission_name",
                     F.col("class_desc").alias("securable_class"), "securable_name",
@@ -237,8 +246,8 @@ def _user_roles(users: DataFrame, reach: DataFrame, principals: DataFrame) -> Da
         F.col("name").alias("via_role"))
     r = reach.select(*SCOPE, F.col("member_principal_id").alias("principal_id"),
                      "role_principal_id")
-    return (users.join(r, [*SCOPE, "principal_id"])
-            .join(names, [*SCOPE, "role_principal_id"], "left"))
+    return (users.join(unbroadcast(r), [*SCOPE, "principal_id"])
+            .join(unbroadcast(names), [*SCOPE, "role_principal_id"], "left"))
 
 
 def role_grants(users: DataFrame, reach: DataFrame, principals: DataFrame,
@@ -248,7 +257,7 @@ def role_grants(users: DataFrame, reach: DataFrame, principals: DataFrame,
     g = grants.select(*SCOPE, F.col("grantee_principal_id").alias("role_principal_id"),
                       "permission_name", "class_desc", "securable_name", "state_desc")
     return (_user_roles(users, reach, principals)
-            .join(g, [*SCOPE, "role_principal_id"])
+            .join(unbroadcast(g), [*SCOPE, "role_principal_id"])
             .select(*_user_columns(), F.lit("ROLE GRANT").alias("grant_source"),
                     "via_role", "permission_name",
                     F.col("class_desc").alias("securable_class"), "securable_name",
@@ -322,12 +331,12 @@ def roles_acted_as(members: DataFrame) -> DataFrame:
     checkpoint_root(members.sparkSession)
     edges = members.select(*SCOPE, "member_principal_id", "role_principal_id").distinct()
     roles = edges.select(*SCOPE, F.col("role_principal_id").alias("member_principal_id")).distinct()
-    reach = edges.join(roles, [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
+    reach = edges.join(unbroadcast(roles), [*SCOPE, "member_principal_id"], "left_semi").checkpoint()
 
     def onward(pairs: DataFrame) -> DataFrame:
         further = reach.select(*SCOPE, F.col("member_principal_id").alias("_via"),
                                F.col("role_principal_id").alias("_role"))
-        return (pairs.withColumnRenamed("role_principal_id", "_via").join(further, [*SCOPE, "_via"])
+        return (pairs.withColumnRenamed("role_principal_id", "_via").join(unbroadcast(further), [*SCOPE, "_via"])
                 .select(*SCOPE, "member_principal_id", F.col("_role").alias("role_principal_id"))
                 .unionByName(pairs).distinct())
 

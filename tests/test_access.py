@@ -92,3 +92,14 @@ def test_fixed_roles(spark):
                     (16384, "db_owner", "R", None), (16390, "db_datawriter", "R", None)])
     rows = {(r.database_user, r.securable_name) for r in _report(m, p, perm, lg, ob).collect()}
     assert rows == {("owner", D), ("writer", "All user tables")}
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_broadcasts_no_catalog(spark):
+    tables = _tables(spark, members=[(10, 20)], principals=[(10, "u", "S", b"\x01"), (20, "a", "R", None)],
+                     perms=[(0, "DATABASE", 0, 20, "INSERT", "G", "GRANT")], logins=[(b"\x01", "l")],
+                     objects=[(500, "t", 1, "dbo")])
+    assert "Broadcast" not in _plan(_report(*tables))
