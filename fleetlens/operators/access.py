@@ -79,8 +79,10 @@ def role_closure(members: DataFrame, principals: DataFrame,
     names = principal_names(principals).select(
         *SCOPE, F.col("principal_id").alias("role_principal_id"),
         F.col("name").alias("role_name"))
+    # Materialized once: the recursion reads it at every level.
+    checkpoint_root(spark)
     edges = (members.select(*SCOPE, "member_principal_id", "role_principal_id")
-             .join(names, [*SCOPE, "role_principal_id"], "left"))
+             .join(unbroadcast(names), [*SCOPE, "role_principal_id"], "left").checkpoint())
     return spark.sql(
         f"""
         WITH RECURSIVE closure (source_server, database_name, member_principal_id,
@@ -90,7 +92,7 @@ def role_closure(members: DataFrame, principals: DataFrame,
                    role_principal_id, role_name, 1
             FROM {{edges}}
             UNION ALL
-            SELECT c.source_server, c.database_name, c.member_principal_id,
+            SELECT /*+ MERGE(e) */ c.source_server, c.database_name, c.member_principal_id,
                    e.role_principal_id, concat(c.role_path, ' -> ', e.role_name),
                    CASE WHEN e.role_principal_id = c.member_principal_id
                         THEN raise_error('{_CYCLE_ERROR}') ELSE c.lvl + 1 END

@@ -103,3 +103,10 @@ def test_report_broadcasts_no_catalog(spark):
                      perms=[(0, "DATABASE", 0, 20, "INSERT", "G", "GRANT")], logins=[(b"\x01", "l")],
                      objects=[(500, "t", 1, "dbo")])
     assert "Broadcast" not in _plan(_report(*tables))
+
+
+def test_role_paths_read_named_memberships_once(spark):
+    m, p, *_ = _tables(spark, members=[(10, 20), (20, 21)], principals=[(20, "a", "R", None), (21, "b", "R", None)])
+    closure = ops.role_closure(m, p)
+    assert "min(name" not in closure._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.role_path for r in closure.collect()) == ["a", "a -> b", "b"]
