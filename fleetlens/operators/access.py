@@ -164,7 +164,7 @@ def user_role_map(closure: DataFrame, principals: DataFrame) -> DataFrame:
     names = principal_names(principals).select(
         *SCOPE, F.col("principal_id").alias("role_principal_id"),
         F.col("name").alias("role_name"))
-    return (closure.join(names, [*SCOPE, "role_principal_id"], "left")
+    return (closure.join(unbroadcast(names), [*SCOPE, "role_principal_id"], "left")
             .select(*SCOPE, F.col("member_principal_id").alias("user_principal_id"),
                     "role_principal_id", "role_name", "role_path")
             .distinct())

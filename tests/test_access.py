@@ -105,6 +105,11 @@ def test_report_broadcasts_no_catalog(spark):
     assert "Broadcast" not in _plan(_report(*tables))
 
 
+def test_role_map_broadcasts_no_names(spark):
+    m, p, *_ = _tables(spark, members=[(10, 20)], principals=[(20, "a", "R", None)])
+    assert "Broadcast" not in _plan(ops.user_role_map(ops.role_closure(m, p), p))
+
+
 def test_role_paths_read_named_memberships_once(spark):
     m, p, *_ = _tables(spark, members=[(10, 20), (20, 21)], principals=[(20, "a", "R", None), (21, "b", "R", None)])
     closure = ops.role_closure(m, p)
