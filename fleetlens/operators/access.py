@@ -362,7 +362,7 @@ def effective_write_access(principals: DataFrame, members: DataFrame, permission
     roles = roles_acted_as(members).select(*SCOPE, F.col("member_principal_id").alias("principal_id"),
                                            F.col("role_principal_id").alias("grantee"))
     own = users.withColumn("grantee", F.explode(F.array("principal_id", F.lit(PUBLIC_ID))))
-    acts = own.unionByName(users.join(roles, [*SCOPE, "principal_id"]))
+    acts = own.unionByName(users.join(unbroadcast(roles), [*SCOPE, "principal_id"]))
 
     whole = F.col("class") == DATABASE_CLASS
     stated = permissions.filter(
@@ -374,21 +374,27 @@ def effective_write_access(principals: DataFrame, members: DataFrame, permission
     fixed = principals.filter((F.col("type") == "R") & F.col("name").isin("db_owner", "db_datawriter", "db_denydatawriter")).select(
         *SCOPE, F.col("principal_id").alias("grantee"), F.lit(DATABASE_CLASS).alias("class"), F.lit(0).alias("covers"),
         F.lit("CONTROL").alias("permission_name"), (F.col("name") == "db_denydatawriter").alias("denied"))
-    every = F.array(*[F.lit(p) for p in ROW_PERMISSIONS])
-    rights = stated.unionByName(fixed).withColumn("permission_name", F.explode(
-        F.when(F.col("permission_name") == "CONTROL", every).otherwise(F.array("permission_name"))))
-    held = (acts.join(rights, [*SCOPE, "grantee"])
-            .groupBy(*SCOPE, "principal_id", "database_user", "class", "covers", "permission_name")
-            .agg(F.max("denied").alias("denied")))
+    # One bit per permission: a user and an object meet in one row for all of them.
+    bits = {name: 1 << i for i, name in enumerate(ROW_PERMISSIONS)}
+    bit = F.lit(sum(bits.values()))
+    for name, value in bits.items():
+        bit = F.when(F.col("permission_name") == name, value).otherwise(bit)
+    rights = stated.unionByName(fixed).select(*SCOPE, "grantee", "class", "covers", F.when(F.col("denied"), 0).otherwise(bit).alias("granted"),
+                                              F.when(F.col("denied"), bit).otherwise(0).alias("denied"))
+    either = [F.bit_or(c).alias(c) for c in ("granted", "denied")]
+    held = (acts.join(unbroadcast(rights), [*SCOPE, "grantee"])
+            .groupBy(*SCOPE, "principal_id", "database_user", "class", "covers").agg(*either))
 
     # An object is covered through the database, its own id or its schema.
     covers = F.array(*[F.struct(F.lit(c).alias("class"), i.alias("covers")) for c, i in (
         (DATABASE_CLASS, F.lit(0)), (OBJECT_CLASS, F.col("object_id")), (SCHEMA_CLASS, F.col("schema_id")))])
     targets = (objects.filter(F.col("type").isin("U", "V"))
                .select(*SCOPE, "object_id", "schema_name", F.col("name").alias("object_name"), F.inline(covers)))
-    return (held.join(targets, [*SCOPE, "class", "covers"])
-            .groupBy(*SCOPE, "principal_id", "database_user", "object_id", "schema_name", "object_name", "permission_name")
-            .agg(F.max("denied").alias("denied")).filter(~F.col("denied")).drop("denied"))
+    left = F.col("granted").bitwiseAND(F.bitwise_not("denied"))
+    user_object = [*SCOPE, "principal_id", "database_user", "object_id", "schema_name", "object_name"]
+    return (held.join(unbroadcast(targets), [*SCOPE, "class", "covers"]).groupBy(*user_object).agg(*either)
+            .select(*user_object, F.explode(F.array_compact(F.array(*[
+                F.when(left.bitwiseAND(F.lit(value)) != 0, name) for name, value in bits.items()]))).alias("permission_name")))
 
 
 def unused_write_access(report: DataFrame, outcomes: DataFrame, idle_days: int = 30) -> DataFrame:

@@ -115,3 +115,14 @@ def test_role_paths_read_named_memberships_once(spark):
     closure = ops.role_closure(m, p)
     assert "min(name" not in closure._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r.role_path for r in closure.collect()) == ["a", "a -> b", "b"]
+
+
+def test_permissions_of_an_object_are_listed_last(spark):
+    m, p, perm, _, ob = _tables(
+        spark, members=[(10, 20)], principals=[(10, "u", "S", None), (20, "a", "R", None)],
+        perms=[(0, "DATABASE", 0, 20, "CONTROL", "G", "GRANT"), (1, "OBJECT_OR_COLUMN", 500, 10, "UPDATE", "D", "DENY")],
+        objects=[(500, "t", 1, "dbo")])
+    access = ops.effective_write_access(p, m, perm, ob)
+    assert sorted(r.permission_name for r in access.collect()) == ["DELETE", "INSERT"]
+    plan = _plan(access)
+    assert plan.index("Generate") < plan.index("Aggregate")
