@@ -1,10 +1,14 @@
 """Find licence notices in texts with SQL functions alone.
 
 Overlapping windows of word pairs are compared with the notices by MinHash
-bands of one value each.  A notice of m pairs inside a window of w pairs has a
-similarity of at least m / w, so ``BANDS`` bands miss it with a probability of
-(1 - m / w) ** BANDS: below 0.02 % for the shortest one.  What they retrieve is
-verified by the exact share of the notice's pairs that the place holds.
+bands of one value each.  A short notice of m pairs inside a window of w pairs
+has a similarity of at least m / w, so ``BANDS`` bands miss it with a
+probability of (1 - m / w) ** BANDS: below 0.02 % for the shortest one.  Longer
+notices are compared as a whole with windows somewhat longer than they are, so
+that a copy is found whichever part of it is missing; its similarity is at
+least 0.2, and the bands miss it with a probability below 0.0001 %.  What they
+retrieve is verified by the exact share of the notice's pairs that the place
+holds.
 """
 
 from __future__ import annotations
@@ -60,34 +64,35 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per id and notice: ``id_col``, ``license``, ``places``
     (windows that hold it) and ``containment`` (the largest share of the
     notice's word pairs in one place).  Texts without notices, null texts and
-    empty ones give no row; rows that repeat an id add up.  Notices of more
-    than ``WINDOW - STEP + 1`` word pairs are retrieved by their first ones
-    and verified in full, in a place as long as the notice and ``3 * WINDOW``
-    pairs more.  ``notices`` must have two words or more each.
+    empty ones give no row; rows that repeat an id add up.  The place of a
+    notice of up to ``WINDOW`` word pairs is ``4 * WINDOW`` pairs long, that of
+    a longer one a quarter longer than the notice and ``3 * WINDOW`` pairs
+    more.  ``notices`` must have two words or more each.
     """
     spark = docs.sparkSession
+    length = F.size("notice")
+    long = length > WINDOW
+    step = F.when(long, F.ceil(length / 4).cast("int")).otherwise(STEP)
+    place = F.when(long, length + step + 3 * WINDOW).otherwise(4 * WINDOW)
+    # Without its last pairs a short notice fits a window wherever it begins.
+    compared = F.when(long, F.col("notice")).otherwise(F.slice("notice", 1, WINDOW - STEP + 1))
     known = (spark.createDataFrame(list(notices.items()), "license string, notice string")
-             .select("license", word_pairs(F.col("notice")).alias("notice")))
-    first = F.slice("notice", 1, WINDOW - STEP + 1)
-    starts = known.select("license", first.alias("first"), band_values(first)["value"].alias("values")).collect()
-    every = F.lit(sorted({h for r in starts for h in r["first"]}))
-    values = sorted({v for r in starts for v in r["values"]})
-    bands = F.array(*(F.struct(F.lit(r["license"]).alias("license"), F.lit(r["values"]).alias("values")) for r in starts))
+             .select("license", word_pairs(F.col("notice")).alias("notice"))
+             .select("license", F.array_distinct("notice").alias("notice"), compared.alias("compared"), step.alias("step"),
+                     place.alias("place"), F.when(long, place).otherwise(WINDOW).alias("width"))
+             .withColumn("values", band_values(F.col("compared"))["value"]))
     texts = docs.select(F.col(id_col).alias("id"), word_pairs(F.coalesce(F.col(text_col), F.lit(""))).alias("pairs"))
-    # Texts that share no word pair with the start of any notice cannot hold one.
-    near = texts.filter(F.arrays_overlap("pairs", every))
-    at = F.explode(F.sequence(F.lit(1), F.size("pairs"), F.lit(STEP)))
-    # A band's number is part of its value, so values of different bands differ.
-    hits = F.filter(band_values(F.col("window"))["value"], lambda v: v.isin(values))
-    licenses = F.transform(F.array(hits), lambda h: F.when(F.size(h) > 0, F.filter(
-        bands, lambda b: F.arrays_overlap(b["values"], h))))[0]["license"]
-    windows = (near.select("id", "pairs", at.alias("at"))
-               .withColumn("window", F.slice("pairs", F.col("at"), F.lit(WINDOW)))
-               .filter(F.arrays_overlap("window", every))
-               .select("id", "at", "pairs", F.explode(licenses).alias("license")))
-    place = F.slice("pairs", F.col("at"), F.greatest(F.lit(4 * WINDOW), F.size("notice") + 3 * WINDOW))
-    share = F.size(F.array_intersect("notice", place)) / F.size(F.array_distinct("notice"))
-    return (windows.join(F.broadcast(known), "license")
+    # No place can hold more of a notice than the whole text does.
+    needed = F.size("notice") * containment
+    near = texts.join(F.broadcast(known), (F.size("pairs") >= needed) & (F.size(F.array_intersect("pairs", "notice")) >= needed))
+    # Only the place goes on with a window, not the whole text: `inline` keeps later filters from being moved before it.
+    part = lambda size: F.slice("pairs", F.col("at"), F.col(size))
+    places = (near.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("pairs"), F.col("step"))))
+              .filter(F.arrays_overlap(part("width"), "compared"))
+              .select("id", "license", "at", "notice", "values",
+                      F.inline(F.array(F.struct(part("width").alias("window"), part("place").alias("place"))))))
+    share = F.size(F.array_intersect("place", "notice")) / F.size("notice")
+    return (places.filter(F.arrays_overlap(band_values(F.col("window"))["value"], "values"))
             .withColumn("share", share).filter(F.col("share") >= containment)
             .groupBy("id", "license").agg(F.count_distinct("at").alias("places"), F.max("share").alias("containment"))
             .withColumnRenamed("id", id_col))
