@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import docsync as ops
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table
 
 WIKI_URL = "https://wiki.example"
@@ -92,24 +93,36 @@ def page_bodies(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("error", F.when(F.col("body_html").isNull(), F.lit("no body fetched"))))
 
 
-def next_manifest(spark: SparkSession, root: str, base_url: str = WIKI_URL) -> DataFrame:
-    """The state that the next incremental run starts from."""
-    plan, current, listings = _plan(spark, root)
-    outcomes = ops.export_outcomes(plan, read_table(spark, root, "page_contents"), base_url)
-    return ops.next_manifest(plan, current, ops.merge_page_listings(listings), outcomes)
-
+def run_state(spark: SparkSession, root: str, run_at: dt.datetime | None = None,
+              base_url: str = WIKI_URL) -> tuple[DataFrame, DataFrame]:
+    """The next manifest and the summary of one run.
 
-def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None = None,
-                   base_url: str = WIKI_URL) -> DataFrame:
-    """Counts per space and the failed pages of a run.  Outputs of failed
-    pages are not retired."""
+    Both need the plan several times, so it is stored once below the checkpoint
+    folder, without the pages' ancestors, which only the folders are made from.
+    Outputs of failed pages are not retired.
+    """
+    checkpoint_root(spark)
     plan, current, listings = _plan(spark, root)
+    plan = plan.select("space_key", "id", "title", "version", "folder", "output_path", "prior_path", "action").checkpoint()
     contents = read_table(spark, root, "page_contents")
+    merged = ops.merge_page_listings(listings)
     outcomes = ops.export_outcomes(plan, contents, base_url)
     kept = ops.kept_documents(plan, contents, base_url)
     stored = plan.join(outcomes.filter(F.col("failure").isNotNull()), ["space_key", "id"], "left_anti")
-    stale = ops.stale_outputs(current, ops.merge_page_listings(listings), stored)
-    return ops.export_summary(plan, outcomes, kept, stale, run_at or dt.datetime.now(dt.timezone.utc))
+    stale = ops.stale_outputs(current, merged, stored)
+    return (ops.next_manifest(plan, current, merged, outcomes),
+            ops.export_summary(plan, outcomes, kept, stale, run_at or dt.datetime.now(dt.timezone.utc)))
+
+
+def next_manifest(spark: SparkSession, root: str, base_url: str = WIKI_URL) -> DataFrame:
+    """The state that the next incremental run starts from."""
+    return run_state(spark, root, base_url=base_url)[0]
+
+
+def export_summary(spark: SparkSession, root: str, run_at: dt.datetime | None = None,
+                   base_url: str = WIKI_URL) -> DataFrame:
+    """Counts per space and the failed pages of a run."""
+    return run_state(spark, root, run_at, base_url)[1]
 
 
 def page_link_map(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import compact_name
 from fleetlens.operators import docsync as ops
+from fleetlens.plans import docsync as plans
 
 LISTINGS = ("space_key string, source_rank int, position long, id string, title string, "
             "version struct<number:string>, ancestors array<struct<id:string,title:string>>")
@@ -173,3 +174,20 @@ def test_compaction_of_unicode_blanks_and_control_characters(spark):
     got = [r[0] for r in df.select(compact_name(F.col("t"), 60)).collect()]
     # Tab and newline are control characters, so they become "_" rather than blanks.
     assert got == ["Plan B", "_a_b", "untitled", "x__y"]
+
+
+def test_run_state_reads_ancestors_only_for_the_plan(spark, scratch_dir):
+    version, above = ("2",), [("9", "Above")]
+    tables = {
+        "page_listings": ([("S", 1, 1, "1", "One", version, above), ("S", 1, 2, "2", " ", version, above)], LISTINGS),
+        "export_manifest": ([("S", 1, "3", "Gone", 1, "export/S/Gone-3.doc", "export/S", "doc", None)], MANIFEST),
+        "page_contents": ([("S", "1", None, 500, []), ("S", "2", None, None, [])], CONTENTS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    manifest, summary = plans.next_manifest(spark, scratch_dir), plans.export_summary(spark, scratch_dir)
+    assert [(r.id, r.output_path, r.format) for r in manifest.collect()] == [("1", "export/S/Above/One-1.doc", "doc")]
+    counts = summary.filter("entry = 'space'").first()
+    assert (counts.total_pages, counts.exported_count, counts.failed_count, counts.retired_paths) == (2, 1, 1, 1)
+    for frame in (manifest, summary):
+        scans = [line for line in frame._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line]
+        assert scans and not any("ancestors" in line for line in scans)
